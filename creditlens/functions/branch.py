@@ -11,18 +11,23 @@ from creditlens.config import BRANCHES
 def branch_id(customer_id: str | Column, n_branches: int = BRANCHES.n_branches) -> Column:
     """'BR' + three digits of 1 + (SHA-256(UTF-8 id) as a 256-bit integer mod n).
 
-    The digest is too wide for any Spark integer type, so it is read as
-    eight 32-bit pieces p0..p7 and reduced with modular arithmetic:
-    sum((p_i mod n) * (2^(32*(7-i)) mod n)) mod n. A null id gives 'BR000'.
+    The 64-digit hex digest is too wide for any Spark integer type, so it
+    is read as pieces of at most 15 hex digits (60 bits, safe in a long),
+    p_0..p_4 from the left, and reduced with modular arithmetic:
+    sum((p_i mod n) * (16^(digits after p_i) mod n)) mod n. A null id
+    gives 'BR000'.
     """
-    if not 1 <= n_branches < 2**28:
-        raise ValueError("n_branches must be between 1 and 2**28")
+    if not 1 <= n_branches < 2**31:
+        raise ValueError("n_branches must be between 1 and 2**31")
     cid = F.col(customer_id) if isinstance(customer_id, str) else customer_id
     digest = F.sha2(cid, 256)
     total = F.lit(0).cast("long")
-    for i in range(8):
-        piece = F.conv(F.substring(digest, 1 + 8 * i, 8), 16, 10).cast("long")
-        weight = pow(2, 32 * (7 - i), n_branches)
-        total = total + (piece % n_branches) * F.lit(weight).cast("long")
-    index = (total % n_branches + 1).cast("int")
+    start = 0
+    while start < 64:
+        width = min(15, 64 - start)
+        piece = F.conv(F.substring(digest, start + 1, width), 16, 10).cast("long")
+        weight = pow(16, 64 - start - width, n_branches)
+        total = (total + (piece % n_branches) * F.lit(weight).cast("long")) % n_branches
+        start += width
+    index = (total + 1).cast("int")
     return F.when(cid.isNull(), F.lit("BR000")).otherwise(F.format_string("BR%03d", index))

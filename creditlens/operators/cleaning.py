@@ -78,7 +78,8 @@ def clean_loans(raw: DataFrame, layout: BranchLayout = BRANCHES) -> DataFrame:
     return attach_coordinates(base, branch_dimension(base, layout))
 
 
-def _duckdb_branch_sql(n: int = BRANCHES.n_branches) -> str:
+def duckdb_branch_sql(n: int = BRANCHES.n_branches) -> str:
+    """DuckDB expression of the hashed branch id of ``customer_id``."""
     pieces = " + ".join(
         f"((('0x' || substr(sha256(customer_id), {1 + 8 * i}, 8))::BIGINT % {n}) * {pow(2, 32 * (7 - i), n)})"
         for i in range(8)
@@ -109,7 +110,7 @@ WITH branched AS (
          WHEN contains(years_in_current_job, '<') THEN 0.5
          ELSE TRY_CAST(NULLIF(regexp_replace(years_in_current_job, '[^0-9]', '', 'g'), '') AS DOUBLE)
     END AS years_in_current_job_num,
-    {_duckdb_branch_sql()} AS branch_id
+    {duckdb_branch_sql()} AS branch_id
   FROM loan_book
 ),
 dim AS (
@@ -124,7 +125,7 @@ SELECT b.*, d.branch_lat, d.branch_lon FROM branched b LEFT JOIN dim d USING (br
 
 # DuckDB SQL of the branch dimension: observed branches, coordinates, rows.
 BRANCH_DIMENSION_SQL = f"""
-WITH branched AS (SELECT {_duckdb_branch_sql()} AS branch_id FROM loan_book)
+WITH branched AS (SELECT {duckdb_branch_sql()} AS branch_id FROM loan_book)
 SELECT branch_id,
   19.0::DOUBLE + 0.1::DOUBLE * CAST(row_number() OVER (ORDER BY branch_id) - 1 AS DOUBLE) AS branch_lat,
   72.8::DOUBLE + 0.1::DOUBLE * CAST(row_number() OVER (ORDER BY branch_id) - 1 AS DOUBLE) AS branch_lon,
