@@ -132,3 +132,13 @@ SELECT branch_id,
   loans
 FROM (SELECT branch_id, count(*) AS loans FROM branched GROUP BY branch_id)
 """
+
+
+def clean_holdout(parsed: DataFrame, book_dimension: DataFrame, layout: BranchLayout = BRANCHES) -> DataFrame:
+    """Clean typed holdout rows like the loan book, with the book's coordinates.
+
+    A branch the loan book never saw gets null coordinates, so holdout
+    rows never renumber the book's branches.
+    """
+    base = with_branch(with_tenure_years(null_placeholders(parsed)), layout)
+    return attach_coordinates(base, book_dimension)
