@@ -37,12 +37,12 @@ class StageFailed(RuntimeError):
         self.stage = stage
 
 
-def _path(out_dir: str, name: str) -> str:
+def output_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
 def _write_report(df: DataFrame, out_dir: str, name: str, bounded: bool = True) -> tuple[str, int]:
-    written = write_table(df, _path(out_dir, f"reports/{name}"), fmt="csv", single_file=bounded)
+    written = write_table(df, output_path(out_dir, f"reports/{name}"), fmt="csv", single_file=bounded)
     return name, written.count()
 
 
@@ -57,7 +57,7 @@ def clean_stage(spark: SparkSession, tables_dir: str, out_dir: str) -> list[tupl
     """Clean loan_book and the holdout feed; write clean_loans, clean_holdout
     and the holdout quarantine."""
     raw = read_loan_book(spark, tables_dir)
-    clean = write_table(clean_loans(raw), _path(out_dir, "clean_loans"))
+    clean = write_table(clean_loans(raw), output_path(out_dir, "clean_loans"))
     holdout = ingest_holdout(spark, tables_dir, out_dir)
     return [("clean_loans", clean.count()), ("clean_holdout", holdout.count())]
 
@@ -68,9 +68,9 @@ def ingest_holdout(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
     bad = csv_feed.colliding_files(feed).limit(20).collect()
     if bad:
         raise ValueError("holdout header names collide after normalization in: " + ", ".join(r[0] for r in bad))
-    write_table(csv_feed.feed_rejects(feed), _path(out_dir, "holdout_rejects"))
+    write_table(csv_feed.feed_rejects(feed), output_path(out_dir, "holdout_rejects"))
     dim = branch_dimension(with_branch(read_loan_book(spark, tables_dir)))
-    return write_table(clean_holdout(csv_feed.parse_feed(feed), dim), _path(out_dir, "clean_holdout"))
+    return write_table(clean_holdout(csv_feed.parse_feed(feed), dim), output_path(out_dir, "clean_holdout"))
 
 
 # --- stage 2 ----------------------------------------------------------------
@@ -78,14 +78,14 @@ def ingest_holdout(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFr
 
 def features_stage(spark: SparkSession, out_dir: str, partition_by_month: bool = False) -> list[tuple[str, int]]:
     """Derive the features of every clean loan; write loan_features."""
-    clean = spark.read.parquet(_path(out_dir, "clean_loans"))
+    clean = spark.read.parquet(output_path(out_dir, "clean_loans"))
     part = ["issue_month"] if partition_by_month else None
-    feats = write_table(loan_features(clean), _path(out_dir, "loan_features"), partition_by=part)
+    feats = write_table(loan_features(clean), output_path(out_dir, "loan_features"), partition_by=part)
     return [("loan_features", feats.count())]
 
 
 def read_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(_path(out_dir, "loan_features"))
+    return spark.read.parquet(output_path(out_dir, "loan_features"))
 
 
 # --- stage 3 ----------------------------------------------------------------
@@ -129,17 +129,17 @@ def sql_reports_stage(spark: SparkSession, out_dir: str) -> list[tuple[str, int]
 
 
 def model_path(out_dir: str) -> str:
-    return _path(out_dir, "model")
+    return output_path(out_dir, "model")
 
 
 def train_stage(spark: SparkSession, out_dir: str) -> list[tuple[str, int | None]]:
     """Split, fit and save the default model; write validation metrics."""
     feats = read_features(spark, out_dir)
-    split = write_table(model.stratified_split(feats), _path(out_dir, "model_split"))
+    split = write_table(model.stratified_split(feats), output_path(out_dir, "model_split"))
     fitted = model.fit_default_model(split.filter(F.col("split") == "train"))
     fitted.write().overwrite().save(model_path(out_dir))
     scored = write_table(
-        model.predict(fitted, split.filter(F.col("split") == "validation")), _path(out_dir, "validation_scores")
+        model.predict(fitted, split.filter(F.col("split") == "validation")), output_path(out_dir, "validation_scores")
     )
     report = metrics.classification_report(scored)
     auc = metrics.roc_auc(scored, "probability")
@@ -159,7 +159,7 @@ def export_stage(spark: SparkSession, out_dir: str) -> list[tuple[str, int]]:
     """Score every loan with the saved model; write the BI tables."""
     feats = read_features(spark, out_dir)
     scored = model.score_portfolio(feats, model_path(out_dir))
-    loans = write_table(scored, _path(out_dir, "bi_loan_dataset"))
+    loans = write_table(scored, output_path(out_dir, "bi_loan_dataset"))
     return [
         ("bi_loan_dataset", loans.count()),
         _write_report(reports.bi_risk_summary(feats), out_dir, "bi_risk_summary"),
@@ -195,33 +195,33 @@ def full_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Run all six stages into a new run folder; on success point
     ``latest_run`` at it. Returns one row per written output."""
     root = out_dir or default_output_dir(spark, tables_dir)
-    run_dir = _path(root, f"runs/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+    run_dir = output_path(root, f"runs/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
     written = run_stages(spark, tables_dir, run_dir)
-    spark.createDataFrame([(run_dir,)], "value string").coalesce(1).write.mode("overwrite").text(_path(root, "latest_run"))
+    spark.createDataFrame([(run_dir,)], "value string").coalesce(1).write.mode("overwrite").text(output_path(root, "latest_run"))
     return _outputs(spark, written)
 
 
 def latest_run(spark: SparkSession, out_dir: str) -> str:
     """Folder of the last successful full run under ``out_dir``."""
-    return spark.read.text(_path(out_dir, "latest_run")).first()[0]
+    return spark.read.text(output_path(out_dir, "latest_run")).first()[0]
 
 
 # --- single-stage jobs over a tables folder ---------------------------------
 
 
-def _stage_dir(spark: SparkSession, tables_dir: str) -> str:
-    return _path(default_output_dir(spark, tables_dir), "stages")
+def stage_dir(spark: SparkSession, tables_dir: str) -> str:
+    return output_path(default_output_dir(spark, tables_dir), "stages")
 
 
 def clean_loan_book_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage one: write and return the clean loan table."""
-    out = _stage_dir(spark, tables_dir)
-    return write_table(clean_loans(read_loan_book(spark, tables_dir)), _path(out, "clean_loans"))
+    out = stage_dir(spark, tables_dir)
+    return write_table(clean_loans(read_loan_book(spark, tables_dir)), output_path(out, "clean_loans"))
 
 
 def build_loan_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages one and two: write the clean and feature tables; return features."""
-    out = _stage_dir(spark, tables_dir)
+    out = stage_dir(spark, tables_dir)
     clean_loan_book_job(spark, tables_dir)
     features_stage(spark, out)
     return read_features(spark, out)
@@ -229,26 +229,26 @@ def build_loan_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_holdout_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse, quarantine, clean and write the holdout feed; return the clean rows."""
-    return ingest_holdout(spark, tables_dir, _stage_dir(spark, tables_dir))
+    return ingest_holdout(spark, tables_dir, stage_dir(spark, tables_dir))
 
 
 def exploratory_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages one to three; returns the reports written with their row counts."""
-    out = _stage_dir(spark, tables_dir)
+    out = stage_dir(spark, tables_dir)
     build_loan_features_job(spark, tables_dir)
     return _outputs(spark, exploratory_stage(spark, out))
 
 
 def sql_style_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages one, two and four; returns the reports written with their row counts."""
-    out = _stage_dir(spark, tables_dir)
+    out = stage_dir(spark, tables_dir)
     build_loan_features_job(spark, tables_dir)
     return _outputs(spark, sql_reports_stage(spark, out))
 
 
 def ensure_model(spark: SparkSession, tables_dir: str) -> tuple[str, PipelineModel]:
     """The model saved by the training stage, training it first if absent."""
-    out = _stage_dir(spark, tables_dir)
+    out = stage_dir(spark, tables_dir)
     path = model_path(out)
     if not model.path_exists(spark, path):
         build_loan_features_job(spark, tables_dir)
@@ -258,12 +258,12 @@ def ensure_model(spark: SparkSession, tables_dir: str) -> tuple[str, PipelineMod
 
 def train_default_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages one, two and five; returns the validation classification report."""
-    out = _stage_dir(spark, tables_dir)
+    out = stage_dir(spark, tables_dir)
     build_loan_features_job(spark, tables_dir)
     train_stage(spark, out)
     return spark.read.option("header", True).schema(
         "label string, precision double, recall double, f1 double, support double"
-    ).csv(_path(out, "reports/classification_report"))
+    ).csv(output_path(out, "reports/classification_report"))
 
 
 def export_bi_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,7 +276,7 @@ def score_portfolio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every feature row with the saved model's default probability, written."""
     out, _ = ensure_model(spark, tables_dir)
     scored = model.score_portfolio(read_features(spark, out), model_path(out))
-    return write_table(scored, _path(out, "scored_loans"))
+    return write_table(scored, output_path(out, "scored_loans"))
 
 
 def default_model_coefficients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +291,7 @@ def score_holdout_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     holdout = ingest_holdout(spark, tables_dir, out)
     scored = model.score(fitted, loan_features(holdout))
     cols = ["feed_file", "line_no", "loan_id", "customer_id", "risk_segment", "default_probability"]
-    return write_table(scored.select(*cols), _path(out, "scored_holdout"))
+    return write_table(scored.select(*cols), output_path(out, "scored_holdout"))
 
 
 def full_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,3 +92,22 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, digits: int =
     assert len(a) == len(e), f"{len(a)} rows != {len(e)} rows"
     for i, (x, y) in enumerate(zip(a, e)):
         assert x == y, f"row {i}: {x} != {y}"
+
+
+def land_in_order(df, order_col: str, files: int, dest: str) -> str:
+    """Write ``df`` as ``files`` Parquet loads in ``order_col`` order.
+
+    Each load is its own write job, so file modification times follow the
+    order and a file stream source reads the loads in that order.
+    """
+    import time
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    ranked = df.withColumn("_load", F.ntile(files).over(Window.orderBy(order_col))).cache()
+    for i in range(1, files + 1):
+        ranked.filter(F.col("_load") == i).drop("_load").coalesce(1).write.mode("append").parquet(dest)
+        time.sleep(0.05)
+    ranked.unpersist()
+    return dest
