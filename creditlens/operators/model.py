@@ -280,3 +280,47 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+# --- DuckDB statements, over a ``loan_book`` view, for tests. -------------
+
+
+def _model_sql() -> dict[str, str]:
+    from creditlens.operators.features import FEATURES_CTE
+
+    levels = " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, COALESCE(CAST({c} AS VARCHAR), 'Unknown') AS level FROM features"
+        for c in MODEL_CATEGORICAL
+    )
+    return {
+        "class_balance_weights": FEATURES_CTE
+        + """
+SELECT default_flag, count(*) AS rows,
+  (SELECT count(*) FROM features) / ((SELECT count(DISTINCT default_flag) FROM features) * count(*)) AS weight
+FROM features GROUP BY default_flag""",
+        "category_levels": FEATURES_CTE
+        + f""",
+lv AS ({levels})
+SELECT feature, level, CAST(row_number() OVER (PARTITION BY feature ORDER BY level) - 1 AS INTEGER) AS position,
+  rows
+FROM (SELECT feature, level, count(*) AS rows FROM lv GROUP BY feature, level)""",
+        "stratified_validation_split": FEATURES_CTE
+        + """,
+c AS (SELECT default_flag, count(*) AS n_c FROM features GROUP BY default_flag),
+t AS (SELECT sum(n_c) AS n, CAST(ceil(0.25 * sum(n_c)) AS BIGINT) AS v, count(*) AS k FROM c),
+q AS (SELECT default_flag, n_c, v, n, k, floor(v * n_c / n) AS base, v * n_c / n - floor(v * n_c / n) AS rem FROM c, t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, default_flag) AS rk,
+             v - sum(base) OVER () AS leftover FROM q),
+quota AS (SELECT default_flag, n_c,
+            CAST(CASE WHEN k = 1 THEN v ELSE base + CASE WHEN rk <= leftover THEN 1 ELSE 0 END END AS BIGINT) AS val
+          FROM r)
+SELECT 'train' AS split, default_flag, n_c - val AS rows FROM quota WHERE n_c - val > 0
+UNION ALL
+SELECT 'validation' AS split, default_flag, val AS rows FROM quota WHERE val > 0""",
+    }
+
+
+_SQL = _model_sql()
+CLASS_BALANCE_WEIGHTS_SQL = _SQL["class_balance_weights"]
+CATEGORY_LEVELS_SQL = _SQL["category_levels"]
+STRATIFIED_SPLIT_SIZES_SQL = _SQL["stratified_validation_split"]

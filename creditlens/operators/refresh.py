@@ -55,3 +55,29 @@ def refreshed_default_rates(features: DataFrame, latest: DataFrame) -> DataFrame
         .withColumn("default_rate_after", F.col("defaults_after") / F.col("rows"))
         .orderBy("branch_id")
     )
+
+
+def _refreshed_sql() -> str:
+    from creditlens.operators.features import FEATURES_CTE
+
+    flag = (
+        "CASE WHEN contains(lower({s}), 'charged') OR contains(lower({s}), 'default') "
+        "OR contains(lower({s}), 'collection') OR contains(lower({s}), 'late') "
+        "OR contains(lower({s}), 'written_off') OR contains(lower({s}), 'bad') THEN 1 ELSE 0 END"
+    )
+    return FEATURES_CTE + f""",
+latest AS (
+  SELECT loan_id, loan_status AS new_status
+  FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, update_id DESC) AS rn
+        FROM status_updates WHERE loan_status IS NOT NULL)
+  WHERE rn = 1)
+SELECT branch_id, count(*) AS rows, CAST(sum(default_flag) AS BIGINT) AS defaults_before,
+  CAST(sum({flag.format(s="COALESCE(l.new_status, f.loan_status)")}) AS BIGINT) AS defaults_after,
+  sum({flag.format(s="COALESCE(l.new_status, f.loan_status)")}) / count(*) AS default_rate_after
+FROM features f LEFT JOIN latest l ON f.loan_id = l.loan_id
+GROUP BY branch_id"""
+
+
+# DuckDB statement of the refreshed default rates, over ``loan_book`` and
+# ``status_updates`` views.
+REFRESHED_DEFAULT_RATES_SQL = _refreshed_sql()

@@ -217,3 +217,41 @@ def late_update_audit(spark: SparkSession, out_dir: str) -> DataFrame:
         )
         .orderBy("received_day")
     )
+
+
+# --- DuckDB statements of the final results, over a ``status_updates`` view.
+
+_DEFAULT_SQL = (
+    "CAST(CASE WHEN contains(lower(loan_status), 'charged') OR contains(lower(loan_status), 'default') "
+    "OR contains(lower(loan_status), 'collection') OR contains(lower(loan_status), 'late') "
+    "OR contains(lower(loan_status), 'written_off') OR contains(lower(loan_status), 'bad') THEN 1 ELSE 0 END AS INTEGER)"
+)
+
+LATEST_LOAN_STATUS_SQL = f"""
+SELECT loan_id, update_id, loan_status, event_time, {_DEFAULT_SQL} AS default_flag
+FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, update_id DESC) AS rn
+      FROM status_updates WHERE loan_status IS NOT NULL)
+WHERE rn = 1"""
+
+STATUS_COUNTS_SQL = """
+SELECT loan_status, count(DISTINCT update_id) AS updates
+FROM status_updates WHERE loan_status IS NOT NULL GROUP BY loan_status"""
+
+DAILY_STATUS_EVENTS_SQL = f"""
+SELECT CAST(event_time AS DATE) AS event_day, {_DEFAULT_SQL} AS default_flag, count(DISTINCT update_id) AS updates
+FROM status_updates WHERE received_at <= event_time + INTERVAL 35 DAYS
+GROUP BY 1, 2"""
+
+FIRST_DEFAULT_ALERTS_SQL = f"""
+SELECT loan_id, update_id, event_time, received_at, loan_status
+FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time, update_id) AS rn
+      FROM status_updates WHERE {_DEFAULT_SQL} = 1)
+WHERE rn = 1"""
+
+LATE_UPDATE_AUDIT_SQL = """
+SELECT received_day, CAST(sum(c) AS BIGINT) AS deliveries, CAST(sum(c - 1) AS BIGINT) AS redeliveries,
+  count(*) FILTER (WHERE late) AS late, count(*) FILTER (WHERE skewed) AS skewed
+FROM (SELECT CAST(received_at AS DATE) AS received_day, update_id, count(*) AS c,
+        bool_or(received_at > event_time + INTERVAL 1 HOUR) AS late, bool_or(received_at < event_time) AS skewed
+      FROM status_updates GROUP BY 1, 2)
+GROUP BY received_day"""
