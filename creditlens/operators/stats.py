@@ -1,10 +1,8 @@
 """Distributions, correlations and quantiles of the feature table.
 
-Exact quantiles never gather a group in one task. Values are first
-collapsed to (group, value, count); an approximate quantile sketch of
-each group (fixed size) cuts it into about ``buckets`` ranges of equal
-row count; bucket totals locate the bucket holding each target rank;
-only the values of those buckets are then ranked, each bucket on its own.
+Exact quantiles never gather a group's rows in one task: values are
+first collapsed to (group, value, count), and groups with very many
+distinct values switch to a bucketed method whose tasks are bounded.
 """
 
 from __future__ import annotations
@@ -22,12 +20,17 @@ from creditlens.config import CORRELATION_COLUMNS, MODEL_NUMERIC, NUMERIC_INPUTS
 from creditlens.operators.features import FEATURES_CTE as _CTE
 
 
+# Largest number of distinct values per group for which the exact
+# frequency-weighted percentile keeps its (value -> count) map in memory.
+MAX_DISTINCT_IN_MEMORY = 1_000_000
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     probs: Sequence[float],
-    buckets: int = 1000,
+    max_distinct: int = MAX_DISTINCT_IN_MEMORY,
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly between order statistics.
 
@@ -35,6 +38,38 @@ def exact_quantiles(
     interpolation at position 1 + p(m - 1) (numpy's default). Returns the
     group columns, ``values`` (m) and ``q0``, ``q1``, ... in ``probs`` order;
     groups without values have no row.
+
+    Rows are first collapsed to (group, value, count), so a hot value or a
+    hot group costs one partial row per task. A HyperLogLog pass then
+    measures the distinct values per group: up to ``max_distinct`` the
+    exact frequency-weighted percentile runs on that histogram; above it,
+    the bucketed method (``bucketed_quantiles``) keeps every task bounded.
+    """
+    g = list(group_cols)
+    vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    widest = vals.groupBy(*g).agg(F.approx_count_distinct("_v", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is not None and widest > max_distinct:
+        return bucketed_quantiles(vals, g, "_v", probs)
+    counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    pct = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_n"))
+    return counts.groupBy(*g).agg(F.sum("_n").alias("values"), pct.alias("_q")).select(
+        *g, "values", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]
+    )
+
+
+def bucketed_quantiles(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value_col: str,
+    probs: Sequence[float],
+    buckets: int = 1000,
+) -> DataFrame:
+    """Exact quantiles with every task bounded, for very many distinct values.
+
+    A fixed-size quantile sketch per group cuts it into about ``buckets``
+    ranges of equal row count; bucket totals locate the bucket holding each
+    target rank, and only those buckets' values are ranked, each bucket on
+    its own. Same result and columns as ``exact_quantiles``.
     """
     g = list(group_cols)
     vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
