@@ -234,9 +234,8 @@ def fit_default_model(
 
 def model_terms(model: PipelineModel) -> list[tuple[str, float]]:
     """('intercept', b) followed by one (name, weight) per model input."""
-    sql = model.stages[0].getStatement()
-    numeric = [p.split(" AS `")[1][:-3] for p in sql.split(", ") if p.endswith("__z`")]
-    names = list(numeric)
+    assembler = next(s for s in model.stages if s.__class__.__name__ == "VectorAssembler")
+    names = [c[: -len("__z")] for c in assembler.getInputCols() if c.endswith("__z")]
     idx = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
     if idx:
         cats = [c[: -len("__lvl")] for c in idx[0].getInputCols()]
