@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from creditlens.config import BRANCHES, PLACEHOLDER_VALUE, BranchLayout
-from creditlens.functions import branch_id, null_if_placeholder, tenure_years
+from creditlens.functions import branch_id, normalize_name, null_if_placeholder, tenure_years
 
 
 def require_columns(df: DataFrame, columns: list[str] | tuple[str, ...], operator: str) -> None:
@@ -23,6 +23,50 @@ def require_columns(df: DataFrame, columns: list[str] | tuple[str, ...], operato
         raise ValueError(f"{operator} needs column(s) {', '.join(missing)}")
 
 
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its normalized name ('Loan ID' -> 'loan_id').
+
+    Two names that normalize alike would silently merge two columns, so
+    that raises instead.
+    """
+    names = [normalize_name(c) for c in df.columns]
+    seen: dict[str, str] = {}
+    for raw, name in zip(df.columns, names):
+        if name in seen:
+            raise ValueError(f"columns {seen[name]!r} and {raw!r} both normalize to {name!r}")
+        seen[name] = raw
+    return df.toDF(*names)
+
+
+def select_by_type(df: DataFrame, kind: str) -> DataFrame:
+    """Project the numeric columns (``kind='numeric'``) or all others."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    if kind == "numeric":
+        return df.select(*numeric)
+    if kind == "categorical":
+        return df.select(*[c for c in df.columns if c not in numeric])
+    raise ValueError("kind must be 'numeric' or 'categorical'")
+
+
+def fill_issue_date(
+    df: DataFrame,
+    key_cols: list[str] | tuple[str, ...],
+    start: str = "2021-01-01",
+    days: int = 365,
+    seed: int = 42,
+) -> DataFrame:
+    """Add a synthetic issue_date when the column is absent.
+
+    Each row gets ``start`` plus a day in [0, days) from a seeded hash of
+    its key columns, so the same row always gets the same date. An
+    existing issue_date is never touched.
+    """
+    if "issue_date" in df.columns:
+        return df
+    offset = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols]), F.lit(days)).cast("int")
+    return df.withColumn("issue_date", F.date_add(F.lit(start).cast("date"), offset))
+
+
 def null_placeholders(df: DataFrame, placeholder: float = PLACEHOLDER_VALUE) -> DataFrame:
     """Null the placeholder value and NaN in every double column."""
     doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
@@ -134,11 +178,15 @@ FROM (SELECT branch_id, count(*) AS loans FROM branched GROUP BY branch_id)
 """
 
 
-def clean_holdout(parsed: DataFrame, book_dimension: DataFrame, layout: BranchLayout = BRANCHES) -> DataFrame:
+def clean_holdout(
+    parsed: DataFrame, book_dimension: DataFrame | None = None, layout: BranchLayout = BRANCHES
+) -> DataFrame:
     """Clean typed holdout rows like the loan book, with the book's coordinates.
 
     A branch the loan book never saw gets null coordinates, so holdout
-    rows never renumber the book's branches.
+    rows never renumber the book's branches. Without a book dimension the
+    holdout's own observed branches are numbered instead.
     """
     base = with_branch(with_tenure_years(null_placeholders(parsed)), layout)
-    return attach_coordinates(base, book_dimension)
+    dim = book_dimension if book_dimension is not None else branch_dimension(base, layout)
+    return attach_coordinates(base, dim)
