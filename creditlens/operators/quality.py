@@ -6,6 +6,8 @@ and where the book holds repeated or conflicting records.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,39 +27,28 @@ def _row_identity(df: DataFrame) -> list:
 def loan_book_quality_profile(raw: DataFrame, required: tuple[str, ...] = ("loan_id", "customer_id")) -> DataFrame:
     """Per column: rows, nulls, NaNs, placeholder values and distinct values.
 
-    All counts come from one aggregate pass; the distinct counts are exact
-    (Spark plans them as one expand + shuffle on (column, value), which
-    spreads a hot value's copies over the partial aggregation first).
+    One narrow aggregate per column, unioned into a single job: each
+    branch scans only its own column, and its exact distinct count is a
+    two-phase aggregate on that one value (map-side dedup, then count),
+    instead of one wide expand over every column at once.
     """
     require_columns(raw, list(required), "loan_book_quality_profile")
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    parts = []
     for f in raw.schema.fields:
-        c = F.col(f.name)
         is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        nan = F.isnan(c) if is_double else F.lit(False)
-        aggs += [
-            F.count_if(c.isNull()).alias(f"{f.name}__nulls"),
-            (F.count_if(nan) if is_double else F.lit(0).cast("long")).alias(f"{f.name}__nans"),
-            (F.count_if(c == F.lit(PLACEHOLDER_VALUE)) if is_double else F.lit(0).cast("long")).alias(
-                f"{f.name}__placeholders"
-            ),
-            F.count_distinct(F.when(~nan, c) if is_double else c).alias(f"{f.name}__distinct"),
-        ]
-    wide = raw.agg(*aggs)
-    per_column = F.array(
-        *[
-            F.struct(
+        parts.append(
+            raw.select(F.col(f.name).alias("v")).agg(
                 F.lit(f.name).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col(f"{f.name}__nulls").alias("nulls"),
-                F.col(f"{f.name}__nans").alias("nans"),
-                F.col(f"{f.name}__placeholders").alias("placeholders"),
-                F.col(f"{f.name}__distinct").alias("distinct_values"),
+                F.count(F.lit(1)).alias("rows"),
+                F.count_if(F.col("v").isNull()).alias("nulls"),
+                (F.count_if(F.isnan("v")) if is_double else F.lit(0).cast("long")).alias("nans"),
+                (F.count_if(F.col("v") == F.lit(PLACEHOLDER_VALUE)) if is_double else F.lit(0).cast("long")).alias(
+                    "placeholders"
+                ),
+                F.count_distinct(F.when(~F.isnan("v"), F.col("v")) if is_double else F.col("v")).alias("distinct_values"),
             )
-            for f in raw.schema.fields
-        ]
-    )
-    return wide.select(F.inline(per_column))
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def distinct_loan_rows(raw: DataFrame) -> DataFrame:

@@ -36,21 +36,32 @@ def refreshed_default_rates(features: DataFrame, latest: DataFrame) -> DataFrame
     """Per branch: rows, defaults before and after applying the latest
     status of each loan id, and the refreshed default rate.
 
-    Rows with a null loan_id cannot match and skip the join, so they never
-    pile up in the single shuffle partition that null keys hash to.
+    Loan rows are first pre-aggregated to (loan_id, branch, status) counts,
+    so a loan id held by very many rows is one partial row per task before
+    the join; rows with a null loan_id cannot match and skip the join, so
+    they never pile up in the shuffle partition null keys hash to.
     """
     lookup = latest.select("loan_id", F.col("loan_status").alias("_new_status"))
-    base = features.select("loan_id", "branch_id", "loan_status", "default_flag")
-    with_id = base.filter(F.col("loan_id").isNotNull()).join(lookup, "loan_id", "left")
-    without_id = base.filter(F.col("loan_id").isNull()).withColumn("_new_status", F.lit(None).cast("string"))
-    rows = with_id.unionByName(without_id)
-    status = F.when(F.col("_new_status").isNotNull(), F.col("_new_status")).otherwise(F.col("loan_status"))
+    grouped = (
+        features.filter(F.col("loan_id").isNotNull())
+        .groupBy("loan_id", "branch_id", "loan_status")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("default_flag").alias("_before"))
+        .join(lookup, "loan_id", "left")
+    )
+    without_id = (
+        features.filter(F.col("loan_id").isNull())
+        .groupBy("branch_id", "loan_status")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("default_flag").alias("_before"))
+        .withColumn("_new_status", F.lit(None).cast("string"))
+    )
+    rows = grouped.drop("loan_id").unionByName(without_id)
+    status = F.coalesce(F.col("_new_status"), F.col("loan_status"))
     return (
         rows.groupBy("branch_id")
         .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.sum("default_flag").cast("long").alias("defaults_before"),
-            F.sum(default_flag(status)).cast("long").alias("defaults_after"),
+            F.sum("_rows").cast("long").alias("rows"),
+            F.sum("_before").cast("long").alias("defaults_before"),
+            F.sum(default_flag(status) * F.col("_rows")).cast("long").alias("defaults_after"),
         )
         .withColumn("default_rate_after", F.col("defaults_after") / F.col("rows"))
         .orderBy("branch_id")

@@ -34,6 +34,12 @@ def build_session(app_name: str = "creditlens", master: str | None = None, **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streaming state (one row per loan for the status tables) lives in
+        # RocksDB on local disk with checkpointed changelogs, not on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
