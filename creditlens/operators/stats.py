@@ -156,45 +156,71 @@ def loan_amount_histogram(features: DataFrame, col: str = "current_loan_amount",
     )
 
 
-def _pair_moments(means: list[float]):
-    """Per-task masked co-moment sums of centered columns, one row per cell."""
-    k = len(means)
-    center = np.asarray(means, dtype="float64")
+def _batch_moments(x: np.ndarray) -> dict[str, np.ndarray]:
+    """Pairwise-complete moments of one batch, centered by its column means.
+
+    Cell (i, j) describes the rows where columns i and j are both present:
+    count, mean and M2 of column i and of column j, and their co-moment.
+    """
+    m = ~np.isnan(x)
+    mf = m.astype("float64")
+    counts = mf.sum(axis=0)
+    center = np.divide(np.where(m, x, 0.0).sum(axis=0), counts, out=np.zeros(x.shape[1]), where=counts > 0)
+    z = np.where(m, x - center, 0.0)
+    n = mf.T @ mf
+    s1 = z.T @ mf
+    s2 = (z * z).T @ mf
+    p = z.T @ z
+    with np.errstate(divide="ignore", invalid="ignore"):
+        inv = np.where(n > 0, 1.0 / n, 0.0)
+    mx = center[:, None] + s1 * inv
+    m2x = s2 - s1 * s1 * inv
+    return {"n": n, "mx": mx, "my": mx.T, "m2x": m2x, "m2y": m2x.T, "c": p - s1 * s1.T * inv}
+
+
+def _merge_moments(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Combine two sets of cell moments (Chan et al.'s parallel update)."""
+    n = a["n"] + b["n"]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        fb = np.where(n > 0, b["n"] / n, 0.0)
+        cross = np.where(n > 0, a["n"] * b["n"] / n, 0.0)
+    dx = b["mx"] - a["mx"]
+    dy = b["my"] - a["my"]
+    return {
+        "n": n,
+        "mx": a["mx"] + dx * fb,
+        "my": a["my"] + dy * fb,
+        "m2x": a["m2x"] + b["m2x"] + dx * dx * cross,
+        "m2y": a["m2y"] + b["m2y"] + dy * dy * cross,
+        "c": a["c"] + b["c"] + dx * dy * cross,
+    }
+
+
+def _task_moments(k: int):
+    """Per task: moments of every cell over all its batches, k*k rows."""
 
     def run(batches):
-        n = np.zeros((k, k))
-        sx = np.zeros((k, k))
-        sxx = np.zeros((k, k))
-        sxy = np.zeros((k, k))
+        acc = None
         lo = np.full((k, k), np.inf)
         hi = np.full((k, k), -np.inf)
         for pdf in batches:
-            x = pdf.to_numpy(dtype="float64", na_value=np.nan) - center
-            m = (~np.isnan(x)).astype("float64")
-            z = np.where(m > 0, x, 0.0)
-            n += m.T @ m
-            sx += z.T @ m
-            sxx += (z * z).T @ m
-            sxy += z.T @ z
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
+            part = _batch_moments(x)
+            acc = part if acc is None else _merge_moments(acc, part)
+            present = ~np.isnan(x)
             for j in range(k):
-                rows = m[:, j] > 0
+                rows = present[:, j]
                 if rows.any():
                     sub = x[rows]
-                    lo[:, j] = np.fmin(lo[:, j], np.nanmin(np.where(np.isnan(sub), np.inf, sub), axis=0))
-                    hi[:, j] = np.fmax(hi[:, j], np.nanmax(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+                    lo[:, j] = np.fmin(lo[:, j], np.min(np.where(np.isnan(sub), np.inf, sub), axis=0))
+                    hi[:, j] = np.fmax(hi[:, j], np.max(np.where(np.isnan(sub), -np.inf, sub), axis=0))
+        if acc is None:
+            return
         i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        yield pd.DataFrame(
-            {
-                "i": i.ravel().astype("int32"),
-                "j": j.ravel().astype("int32"),
-                "n": n.ravel(),
-                "sx": sx.ravel(),
-                "sxx": sxx.ravel(),
-                "sxy": sxy.ravel(),
-                "lo": lo.ravel(),
-                "hi": hi.ravel(),
-            }
-        )
+        out = {"i": i.ravel().astype("int32"), "j": j.ravel().astype("int32")}
+        out.update({key: acc[key].ravel() for key in ("n", "mx", "my", "m2x", "m2y", "c")})
+        out.update({"lo": lo.ravel(), "hi": hi.ravel()})
+        yield pd.DataFrame(out)
 
     return run
 
@@ -202,48 +228,49 @@ def _pair_moments(means: list[float]):
 def correlation_matrix(features: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, 400 rows for 20.
 
-    Each pair uses the rows where both values are present. Every task
-    reduces its rows to masked Gram matrices (counts, sums, squares and
-    cross products of the columns, centered by their global means, plus
-    minima and maxima to detect constant columns) with vectorized numpy
-    over Arrow batches; only k*k cells per task are shuffled and summed.
-    A column that is constant over a pair's rows, or fewer than two
+    Each pair uses the rows where both values are present, in one pass
+    over the data. Every task reduces its Arrow batches with vectorized
+    numpy to per-cell counts, means, M2 and co-moments (each batch
+    centered by its own means, batches combined with the parallel update
+    formulas), plus minima and maxima to detect constant columns. Only
+    k*k rows per task are shuffled; tasks are combined per cell in the
+    same way. A column constant over a pair's rows, or fewer than two
     rows, gives null.
     """
     names = [c for c in cols if c in features.columns]
     x = features.select(*[F.col(c).cast("double").alias(c) for c in names])
-    first = x.agg(*[F.avg(c).alias(c) for c in names]).first()
-    means = [float(first[c]) if first[c] is not None else 0.0 for c in names]
-    schema = "i int, j int, n double, sx double, sxx double, sxy double, lo double, hi double"
-    cells = (
-        x.mapInPandas(_pair_moments(means), schema)
-        .groupBy("i", "j")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("sx").alias("sx"),
-            F.sum("sxx").alias("sxx"),
-            F.sum("sxy").alias("sxy"),
-            F.min("lo").alias("lo"),
-            F.max("hi").alias("hi"),
-        )
+    schema = "i int, j int, n double, mx double, my double, m2x double, m2y double, c double, lo double, hi double"
+    tasks = x.mapInPandas(_task_moments(len(names)), schema).filter(F.col("n") > 0)
+    cell = Window.partitionBy("i", "j")
+    total = F.sum("n").over(cell)
+    tasks = tasks.withColumns(
+        {"_mx": F.sum(F.col("n") * F.col("mx")).over(cell) / total, "_my": F.sum(F.col("n") * F.col("my")).over(cell) / total}
+    )
+    dx = F.col("mx") - F.col("_mx")
+    dy = F.col("my") - F.col("_my")
+    cells = tasks.groupBy("i", "j").agg(
+        F.sum("n").alias("n"),
+        (F.sum("m2x") + F.sum(F.col("n") * dx * dx)).alias("sxx"),
+        (F.sum("m2y") + F.sum(F.col("n") * dy * dy)).alias("syy"),
+        (F.sum("c") + F.sum(F.col("n") * dx * dy)).alias("sxy"),
+        F.min("lo").alias("lo"),
+        F.max("hi").alias("hi"),
+    )
+    # A column varies over a pair's rows when its min and max there differ.
+    lo_t = cells.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("lo").alias("lo_y"), F.col("hi").alias("hi_y"))
+    both = cells.join(lo_t, ["i", "j"])
+    varies = (F.col("hi") > F.col("lo")) & (F.col("hi_y") > F.col("lo_y")) & (F.col("n") >= 2)
+    corr = F.when(F.col("i") == F.col("j"), F.when(varies, F.lit(1.0))).otherwise(
+        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
     )
-    # Cell (i, j) holds sums of column i over the rows where j is present.
-    a = cells.alias("a")
-    b = cells.alias("b")
-    pair = a.join(b, (F.col("a.i") == F.col("b.j")) & (F.col("a.j") == F.col("b.i")))
-    n = F.col("a.n")
-    sxx = F.col("a.sxx") - F.col("a.sx") * F.col("a.sx") / n
-    syy = F.col("b.sxx") - F.col("b.sx") * F.col("b.sx") / n
-    sxy = F.col("a.sxy") - F.col("a.sx") * F.col("b.sx") / n
-    varies = (F.col("a.hi") > F.col("a.lo")) & (F.col("b.hi") > F.col("b.lo")) & (n >= 2)
-    corr = F.when(F.col("a.i") == F.col("a.j"), F.when(varies, F.lit(1.0))).otherwise(
-        F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy))))
+    grid = features.sparkSession.range(len(names) * len(names)).select(
+        (F.col("id") / len(names)).cast("int").alias("i"), (F.col("id") % len(names)).cast("int").alias("j")
     )
     label = F.array(*[F.lit(c) for c in names])
-    return pair.select(
-        F.element_at(label, F.col("a.i") + 1).alias("col_x"),
-        F.element_at(label, F.col("a.j") + 1).alias("col_y"),
-        corr.alias("corr"),
+    return grid.join(both.select("i", "j", corr.alias("corr")), ["i", "j"], "left").select(
+        F.element_at(label, F.col("i") + 1).alias("col_x"),
+        F.element_at(label, F.col("j") + 1).alias("col_y"),
+        "corr",
     )
 
 

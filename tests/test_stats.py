@@ -85,3 +85,22 @@ def test_approx_quantiles_within_rank_bound(spark):
             target = int(np.ceil(p * m))
             assert np.min(np.abs(ranks - target)) <= 0.01 * m
         assert r.p25 <= r.p50 <= r.p75 <= r.p95
+
+
+def test_correlation_across_partitions_matches_pandas(spark):
+    import pandas as pd
+
+    rng = np.random.default_rng(5)
+    n = 3000
+    a = rng.normal(size=n) + 1e9  # large offset: sums of squares would lose precision
+    b = (a - 1e9) * 0.5 + rng.normal(size=n) * 0.1
+    c = rng.normal(size=n)
+    for col in (a, b, c):
+        col[rng.random(n) < 0.2] = np.nan
+    pdf = pd.DataFrame({"a": a, "b": b, "c": c})
+    df = spark.createDataFrame([tuple(None if np.isnan(v) else float(v) for v in row) for row in pdf.itertuples(index=False)], "a double, b double, c double")
+    got = {(r.col_x, r.col_y): r.corr for r in stats.correlation_matrix(df.repartition(5), ["a", "b", "c"]).collect()}
+    want = pdf.corr()
+    for x in "abc":
+        for y in "abc":
+            assert got[(x, y)] == pytest.approx(want.loc[x, y], abs=1e-7)
