@@ -66,9 +66,10 @@ def stratified_split(
 
     Rows are ordered within their class by a 64-bit content hash (a second
     hash breaks ties). The top bits of the hash cut each class into 4096
-    buckets; bucket totals (a few thousand rows) show which buckets fall
-    entirely below or above the class quota, and only the one bucket that
-    straddles it is ranked row by row. Identical rows hash alike; if such a
+    buckets; bucket totals (a few thousand numbers) show which buckets fall
+    entirely below or above the class quota, so most rows are marked by a
+    literal bucket condition, and only the one bucket that straddles the
+    quota is ranked row by row. Identical rows hash alike; if such a
     group straddles the quota it is split by input partition, so even a
     very large group of copies is never gathered into one task. The chosen
     multiset of rows depends only on the seed and the row content.
@@ -82,41 +83,50 @@ def stratified_split(
             "_mid": F.monotonically_increasing_id(),
         }
     ).withColumn("_b", F.shiftright("_h1", 64 - _BUCKET_BITS))
-    class_rows = {int(r[0]): int(r[1]) for r in base.groupBy(label).count().collect()}
+    # Rows per (label, bucket): at most labels x 4096 rows, so the driver
+    # can take them and work out quotas and straddling buckets itself.
+    table = base.groupBy(F.col(label).cast("int").alias("_l"), "_b").agg(F.count(F.lit(1)).alias("_n")).collect()
+    class_rows: dict[int, int] = {}
+    for r in table:
+        class_rows[r["_l"]] = class_rows.get(r["_l"], 0) + r["_n"]
     quota = _quotas(class_rows, fraction)
+    cut: dict[int, tuple[int, int]] = {}
+    for c in class_rows:
+        before = 0
+        for r in sorted((r for r in table if r["_l"] == c), key=lambda r: r["_b"]):
+            if before + r["_n"] > quota[c]:
+                cut[c] = (r["_b"], quota[c] - before)
+                break
+            before += r["_n"]
+    lab = F.col(label).cast("int")
+    below = F.lit(False)
+    straddles = F.lit(False)
     need = F.lit(None).cast("long")
     for c, q in quota.items():
-        need = F.when(F.col(label) == c, F.lit(q).cast("long")).otherwise(need)
-    by_bucket = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (
-        base.groupBy(label, "_b")
-        .agg(F.count(F.lit(1)).alias("_bn"))
-        .withColumn("_before", F.coalesce(F.sum("_bn").over(by_bucket), F.lit(0)))
-        .withColumn("_need", need)
-    )
-    # At most 2 labels x 4096 buckets: a bounded table, safe to broadcast.
-    tagged = base.join(F.broadcast(buckets), [label, "_b"])
-    settled = tagged.filter(
-        (F.col("_before") + F.col("_bn") <= F.col("_need")) | (F.col("_before") >= F.col("_need"))
-    ).withColumn("_val", F.col("_before") + F.col("_bn") <= F.col("_need"))
+        if c in cut:
+            b, k = cut[c]
+            below = below | ((lab == c) & (F.col("_b") < b))
+            straddles = straddles | ((lab == c) & (F.col("_b") == b))
+            need = F.when(lab == c, F.lit(k).cast("long")).otherwise(need)
+        elif q > 0:
+            below = below | (lab == c)
+    settled = base.filter(~straddles).withColumn("_val", below)
     # The straddling buckets are materialized once (normally about n/4096
-    # rows) so that the partition and row ids used below are fixed even if
-    # the input would place rows differently when evaluated again.
+    # rows per class) so that the partition and row ids used below are
+    # fixed even if the input would place rows differently when read again.
     checkpoint_root(features.sparkSession)
-    boundary = tagged.filter(
-        (F.col("_before") < F.col("_need")) & (F.col("_before") + F.col("_bn") > F.col("_need"))
-    ).checkpoint(eager=True)
+    boundary = base.filter(straddles).withColumn("_need", need).checkpoint(eager=True)
     key = [label, "_b", "_h1", "_h2", "_pid"]
     by_key = Window.partitionBy(label, "_b").orderBy("_h1", "_h2", "_pid").rowsBetween(Window.unboundedPreceding, -1)
     groups = (
-        boundary.groupBy(*key, "_before", "_need")
+        boundary.groupBy(*key, "_need")
         .agg(F.count(F.lit(1)).alias("_kn"))
-        .withColumn("_kb", F.col("_before") + F.coalesce(F.sum("_kn").over(by_key), F.lit(0)))
+        .withColumn("_kb", F.coalesce(F.sum("_kn").over(by_key), F.lit(0)))
         .select(*key, "_kn", (F.col("_need") - F.col("_kb")).alias("_take"))
     )
     within = Window.partitionBy(*key).orderBy("_mid")
     marked = (
-        boundary.drop("_before", "_bn", "_need")
+        boundary.drop("_need")
         .join(groups, key)
         .withColumn(
             "_val",
