@@ -14,7 +14,7 @@ saved and reloaded with the classifier:
    ``1 / (C * sum of weights)`` on raw coefficients: the same optimum as
    a penalty C on the summed weighted log loss with a free intercept.
 
-Only bounded results reach the driver: class counts, one median, mean and
+Only bounded results reach the Spark driver: class counts, one median, mean and
 deviation per numeric feature, and the category levels.
 """
 
@@ -83,7 +83,7 @@ def stratified_split(
             "_mid": F.monotonically_increasing_id(),
         }
     ).withColumn("_b", F.shiftright("_h1", 64 - _BUCKET_BITS))
-    # Rows per (label, bucket): at most labels x 4096 rows, so the driver
+    # Rows per (label, bucket): at most labels x 4096 rows, so the Spark driver
     # can take them and work out quotas and straddling buckets itself.
     table = base.groupBy(F.col(label).cast("int").alias("_l"), "_b").agg(F.count(F.lit(1)).alias("_n")).collect()
     class_rows: dict[int, int] = {}
@@ -147,6 +147,29 @@ def split_summary(split: DataFrame, label: str = LABEL) -> DataFrame:
     )
 
 
+def model_frame(
+    df: DataFrame,
+    numeric: Sequence[str] = MODEL_NUMERIC,
+    categorical: Sequence[str] = MODEL_CATEGORICAL,
+    label: str = LABEL,
+) -> DataFrame:
+    """The model's inputs that exist in ``df`` plus a double ``label``
+    (0 when the label column is absent).
+
+    The default categorical set includes risk_segment, which is derived
+    from the label (every default is 'High'), so validation scores are
+    optimistic; ``MODEL_CATEGORICAL_NO_LEAK`` leaves it out.
+    """
+    cols = [c for c in (*numeric, *categorical) if c in df.columns]
+    target = F.col(label).cast("double") if label in df.columns else F.lit(0.0)
+    return df.select(*cols, target.alias("label"))
+
+
+def impute_category(df: DataFrame, cols: Sequence[str], value: str = UNKNOWN_LEVEL) -> DataFrame:
+    """Replace nulls in the categorical columns with a constant level."""
+    return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(value)) for c in cols if c in df.columns})
+
+
 def class_balance_weights(df: DataFrame, label: str = LABEL) -> DataFrame:
     """Balanced weight n / (k * n_c) for each label value present."""
     counts = df.groupBy(F.col(label).cast("int").alias(label)).agg(F.count(F.lit(1)).alias("rows"))

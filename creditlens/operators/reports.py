@@ -347,7 +347,7 @@ def approx_distinct_customers_by_branch(features: DataFrame, rsd: float = 0.005)
 def observed_statuses(features: DataFrame, limit: int = MAX_PIVOT_VALUES) -> list[str]:
     """Sorted distinct non-null raw statuses: the pivot columns.
 
-    This is the one value list that reaches the driver; it is checked
+    This is the one value list that reaches the Spark driver; it is checked
     against the same bound Spark puts on pivot values.
     """
     rows = (

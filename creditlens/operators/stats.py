@@ -354,7 +354,7 @@ def imputation_constants(df: DataFrame, cols: Sequence[str] = MODEL_NUMERIC) ->
     """Median, then mean and population deviation after median filling.
 
     The medians (one number per column, a bounded result) come to the
-    driver and enter the second pass as literals; that pass is one
+    Spark driver and enter the second pass as literals; that pass is one
     aggregate. A deviation of 0 becomes 1, and an all-null column is left
     out. Returns one dict per column in ``cols`` order.
     """
@@ -387,7 +387,7 @@ def numeric_imputation_stats(features: DataFrame, cols: Sequence[str] = MODEL_NU
     """Median fill value and standardization constants per numeric feature.
 
     Lazy variant of ``imputation_constants``: the medians are joined back
-    by feature name instead of passing through the driver.
+    by feature name instead of passing through the Spark driver.
     """
     names = [c for c in cols if c in features.columns]
     long = _long_values(features, names)

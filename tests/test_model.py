@@ -115,3 +115,21 @@ def test_category_levels_code_point_order(spark):
     df = spark.createDataFrame([("other",), ("Other",), (None,), ("Other",), ("Débt",)], "purpose string")
     got = [(r.level, r.position, r.rows) for r in model.category_levels(df, ["purpose"]).orderBy("position").collect()]
     assert got == [("Débt", 0, 1), ("Other", 1, 2), ("Unknown", 2, 1), ("other", 3, 1)]
+
+
+def test_leak_free_preset_and_model_frame(spark):
+    from creditlens.config import MODEL_CATEGORICAL_NO_LEAK
+    from creditlens.plans.inputs import feature_rows
+    from tests.conftest import data_dir
+
+    feats = feature_rows(spark, data_dir("sf0.001"))
+    frame = model.model_frame(feats)
+    assert frame.columns[-1] == "label" and "risk_segment" in frame.columns
+    assert model.model_frame(feats.drop("default_flag")).agg(F.max("label")).first()[0] == 0.0
+    filled = model.impute_category(feats, ["purpose"])
+    assert filled.filter(F.col("purpose").isNull()).count() == 0
+    fitted = model.fit_default_model(feats, categorical=MODEL_CATEGORICAL_NO_LEAK, max_iter=200, tol=1e-8)
+    names = [n for n, _ in model.model_terms(fitted)]
+    assert not any(n.startswith("risk_segment") for n in names)
+    probs = model.score(fitted, feats).agg(F.min("default_probability"), F.max("default_probability")).first()
+    assert 0.0 <= probs[0] <= probs[1] <= 1.0
