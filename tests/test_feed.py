@@ -77,3 +77,22 @@ def test_feed_laws_on_odd_tables(spark):
     rej = csv_feed.feed_rejects(feed).select("feed_file", "line_no")
     assert clean.join(rej, ["feed_file", "line_no"]).count() == 0
     assert clean.count() == accepted
+
+
+def test_holdout_drift_against_pandas(spark):
+    from creditlens.config import NUMERIC_INPUTS
+    from creditlens.plans import model_jobs
+    from creditlens.plans.inputs import clean_loan_rows
+
+    tables = data_dir("sf0.001")
+    got = {r.feature: r for r in model_jobs.holdout_vs_book_drift_job(spark, tables).collect()}
+    book = clean_loan_rows(spark, tables).select(*NUMERIC_INPUTS).toPandas()
+    hold = stages.ingest_holdout(spark, tables, tempfile.mkdtemp(prefix="run-", dir="/tmp")).select(*NUMERIC_INPUTS).toPandas()
+    assert sorted(got) == sorted(NUMERIC_INPUTS)
+    for c in NUMERIC_INPUTS:
+        r = got[c]
+        assert r.book_rows == len(book) and r.holdout_rows == len(hold)
+        assert r.book_null_rate == pytest.approx(book[c].isna().mean())
+        assert r.holdout_null_rate == pytest.approx(hold[c].isna().mean())
+        if hold[c].notna().any() and book[c].notna().any():
+            assert r.mean_shift == pytest.approx(hold[c].mean() - book[c].mean())

@@ -22,6 +22,9 @@ def test_full_run_writes_every_output_and_reruns(spark):
     assert first["correlation_matrix"] == 400 and first["loan_amount_histogram"] == 50
     assert "model" in first and first["model"] is None
     run1 = stages.latest_run(spark, out)
+    pivot = spark.read.option("header", True).csv(f"{run1}/reports/status_by_branch")
+    statuses = [r[0] for r in spark.read.parquet(os.path.join(tables, "loan_book.parquet")).select("loan_status").distinct().collect() if r[0] is not None]
+    assert pivot.columns[0] == "branch_id" and len(pivot.columns) == 1 + len(statuses)
     scored = spark.read.parquet(f"{run1}/bi_loan_dataset")
     assert "default_probability" in scored.columns
     probs = scored.groupBy("default_flag").avg("default_probability").collect()
