@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -322,11 +323,6 @@ def approx_amount_quantiles_by_purpose(features: DataFrame, accuracy: int = 1000
     )
 
 
-def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
-    return df.select(F.inline(pairs))
-
-
 def approx_numeric_medians(features: DataFrame, cols: Sequence[str] = MODEL_NUMERIC, accuracy: int = 100000) -> DataFrame:
     """Approximate median of each numeric model feature, exact counts.
 
@@ -344,10 +340,33 @@ def approx_numeric_medians(features: DataFrame, cols: Sequence[str] = MODEL_NUME
     return wide.select(F.inline(rows)).filter(F.col("non_null") > 0)
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Exact median and non-null count per column, one row per column with a value."""
-    q = exact_quantiles(_long_values(df, cols), ["feature"], "value", [0.5])
-    return q.select("feature", F.col("values").alias("non_null"), F.col("q0").alias("median"))
+def exact_medians(df: DataFrame, cols: Sequence[str], max_distinct: int = MAX_DISTINCT_IN_MEMORY) -> DataFrame:
+    """Exact median and non-null count per column, one row per column with a value.
+
+    One HyperLogLog pass over all columns picks the method per column:
+    columns with at most ``max_distinct`` values get a narrow
+    (value, count) histogram and the frequency-weighted percentile, each
+    branch scanning its own column, unioned into one job; wider columns
+    go through the bucketed method.
+    """
+    names = list(cols)
+    if not names:
+        return df.sparkSession.createDataFrame([], "feature string, non_null long, median double")
+    row = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in names]).first()
+    parts = []
+    for c in names:
+        value = df.select(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")).filter(F.col("value").isNotNull())
+        if (row[c] or 0) > max_distinct:
+            q = bucketed_quantiles(value, ["feature"], "value", [0.5])
+            parts.append(q.select("feature", F.col("values").alias("non_null"), F.col("q0").alias("median")))
+            continue
+        counts = value.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
+        parts.append(
+            counts.groupBy("feature").agg(
+                F.sum("_n").alias("non_null"), F.percentile("value", F.lit(0.5), F.col("_n")).alias("median")
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def imputation_constants(df: DataFrame, cols: Sequence[str] = MODEL_NUMERIC) -> list[dict]:
@@ -386,25 +405,16 @@ def imputation_constants(df: DataFrame, cols: Sequence[str] = MODEL_NUMERIC) ->
 def numeric_imputation_stats(features: DataFrame, cols: Sequence[str] = MODEL_NUMERIC) -> DataFrame:
     """Median fill value and standardization constants per numeric feature.
 
-    Lazy variant of ``imputation_constants``: the medians are joined back
-    by feature name instead of passing through the Spark driver.
+    The same constants the model stage computes on its training rows,
+    here over all given rows: at most one small row per feature.
     """
-    names = [c for c in cols if c in features.columns]
-    long = _long_values(features, names)
-    med = exact_medians(features, names)
-    joined = long.join(F.broadcast(med), "feature")
-    filled = F.coalesce(F.col("value"), F.col("median"))
-    stats = joined.groupBy("feature", "non_null", "median").agg(
-        F.avg(filled).alias("mean"), F.stddev_pop(filled).alias("_sd")
+    rows = [
+        (k["feature"], k["non_null"], k["median"], k["mean"], k["scale"])
+        for k in imputation_constants(features, cols)
+    ]
+    return features.sparkSession.createDataFrame(
+        rows, "feature string, non_null long, median double, mean double, scale double"
     )
-    order = F.array_position(F.array(*[F.lit(c) for c in names]), F.col("feature"))
-    return stats.select(
-        "feature",
-        "non_null",
-        "median",
-        "mean",
-        F.when(F.col("_sd") > 0, F.col("_sd")).otherwise(F.lit(1.0)).alias("scale"),
-    ).orderBy(order)
 
 
 def null_rate_and_mean(df: DataFrame, cols: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
