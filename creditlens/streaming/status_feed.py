@@ -73,6 +73,7 @@ def run_latest_loan_status(spark: SparkSession, source: str, out_dir: str, max_f
 
 
 def loan_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The loan status table: the newest row per loan_id."""
     table, _ = _paths(out_dir, "loan_status")
     return latest_by_key(read_log(spark, table, LATEST_SCHEMA), ["loan_id"]).select(
         "loan_id", "update_id", "loan_status", "event_time", "default_flag"
@@ -96,12 +97,14 @@ def status_counts_stream(updates: DataFrame) -> DataFrame:
 
 
 def run_status_counts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the feed into the running count per status and return it."""
     table, checkpoint = _paths(out_dir, "status_counts")
     run_to_sink(status_counts_stream(status_stream(spark, source, max_files_per_trigger)), table, checkpoint, "update")
     return status_counts_table(spark, out_dir)
 
 
 def status_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The running count per status as of the last batch."""
     table, _ = _paths(out_dir, "status_counts")
     return latest_by_key(read_log(spark, table, COUNTS_SCHEMA), ["loan_status"]).select("loan_status", "updates")
 
@@ -131,12 +134,14 @@ def daily_status_events_stream(updates: DataFrame, delay_days: int = ACCEPTED_DE
 
 
 def run_daily_status_events(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the feed into the daily event counts and return them."""
     table, checkpoint = _paths(out_dir, "daily_status_events")
     run_to_sink(daily_status_events_stream(status_stream(spark, source, max_files_per_trigger)), table, checkpoint, "update")
     return daily_status_events_table(spark, out_dir)
 
 
 def daily_status_events_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Counted updates per event day and default flag as of the last batch."""
     table, _ = _paths(out_dir, "daily_status_events")
     return latest_by_key(read_log(spark, table, DAILY_SCHEMA), ["event_day", "default_flag"]).select(
         "event_day", "default_flag", "updates"
@@ -163,12 +168,14 @@ def first_default_alerts_stream(updates: DataFrame) -> DataFrame:
 
 
 def run_first_default_alerts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the feed into the alert table and return it."""
     table, checkpoint = _paths(out_dir, "default_alerts")
     run_to_sink(first_default_alerts_stream(status_stream(spark, source, max_files_per_trigger)), table, checkpoint, "update")
     return default_alerts_table(spark, out_dir)
 
 
 def default_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The alert table: one row per loan with its first default."""
     table, _ = _paths(out_dir, "default_alerts")
     return latest_by_key(read_log(spark, table, ALERT_SCHEMA), ["loan_id"]).select(
         "loan_id", "update_id", "event_time", "received_at", "loan_status"
@@ -194,6 +201,7 @@ def delivery_counts(updates: DataFrame) -> DataFrame:
 
 
 def run_late_update_audit(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the feed into the delivery log and return the audit per receipt day."""
     table, checkpoint = _paths(out_dir, "delivery_log")
     run_to_sink(status_stream(spark, source, max_files_per_trigger), table, checkpoint, "append", per_batch=delivery_counts)
     return late_update_audit(spark, out_dir)
