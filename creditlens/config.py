@@ -100,3 +100,12 @@ CORRELATION_COLUMNS: tuple[str, ...] = NUMERIC_INPUTS + (
 )
 
 SEED = 42
+
+# Columns whose number of distinct values is bounded by construction: a
+# table keyed by them is safe to broadcast whatever the data size.
+BOUNDED_KEYS: dict[str, int] = {
+    "risk_segment": 3,
+    "default_flag": 2,
+    "label": 2,
+    "branch_id": BRANCHES.n_branches + 1,
+}

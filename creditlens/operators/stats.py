@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.config import CORRELATION_COLUMNS, MODEL_NUMERIC, NUMERIC_INPUTS
+from creditlens.config import BOUNDED_KEYS, CORRELATION_COLUMNS, MODEL_NUMERIC, NUMERIC_INPUTS
 from creditlens.operators.features import FEATURES_CTE as _CTE
 
 
@@ -26,6 +26,19 @@ from creditlens.operators.features import FEATURES_CTE as _CTE
 MAX_DISTINCT_IN_MEMORY = 1_000_000
 
 
+def per_group_lookup(df: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a one-row-per-group table back to the rows of its groups.
+
+    When every key has a bounded number of values (``BOUNDED_KEYS``) the
+    group table is broadcast, so rows of a hot group never meet in one
+    shuffle partition; otherwise the join is left to the planner and AQE,
+    which broadcasts at run time when the measured size is small and
+    splits skewed partitions otherwise.
+    """
+    small = F.broadcast(per_group) if all(k in BOUNDED_KEYS for k in keys) else per_group
+    return df.join(small, list(keys))
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -80,7 +93,7 @@ def bucketed_quantiles(
         F.count(F.lit(1)).alias("values"),
         F.percentile_approx("_v", cuts, 10 * buckets).alias("_cuts"),
     )
-    tagged = counts.join(sketch, g).select(
+    tagged = per_group_lookup(counts, sketch, g).select(
         *g, "_v", "_n", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b")
     )
     by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -289,7 +302,7 @@ def box_plot_stats(features: DataFrame, col: str = "current_loan_amount", by: st
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = q.select(by, (F.col("q1") - 1.5 * F.col("iqr")).alias("_lo"), (F.col("q3") + 1.5 * F.col("iqr")).alias("_hi"))
     spread = (
-        values.join(fences, by)
+        per_group_lookup(values, fences, [by])
         .groupBy(by)
         .agg(
             F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("lower_whisker"),
