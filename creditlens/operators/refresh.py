@@ -68,6 +68,31 @@ def refreshed_default_rates(features: DataFrame, latest: DataFrame) -> DataFrame
     )
 
 
+def segment_migration(features: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows per (risk segment now, risk segment after the latest status).
+
+    The refreshed segment applies the same rules to the row's own score,
+    dti and repayment rate with the default flag of the latest status. Rows
+    are pre-aggregated per (loan, status, segment inputs) before the join,
+    as in ``refreshed_default_rates``.
+    """
+    from creditlens.functions import risk_segment
+
+    lookup = latest.select("loan_id", F.col("loan_status").alias("_new_status"))
+    inputs = ["loan_id", "loan_status", "risk_segment", "credit_score", "dti", "repayment_rate"]
+    grouped = features.select(*inputs).groupBy(*inputs).agg(F.count(F.lit(1)).alias("_rows"))
+    with_id = grouped.filter(F.col("loan_id").isNotNull()).join(lookup, "loan_id", "left")
+    without_id = grouped.filter(F.col("loan_id").isNull()).withColumn("_new_status", F.lit(None).cast("string"))
+    rows = with_id.unionByName(without_id)
+    status = F.coalesce(F.col("_new_status"), F.col("loan_status"))
+    after = risk_segment(default_flag(status), "credit_score", "dti", "repayment_rate")
+    return (
+        rows.groupBy(F.col("risk_segment").alias("segment_before"), after.alias("segment_after"))
+        .agg(F.sum("_rows").cast("long").alias("rows"))
+        .orderBy("segment_before", "segment_after")
+    )
+
+
 def _refreshed_sql() -> str:
     from creditlens.operators.features import FEATURES_CTE
 
@@ -92,3 +117,31 @@ GROUP BY branch_id"""
 # DuckDB statement of the refreshed default rates, over ``loan_book`` and
 # ``status_updates`` views.
 REFRESHED_DEFAULT_RATES_SQL = _refreshed_sql()
+
+
+def _migration_sql() -> str:
+    from creditlens.operators.features import FEATURES_CTE
+
+    flag = (
+        "CASE WHEN contains(lower(s), 'charged') OR contains(lower(s), 'default') "
+        "OR contains(lower(s), 'collection') OR contains(lower(s), 'late') "
+        "OR contains(lower(s), 'written_off') OR contains(lower(s), 'bad') THEN 1 ELSE 0 END"
+    )
+    return FEATURES_CTE + f""",
+latest AS (
+  SELECT loan_id, loan_status AS new_status
+  FROM (SELECT *, row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, update_id DESC) AS rn
+        FROM status_updates WHERE loan_status IS NOT NULL)
+  WHERE rn = 1),
+moved AS (
+  SELECT f.*, {flag.replace("(s)", "(COALESCE(l.new_status, f.loan_status))")} AS new_flag
+  FROM features f LEFT JOIN latest l ON f.loan_id = l.loan_id)
+SELECT risk_segment AS segment_before,
+  CASE WHEN new_flag = 1 OR credit_score < 580 OR dti > 40 THEN 'High'
+       WHEN credit_score < 700 OR repayment_rate < 0.5 THEN 'Medium' ELSE 'Low' END AS segment_after,
+  count(*) AS rows
+FROM moved GROUP BY 1, 2"""
+
+
+# DuckDB statement of the segment migration matrix.
+SEGMENT_MIGRATION_SQL = _migration_sql()

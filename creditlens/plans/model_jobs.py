@@ -75,3 +75,9 @@ def refreshed_default_rates_job(spark: SparkSession, tables_dir: str) -> DataFra
     """Defaults per branch before and after applying each loan's latest status."""
     latest = refresh.latest_status(read_status_updates(spark, tables_dir))
     return refresh.refreshed_default_rates(feature_rows(spark, tables_dir), latest)
+
+
+def segment_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per risk segment before and after applying each loan's latest status."""
+    latest = refresh.latest_status(read_status_updates(spark, tables_dir))
+    return refresh.segment_migration(feature_rows(spark, tables_dir), latest)

@@ -297,3 +297,10 @@ def score_holdout_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch run from raw tables to BI exports."""
     return full_refresh_run(spark, tables_dir)
+
+
+def validation_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's validation rows in ten probability bins: predicted
+    against observed default rate (the model is trained first if absent)."""
+    out, _ = ensure_model(spark, tables_dir)
+    return metrics.calibration_bins(spark.read.parquet(output_path(out, "validation_scores")))

@@ -133,3 +133,10 @@ def test_leak_free_preset_and_model_frame(spark):
     assert not any(n.startswith("risk_segment") for n in names)
     probs = model.score(fitted, feats).agg(F.min("default_probability"), F.max("default_probability")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
+
+
+def test_calibration_bins(spark):
+    rows = [(0, 0.05), (0, 0.15), (1, 0.15), (1, 0.95), (1, 1.0), (0, None)]
+    df = spark.createDataFrame(rows, "label int, probability double")
+    got = [(r.bin, r.rows, round(r.mean_probability, 6), r.default_rate) for r in metrics.calibration_bins(df).collect()]
+    assert got == [(1, 1, 0.05, 0.0), (2, 2, 0.15, 0.5), (10, 2, 0.975, 1.0)]
