@@ -52,6 +52,9 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--source", required=True)
     stream.add_argument("--out", required=True)
     stream.add_argument("--max-files-per-trigger", type=int, default=None)
+    stream.add_argument(
+        "--every", default=None, help="keep running with this trigger interval (e.g. '1 minute') instead of draining once"
+    )
     args = parser.parse_args(argv)
 
     spark = build_session("creditlens")
@@ -60,6 +63,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "report":
         df = _report_jobs()[args.name](spark, args.tables)
         write_table(df, f"{args.out.rstrip('/')}/reports/{args.name}", fmt="csv")
+    elif args.every and args.name in status_feed.STATUS_STREAMS:
+        query = status_feed.start_status_stream(
+            spark, args.name, args.source, args.out, args.every, args.max_files_per_trigger
+        )
+        query.awaitTermination()
     else:
         STREAMS[args.name](spark, args.source, args.out, args.max_files_per_trigger).show(20, truncate=False)
     return 0

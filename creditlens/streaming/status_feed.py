@@ -263,3 +263,32 @@ FROM (SELECT CAST(received_at AS DATE) AS received_day, update_id, count(*) AS c
         bool_or(received_at > event_time + INTERVAL 1 HOUR) AS late, bool_or(received_at < event_time) AS skewed
       FROM status_updates GROUP BY 1, 2)
 GROUP BY received_day"""
+
+
+# --- continuous runs ------------------------------------------------------------
+
+# Per job: stream builder, output mode, folder name, optional per-batch step.
+STATUS_STREAMS = {
+    "loan_status": (latest_status_stream, "update", "loan_status", None),
+    "status_counts": (status_counts_stream, "update", "status_counts", None),
+    "daily_status_events": (daily_status_events_stream, "update", "daily_status_events", None),
+    "default_alerts": (first_default_alerts_stream, "update", "default_alerts", None),
+    "delivery_audit": (lambda updates: updates, "append", "delivery_log", delivery_counts),
+}
+
+
+def start_status_stream(
+    spark: SparkSession,
+    name: str,
+    source: str,
+    out_dir: str,
+    processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
+):
+    """Start one feed job with a processing-time trigger and return the
+    running ``StreamingQuery``. It shares checkpoint and table with the
+    ``run_*`` function of the same job, so both can take turns."""
+    build, mode, folder, per_batch = STATUS_STREAMS[name]
+    table, checkpoint = _paths(out_dir, folder)
+    stream = build(status_stream(spark, source, max_files_per_trigger))
+    return run_to_sink(stream, table, checkpoint, mode, available_now=False, processing_time=processing_time, per_batch=per_batch)

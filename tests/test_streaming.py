@@ -129,3 +129,15 @@ def test_incremental_features_equal_full_rebuild(spark):
     ranked.filter("_part > 1").drop("_part").write.mode("append").parquet(src)
     got = fr.run_incremental_features(spark, src, out, 1).toPandas()
     assert_same_rows(got, feature_rows(spark, tables).toPandas())
+
+
+def test_continuous_run_shares_checkpoint_with_drain(spark):
+    tables = data_dir("sf0.001")
+    u = read_status_updates(spark, tables)
+    feed = land_in_order(u, "received_at", 2, _scratch() + "/feed")
+    out = _scratch()
+    query = sf.start_status_stream(spark, "status_counts", feed, out, processing_time="1 second")
+    query.processAllAvailable()
+    query.stop()
+    # Draining afterwards finds nothing new and leaves the same table.
+    assert_same_rows(sf.run_status_counts(spark, feed, out).toPandas(), _expected_counts(u).toPandas())
