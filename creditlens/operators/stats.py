@@ -11,14 +11,13 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.config import BOUNDED_KEYS, CORRELATION_COLUMNS, MODEL_NUMERIC, NUMERIC_INPUTS
 from creditlens.operators.features import FEATURES_CTE as _CTE
+from creditlens.operators.moments import task_moments
 
 
 # Largest number of distinct values per group for which the exact
@@ -170,75 +169,6 @@ def loan_amount_histogram(features: DataFrame, col: str = "current_loan_amount",
     )
 
 
-def _batch_moments(x: np.ndarray) -> dict[str, np.ndarray]:
-    """Pairwise-complete moments of one batch, centered by its column means.
-
-    Cell (i, j) describes the rows where columns i and j are both present:
-    count, mean and M2 of column i and of column j, and their co-moment.
-    """
-    m = ~np.isnan(x)
-    mf = m.astype("float64")
-    counts = mf.sum(axis=0)
-    center = np.divide(np.where(m, x, 0.0).sum(axis=0), counts, out=np.zeros(x.shape[1]), where=counts > 0)
-    z = np.where(m, x - center, 0.0)
-    n = mf.T @ mf
-    s1 = z.T @ mf
-    s2 = (z * z).T @ mf
-    p = z.T @ z
-    with np.errstate(divide="ignore", invalid="ignore"):
-        inv = np.where(n > 0, 1.0 / n, 0.0)
-    mx = center[:, None] + s1 * inv
-    m2x = s2 - s1 * s1 * inv
-    return {"n": n, "mx": mx, "my": mx.T, "m2x": m2x, "m2y": m2x.T, "c": p - s1 * s1.T * inv}
-
-
-def _merge_moments(a: dict[str, np.ndarray], b: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Combine two sets of cell moments (Chan et al.'s parallel update)."""
-    n = a["n"] + b["n"]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        fb = np.where(n > 0, b["n"] / n, 0.0)
-        cross = np.where(n > 0, a["n"] * b["n"] / n, 0.0)
-    dx = b["mx"] - a["mx"]
-    dy = b["my"] - a["my"]
-    return {
-        "n": n,
-        "mx": a["mx"] + dx * fb,
-        "my": a["my"] + dy * fb,
-        "m2x": a["m2x"] + b["m2x"] + dx * dx * cross,
-        "m2y": a["m2y"] + b["m2y"] + dy * dy * cross,
-        "c": a["c"] + b["c"] + dx * dy * cross,
-    }
-
-
-def _task_moments(k: int):
-    """Per task: moments of every cell over all its batches, k*k rows."""
-
-    def run(batches):
-        acc = None
-        lo = np.full((k, k), np.inf)
-        hi = np.full((k, k), -np.inf)
-        for pdf in batches:
-            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
-            part = _batch_moments(x)
-            acc = part if acc is None else _merge_moments(acc, part)
-            present = ~np.isnan(x)
-            for j in range(k):
-                rows = present[:, j]
-                if rows.any():
-                    sub = x[rows]
-                    lo[:, j] = np.fmin(lo[:, j], np.min(np.where(np.isnan(sub), np.inf, sub), axis=0))
-                    hi[:, j] = np.fmax(hi[:, j], np.max(np.where(np.isnan(sub), -np.inf, sub), axis=0))
-        if acc is None:
-            return
-        i, j = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
-        out = {"i": i.ravel().astype("int32"), "j": j.ravel().astype("int32")}
-        out.update({key: acc[key].ravel() for key in ("n", "mx", "my", "m2x", "m2y", "c")})
-        out.update({"lo": lo.ravel(), "hi": hi.ravel()})
-        yield pd.DataFrame(out)
-
-    return run
-
-
 def correlation_matrix(features: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, 400 rows for 20.
 
@@ -254,7 +184,7 @@ def correlation_matrix(features: DataFrame, cols: Sequence[str] = CORRELATION_CO
     names = [c for c in cols if c in features.columns]
     x = features.select(*[F.col(c).cast("double").alias(c) for c in names])
     schema = "i int, j int, n double, mx double, my double, m2x double, m2y double, c double, lo double, hi double"
-    tasks = x.mapInPandas(_task_moments(len(names)), schema).filter(F.col("n") > 0)
+    tasks = x.mapInPandas(task_moments(len(names)), schema).filter(F.col("n") > 0)
     cell = Window.partitionBy("i", "j")
     total = F.sum("n").over(cell)
     tasks = tasks.withColumns(
