@@ -3,6 +3,7 @@
     spark-submit --py-files creditlens.zip -m creditlens full-refresh --tables T --out O
     python -m creditlens report branch_performance --tables T --out O
     python -m creditlens stream loan_status --source S --out O
+    python -m creditlens compact loan_status --out O
 
 Reports are written as CSV under ``O/reports/NAME``; streams run with
 ``availableNow`` and resume from their checkpoints under ``O``.
@@ -55,6 +56,9 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument(
         "--every", default=None, help="keep running with this trigger interval (e.g. '1 minute') instead of draining once"
     )
+    comp = sub.add_parser("compact", help="snapshot a keyed status table so reads skip old batches")
+    comp.add_argument("name", choices=sorted(status_feed.KEYED_TABLES))
+    comp.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = build_session("creditlens")
@@ -63,6 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "report":
         df = _report_jobs()[args.name](spark, args.tables)
         write_table(df, f"{args.out.rstrip('/')}/reports/{args.name}", fmt="csv")
+    elif args.command == "compact":
+        print(status_feed.compact(spark, args.name, args.out))
     elif args.every and args.name in status_feed.STATUS_STREAMS:
         query = status_feed.start_status_stream(
             spark, args.name, args.source, args.out, args.every, args.max_files_per_trigger

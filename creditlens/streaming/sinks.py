@@ -48,6 +48,54 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _snapshots_dir(path: str) -> str:
+    return path.rstrip("/") + "__snapshots"
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """Highest batch id covered by a complete snapshot of the log, if any."""
+    root = _snapshots_dir(path)
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hroot = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = None
+    for status in fs.listStatus(hroot):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            upto = int(name[len("upto=") :])
+            best = upto if best is None or upto > best else best
+    return best
+
+
+def read_keyed(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
+    """The keyed table: newest complete snapshot plus the batches after it."""
+    log = read_log(spark, path, schema)
+    upto = latest_snapshot(spark, path)
+    if upto is None:
+        return latest_by_key(log, key)
+    snap = spark.read.parquet(f"{_snapshots_dir(path)}/upto={upto}").withColumn("batch_id", F.lit(upto).cast("long"))
+    newer = log.filter(F.col("batch_id") > upto)
+    return latest_by_key(snap.unionByName(newer.select(*snap.columns)), key)
+
+
+def compact_keyed(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> int | None:
+    """Write the keyed table as of the last batch into ``upto=<batch>``.
+
+    Later reads start from it and scan only newer batch partitions. Old
+    batch partitions stay in place; expiring them is a retention choice
+    left to the table's owner.
+    """
+    log = read_log(spark, path, schema)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None or last == latest_snapshot(spark, path):
+        return last
+    table = read_keyed(spark, path, schema, key)
+    table.write.mode("overwrite").parquet(f"{_snapshots_dir(path)}/upto={last}")
+    return last
+
+
 def latest_by_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
     """The row of the highest batch id for each key (an algebraic max_by)."""
     values = [c for c in log.columns if c not in key and c != "batch_id"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions import default_flag
 from creditlens.sources.tables import STATUS_UPDATES_SCHEMA
-from creditlens.streaming.sinks import latest_by_key, read_log, run_to_sink
+from creditlens.streaming.sinks import compact_keyed, read_keyed, read_log, run_to_sink
 
 # How late a status update may arrive after its event and still count.
 ACCEPTED_DELAY_DAYS = 35
@@ -75,7 +75,7 @@ def run_latest_loan_status(spark: SparkSession, source: str, out_dir: str, max_f
 def loan_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The loan status table: the newest row per loan_id."""
     table, _ = _paths(out_dir, "loan_status")
-    return latest_by_key(read_log(spark, table, LATEST_SCHEMA), ["loan_id"]).select(
+    return read_keyed(spark, table, LATEST_SCHEMA, ["loan_id"]).select(
         "loan_id", "update_id", "loan_status", "event_time", "default_flag"
     )
 
@@ -106,7 +106,7 @@ def run_status_counts(spark: SparkSession, source: str, out_dir: str, max_files_
 def status_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The running count per status as of the last batch."""
     table, _ = _paths(out_dir, "status_counts")
-    return latest_by_key(read_log(spark, table, COUNTS_SCHEMA), ["loan_status"]).select("loan_status", "updates")
+    return read_keyed(spark, table, COUNTS_SCHEMA, ["loan_status"]).select("loan_status", "updates")
 
 
 # --- daily events by event time -----------------------------------------------
@@ -143,7 +143,7 @@ def run_daily_status_events(spark: SparkSession, source: str, out_dir: str, max_
 def daily_status_events_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Counted updates per event day and default flag as of the last batch."""
     table, _ = _paths(out_dir, "daily_status_events")
-    return latest_by_key(read_log(spark, table, DAILY_SCHEMA), ["event_day", "default_flag"]).select(
+    return read_keyed(spark, table, DAILY_SCHEMA, ["event_day", "default_flag"]).select(
         "event_day", "default_flag", "updates"
     )
 
@@ -177,7 +177,7 @@ def run_first_default_alerts(spark: SparkSession, source: str, out_dir: str, max
 def default_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The alert table: one row per loan with its first default."""
     table, _ = _paths(out_dir, "default_alerts")
-    return latest_by_key(read_log(spark, table, ALERT_SCHEMA), ["loan_id"]).select(
+    return read_keyed(spark, table, ALERT_SCHEMA, ["loan_id"]).select(
         "loan_id", "update_id", "event_time", "received_at", "loan_status"
     )
 
@@ -292,3 +292,19 @@ def start_status_stream(
     table, checkpoint = _paths(out_dir, folder)
     stream = build(status_stream(spark, source, max_files_per_trigger))
     return run_to_sink(stream, table, checkpoint, mode, available_now=False, processing_time=processing_time, per_batch=per_batch)
+
+
+# Keyed tables that can be compacted: folder, schema and key.
+KEYED_TABLES = {
+    "loan_status": ("loan_status", LATEST_SCHEMA, ["loan_id"]),
+    "status_counts": ("status_counts", COUNTS_SCHEMA, ["loan_status"]),
+    "daily_status_events": ("daily_status_events", DAILY_SCHEMA, ["event_day", "default_flag"]),
+    "default_alerts": ("default_alerts", ALERT_SCHEMA, ["loan_id"]),
+}
+
+
+def compact(spark: SparkSession, name: str, out_dir: str) -> int | None:
+    """Snapshot one keyed status table so that reads skip older batches."""
+    folder, schema, key = KEYED_TABLES[name]
+    table, _ = _paths(out_dir, folder)
+    return compact_keyed(spark, table, schema, key)

@@ -141,3 +141,20 @@ def test_continuous_run_shares_checkpoint_with_drain(spark):
     query.stop()
     # Draining afterwards finds nothing new and leaves the same table.
     assert_same_rows(sf.run_status_counts(spark, feed, out).toPandas(), _expected_counts(u).toPandas())
+
+
+def test_compaction_keeps_the_table(spark):
+    tables = data_dir("sf0.001")
+    u = read_status_updates(spark, tables)
+    feed = _scratch() + "/feed"
+    out = _scratch()
+    ranked = u.withColumn("_half", F.ntile(2).over(Window.orderBy("received_at")))
+    ranked.filter("_half = 1").drop("_half").write.parquet(feed)
+    sf.run_latest_loan_status(spark, feed, out)
+    first = sf.compact(spark, "loan_status", out)
+    assert first is not None
+    ranked.filter("_half = 2").drop("_half").write.mode("append").parquet(feed)
+    got = sf.run_latest_loan_status(spark, feed, out).toPandas()
+    assert_same_rows(got, refresh.latest_status(u).toPandas())
+    assert sf.compact(spark, "loan_status", out) > first
+    assert_same_rows(sf.loan_status_table(spark, out).toPandas(), refresh.latest_status(u).toPandas())
