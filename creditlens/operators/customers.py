@@ -37,7 +37,9 @@ def customer_repayment_rate(features: DataFrame) -> DataFrame:
 
 def customer_risk_profile(features: DataFrame) -> DataFrame:
     """Per customer: worst risk segment, rows, total amount and defaults."""
-    severity = F.when(F.col("risk_segment") == "High", 3).when(F.col("risk_segment") == "Medium", 2).otherwise(1)
+    severity = F.lit(SEGMENT_SEVERITY["Low"])
+    for name in ("Medium", "High"):
+        severity = F.when(F.col("risk_segment") == name, F.lit(SEGMENT_SEVERITY[name])).otherwise(severity)
     worst = F.max(severity)
     return (
         features.filter(F.col("customer_id").isNotNull())
@@ -50,9 +52,10 @@ def customer_risk_profile(features: DataFrame) -> DataFrame:
         )
         .select(
             "customer_id",
-            F.when(F.col("_worst") == 3, "High").when(F.col("_worst") == 2, "Medium").otherwise("Low").alias(
-                "worst_segment"
-            ),
+            F.when(F.col("_worst") == SEGMENT_SEVERITY["High"], "High")
+            .when(F.col("_worst") == SEGMENT_SEVERITY["Medium"], "Medium")
+            .otherwise("Low")
+            .alias("worst_segment"),
             "loans",
             "total_amount",
             "defaults",

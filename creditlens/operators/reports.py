@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions import is_approved, is_rejected, mentions_overdue
-from creditlens.operators.cleaning import require_columns
 from creditlens.operators.features import FEATURES_CTE as _CTE
 
 # Row limit of a pivot; the same bound Spark applies to pivot values.
@@ -418,11 +417,6 @@ def loan_trend_by_status_pivot(features: DataFrame, statuses: list[str] | None =
     return _wide_form(wide, "issue_month", statuses).orderBy("issue_month")
 
 
-def require_feature_columns(features: DataFrame) -> None:
-    """Fail early when a feature table lacks the report keys."""
-    require_columns(features, ["branch_id", "default_flag", "risk_segment"], "reports")
-
-
 # --- DuckDB statements of the reports, over a ``loan_book`` view. ---------
 # They restate each report independently of the Spark code, for tests.
 
