@@ -96,3 +96,12 @@ def test_holdout_drift_against_pandas(spark):
         assert r.holdout_null_rate == pytest.approx(hold[c].isna().mean())
         if hold[c].notna().any() and book[c].notna().any():
             assert r.mean_shift == pytest.approx(hold[c].mean() - book[c].mean())
+
+
+def test_lines_of_a_file_without_header_are_rejected(spark):
+    lines = [(2, "L9,C9,1,car,2024-01-01,36,700"), (3, ",,,,,,")]
+    feed = _feed(spark, lines, "headless.csv").unionByName(_feed(spark))
+    rejects = {(r.feed_file, r.line_no, r.reason) for r in csv_feed.feed_rejects(feed).collect()}
+    assert {("headless.csv", 2, "field_count"), ("headless.csv", 3, "field_count")} <= rejects
+    parsed = csv_feed.parse_feed(feed).filter("feed_file = 'headless.csv'")
+    assert parsed.count() == 0
