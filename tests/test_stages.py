@@ -52,3 +52,16 @@ def test_export_without_model_leaves_rows_unchanged(spark):
     dataset = spark.read.parquet(os.path.join(out, "bi_loan_dataset"))
     assert "default_probability" not in dataset.columns
     assert written["bi_loan_dataset"] == spark.read.parquet(os.path.join(out, "loan_features")).count()
+
+
+def test_month_partitioned_features_prune(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stages.run_stages(spark, data_dir("sf0.001"), out, last="clean")
+    stages.features_stage(spark, out, partition_by_month=True)
+    feats = spark.read.parquet(os.path.join(out, "loan_features"))
+    one = feats.filter("issue_month = '2022-03'")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(issue_month" in plan and "2022-03" in plan
+    flat = spark.read.parquet(os.path.join(out, "clean_loans"))
+    assert one.count() == flat.filter("date_format(issue_date, 'yyyy-MM') = '2022-03'").count()
+    assert feats.columns[-1] == "issue_month"
