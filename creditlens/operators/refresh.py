@@ -37,24 +37,16 @@ def refreshed_default_rates(features: DataFrame, latest: DataFrame) -> DataFrame
     status of each loan id, and the refreshed default rate.
 
     Loan rows are first pre-aggregated to (loan_id, branch, status) counts,
-    so a loan id held by very many rows is one partial row per task before
-    the join; rows with a null loan_id cannot match and skip the join, so
-    they never pile up in the shuffle partition null keys hash to.
+    so a loan id held by very many rows, or the mass of rows without an
+    id, is one partial row per task before the join; after it the null
+    ids are at most branches x statuses rows and cannot skew the join.
     """
     lookup = latest.select("loan_id", F.col("loan_status").alias("_new_status"))
-    grouped = (
-        features.filter(F.col("loan_id").isNotNull())
-        .groupBy("loan_id", "branch_id", "loan_status")
+    rows = (
+        features.groupBy("loan_id", "branch_id", "loan_status")
         .agg(F.count(F.lit(1)).alias("_rows"), F.sum("default_flag").alias("_before"))
         .join(lookup, "loan_id", "left")
     )
-    without_id = (
-        features.filter(F.col("loan_id").isNull())
-        .groupBy("branch_id", "loan_status")
-        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("default_flag").alias("_before"))
-        .withColumn("_new_status", F.lit(None).cast("string"))
-    )
-    rows = grouped.drop("loan_id").unionByName(without_id)
     status = F.coalesce(F.col("_new_status"), F.col("loan_status"))
     return (
         rows.groupBy("branch_id")
@@ -80,10 +72,7 @@ def segment_migration(features: DataFrame, latest: DataFrame) -> DataFrame:
 
     lookup = latest.select("loan_id", F.col("loan_status").alias("_new_status"))
     inputs = ["loan_id", "loan_status", "risk_segment", "credit_score", "dti", "repayment_rate"]
-    grouped = features.select(*inputs).groupBy(*inputs).agg(F.count(F.lit(1)).alias("_rows"))
-    with_id = grouped.filter(F.col("loan_id").isNotNull()).join(lookup, "loan_id", "left")
-    without_id = grouped.filter(F.col("loan_id").isNull()).withColumn("_new_status", F.lit(None).cast("string"))
-    rows = with_id.unionByName(without_id)
+    rows = features.select(*inputs).groupBy(*inputs).agg(F.count(F.lit(1)).alias("_rows")).join(lookup, "loan_id", "left")
     status = F.coalesce(F.col("_new_status"), F.col("loan_status"))
     after = risk_segment(default_flag(status), "credit_score", "dti", "repayment_rate")
     return (
