@@ -114,6 +114,30 @@ def _by_exposure() -> WindowSpec:
     return Window.orderBy(F.desc("total_amount"), "customer_id")
 
 
+def customer_branch_exposure(features: DataFrame) -> DataFrame:
+    """Per customer and branch: rows, total amount and share of the branch's
+    total amount, for concentration limits per branch.
+
+    Branch totals are one row per branch (bounded), looked up by broadcast.
+    """
+    per_customer = (
+        features.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "branch_id")
+        .agg(
+            F.count(F.lit(1)).alias("loans"),
+            F.coalesce(F.sum("current_loan_amount"), F.lit(0.0)).alias("total_amount"),
+        )
+    )
+    branch_totals = features.groupBy("branch_id").agg(F.sum("current_loan_amount").alias("_branch_total"))
+    return per_customer.join(F.broadcast(branch_totals), "branch_id").select(
+        "customer_id",
+        "branch_id",
+        "loans",
+        "total_amount",
+        F.try_divide(F.col("total_amount"), F.col("_branch_total")).alias("branch_share"),
+    )
+
+
 def customer_branch_map(loans: DataFrame) -> DataFrame:
     """Every distinct customer id (null as one row) with its hashed branch
     and row count. The hash runs once per customer, after the aggregate."""
@@ -164,3 +188,11 @@ ORDER BY total_amount DESC, customer_id LIMIT 20"""
 CUSTOMER_BRANCH_MAP_SQL = f"""
 SELECT customer_id, {duckdb_branch_sql()} AS branch_id, count(*) AS loans
 FROM loan_book GROUP BY customer_id"""
+
+CUSTOMER_BRANCH_EXPOSURE_SQL = _CTE + """,
+c AS (SELECT customer_id, branch_id, count(*) AS loans, COALESCE(sum(current_loan_amount), 0.0) AS total_amount
+      FROM features WHERE customer_id IS NOT NULL GROUP BY customer_id, branch_id),
+b AS (SELECT branch_id, sum(current_loan_amount) AS branch_total FROM features GROUP BY branch_id)
+SELECT c.customer_id, c.branch_id, c.loans, c.total_amount,
+  CASE WHEN b.branch_total IS NULL OR b.branch_total = 0 THEN NULL ELSE c.total_amount / b.branch_total END AS branch_share
+FROM c JOIN b USING (branch_id)"""

@@ -30,6 +30,11 @@ def top_customer_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return customers.top_customer_exposure(feature_rows(spark, tables_dir))
 
 
+def customer_branch_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's amount and share of its branch's total amount."""
+    return customers.customer_branch_exposure(feature_rows(spark, tables_dir))
+
+
 def customer_branch_map_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every customer id with its hashed branch and row count."""
     return customers.customer_branch_map(read_loan_book(spark, tables_dir))

@@ -13,6 +13,7 @@ CASES = {
     "customer_risk_profile": (jobs.customer_risk_profile_job, customers.CUSTOMER_RISK_PROFILE_SQL),
     "repayment_history_risk": (jobs.repayment_history_risk_job, customers.REPAYMENT_HISTORY_RISK_SQL),
     "customer_branch_map": (jobs.customer_branch_map_job, customers.CUSTOMER_BRANCH_MAP_SQL),
+    "customer_branch_exposure": (jobs.customer_branch_exposure_job, customers.CUSTOMER_BRANCH_EXPOSURE_SQL),
     "branch_dimension": (jobs.branch_dimension_job, cleaning.BRANCH_DIMENSION_SQL),
     "loan_amount_histogram": (jobs.loan_amount_histogram_job, stats.LOAN_AMOUNT_HISTOGRAM_SQL),
     "correlation_matrix": (jobs.correlation_matrix_job, stats.CORRELATION_MATRIX_SQL),
