@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.functions import default_flag
@@ -60,6 +60,53 @@ def refreshed_default_rates(features: DataFrame, latest: DataFrame) -> DataFrame
     )
 
 
+def first_default_events(updates: DataFrame) -> DataFrame:
+    """Earliest event time of a default status per loan_id (copies change nothing)."""
+    return (
+        updates.filter(default_flag("loan_status") == 1)
+        .groupBy("loan_id")
+        .agg(F.min("event_time").alias("first_default_at"))
+    )
+
+
+def vintage_default_curve(features: DataFrame, first_defaults: DataFrame) -> DataFrame:
+    """Cumulative default rate of each issue-month cohort by months on book.
+
+    Cohort: loan rows with an id and an issue month. A row defaults in month
+    ``months_on_book`` = whole months from its issue date to the first
+    default event of its loan id (0 when the event precedes the issue date).
+    Per cohort and month: new defaults, cumulative defaults, cohort size and
+    the cumulative rate. Rows are pre-aggregated per loan before the join,
+    and the running sum covers at most the months of one cohort.
+    """
+    loans = (
+        features.filter(F.col("loan_id").isNotNull() & F.col("issue_month").isNotNull())
+        .groupBy("loan_id", "issue_month", "issue_date")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    cohorts = loans.groupBy("issue_month").agg(F.sum("_rows").cast("long").alias("cohort_loans"))
+    mob = F.greatest(F.lit(0), F.floor(F.months_between(F.to_date("first_default_at"), F.col("issue_date"))).cast("int"))
+    defaults = (
+        loans.join(first_defaults, "loan_id")
+        .groupBy("issue_month", mob.alias("months_on_book"))
+        .agg(F.sum("_rows").cast("long").alias("defaults"))
+    )
+    running = Window.partitionBy("issue_month").orderBy("months_on_book").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        defaults.join(cohorts, "issue_month")
+        .withColumn("cumulative_defaults", F.sum("defaults").over(running))
+        .select(
+            "issue_month",
+            "months_on_book",
+            "defaults",
+            "cumulative_defaults",
+            "cohort_loans",
+            (F.col("cumulative_defaults") / F.col("cohort_loans")).alias("cumulative_default_rate"),
+        )
+        .orderBy("issue_month", "months_on_book")
+    )
+
+
 def segment_migration(features: DataFrame, latest: DataFrame) -> DataFrame:
     """Rows per (risk segment now, risk segment after the latest status).
 
@@ -134,3 +181,36 @@ FROM moved GROUP BY 1, 2"""
 
 # DuckDB statement of the segment migration matrix.
 SEGMENT_MIGRATION_SQL = _migration_sql()
+
+
+def _vintage_sql() -> str:
+    from creditlens.operators.features import FEATURES_CTE
+
+    flag = " OR ".join(
+        f"contains(lower(loan_status), '{k}')" for k in ("charged", "default", "collection", "late", "written_off", "bad")
+    )
+    return FEATURES_CTE + f""",
+fd AS (SELECT loan_id, min(event_time) AS first_default_at FROM status_updates WHERE {flag} GROUP BY loan_id),
+loans AS (SELECT loan_id, issue_month, issue_date, count(*) AS n FROM features
+          WHERE loan_id IS NOT NULL AND issue_month IS NOT NULL GROUP BY ALL),
+cohorts AS (SELECT issue_month, CAST(sum(n) AS BIGINT) AS cohort_loans FROM loans GROUP BY issue_month),
+d AS (SELECT issue_month,
+        greatest(0, CAST(floor(
+          (year(CAST(first_default_at AS DATE)) - year(issue_date)) * 12
+          + month(CAST(first_default_at AS DATE)) - month(issue_date)
+          + CASE WHEN day(CAST(first_default_at AS DATE)) >= day(issue_date)
+                   OR day(CAST(first_default_at AS DATE)) = day(last_day(CAST(first_default_at AS DATE)))
+                      AND day(issue_date) = day(last_day(issue_date))
+                 THEN 0 ELSE -1 END) AS INTEGER)) AS months_on_book,
+        n
+      FROM loans JOIN fd USING (loan_id))
+SELECT issue_month, months_on_book, CAST(sum(n) AS BIGINT) AS defaults,
+  CAST(sum(sum(n)) OVER (PARTITION BY issue_month ORDER BY months_on_book) AS BIGINT) AS cumulative_defaults,
+  cohort_loans,
+  sum(sum(n)) OVER (PARTITION BY issue_month ORDER BY months_on_book) / cohort_loans AS cumulative_default_rate
+FROM d JOIN cohorts USING (issue_month)
+GROUP BY issue_month, months_on_book, cohort_loans"""
+
+
+# DuckDB statement of the vintage curve, over ``loan_book`` and ``status_updates``.
+VINTAGE_DEFAULT_CURVE_SQL = _vintage_sql()

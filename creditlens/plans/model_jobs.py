@@ -81,3 +81,9 @@ def segment_migration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per risk segment before and after applying each loan's latest status."""
     latest = refresh.latest_status(read_status_updates(spark, tables_dir))
     return refresh.segment_migration(feature_rows(spark, tables_dir), latest)
+
+
+def vintage_default_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative default rate of each issue-month cohort by months on book."""
+    first = refresh.first_default_events(read_status_updates(spark, tables_dir))
+    return refresh.vintage_default_curve(feature_rows(spark, tables_dir), first)
