@@ -158,3 +158,34 @@ def test_compaction_keeps_the_table(spark):
     assert_same_rows(got, refresh.latest_status(u).toPandas())
     assert sf.compact(spark, "loan_status", out) > first
     assert_same_rows(sf.loan_status_table(spark, out).toPandas(), refresh.latest_status(u).toPandas())
+
+
+def test_vintage_curve_small(spark):
+    from creditlens.operators.refresh import first_default_events, vintage_default_curve
+
+    # Made-up loans of two cohorts and their status events.
+    loans = spark.createDataFrame(
+        [
+            ("A", dt.date(2024, 1, 15), "2024-01"),
+            ("B", dt.date(2024, 1, 31), "2024-01"),
+            ("C", dt.date(2024, 1, 20), "2024-01"),
+            ("D", dt.date(2024, 2, 1), "2024-02"),
+        ],
+        "loan_id string, issue_date date, issue_month string",
+    )
+    t = dt.datetime
+    events = spark.createDataFrame(
+        [
+            (1, "A", "Charged Off", t(2024, 3, 14, 9), t(2024, 3, 14, 9), "servicing"),
+            (2, "A", "Late", t(2024, 2, 20, 9), t(2024, 2, 20, 9), "servicing"),
+            (3, "B", "Default", t(2024, 2, 29, 9), t(2024, 2, 29, 9), "servicing"),
+            (4, "C", "Current", t(2024, 5, 1, 9), t(2024, 5, 1, 9), "servicing"),
+            (5, "D", "In Collection", t(2024, 1, 25, 9), t(2024, 1, 25, 9), "manual"),
+        ],
+        STATUS_UPDATES_SCHEMA,
+    )
+    got = [
+        (r.issue_month, r.months_on_book, r.defaults, r.cumulative_defaults, r.cohort_loans)
+        for r in vintage_default_curve(loans, first_default_events(events)).collect()
+    ]
+    assert got == [("2024-01", 1, 2, 2, 3), ("2024-02", 0, 1, 1, 1)]
