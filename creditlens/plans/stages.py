@@ -300,7 +300,9 @@ def full_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved model's validation rows in ten probability bins: predicted
-    against observed default rate (the model is trained first if absent)."""
+    """Predicted against observed default rate of the validation rows, in ten bins.
+
+    Uses the saved model's validation scores; the model is trained first if absent.
+    """
     out, _ = ensure_model(spark, tables_dir)
     return metrics.calibration_bins(spark.read.parquet(output_path(out, "validation_scores")))
