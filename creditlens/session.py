@@ -71,9 +71,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def default_output_dir(spark: SparkSession, tables_dir: str) -> str:
     """Output folder of the jobs over one input folder.
 
-    Different input folders get different output folders, so a model
-    trained on one data set is never applied to another by accident.
+    Different input folders, and different library versions, get different
+    output folders, so a model trained on one data set or by another
+    version is never applied by accident.
     """
-    tag = hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:12]
+    from creditlens import __version__
+
+    key = f"{os.path.abspath(tables_dir)}|{__version__}"
+    tag = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
     base = os.path.basename(os.path.normpath(tables_dir)) or "tables"
     return f"{checkpoint_root(spark)}/creditlens/{base}-{tag}"
