@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         "--every", default=None, help="keep running with this trigger interval (e.g. '1 minute') instead of draining once"
     )
     comp = sub.add_parser("compact", help="snapshot a keyed status table so reads skip old batches")
-    comp.add_argument("name", choices=sorted(status_feed.KEYED_TABLES))
+    comp.add_argument("name", choices=sorted([*status_feed.KEYED_TABLES, "delivery_audit"]))
     comp.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 

@@ -127,3 +127,30 @@ def run_to_sink(
     if available_now:
         query.awaitTermination()
     return query
+
+
+def read_summed(spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: dict) -> DataFrame:
+    """An additive log as a table: per key, ``combine`` applied over the
+    newest complete snapshot and the batches after it.
+
+    ``combine`` maps each value column to an aggregate function name that
+    is associative, such as "sum" or "bool_or".
+    """
+    log = read_log(spark, path, schema)
+    upto = latest_snapshot(spark, path)
+    if upto is not None:
+        snap = spark.read.parquet(f"{_snapshots_dir(path)}/upto={upto}").withColumn("batch_id", F.lit(upto).cast("long"))
+        log = snap.unionByName(log.filter(F.col("batch_id") > upto).select(*snap.columns))
+    aggs = [getattr(F, fn)(F.col(c)).alias(c) for c, fn in combine.items()]
+    return log.groupBy(*key).agg(*aggs)
+
+
+def compact_summed(spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: dict) -> int | None:
+    """Write the summed table as of the last batch into ``upto=<batch>``."""
+    log = read_log(spark, path, schema)
+    last = log.agg(F.max("batch_id")).first()[0]
+    if last is None or last == latest_snapshot(spark, path):
+        return last
+    table = read_summed(spark, path, schema, key, combine)
+    table.write.mode("overwrite").parquet(f"{_snapshots_dir(path)}/upto={last}")
+    return last

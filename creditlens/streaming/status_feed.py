@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from creditlens.functions import default_flag
 from creditlens.sources.tables import STATUS_UPDATES_SCHEMA
-from creditlens.streaming.sinks import compact_keyed, read_keyed, read_log, run_to_sink
+from creditlens.streaming.sinks import compact_keyed, compact_summed, read_keyed, read_summed, run_to_sink
 
 # How late a status update may arrive after its event and still count.
 ACCEPTED_DELAY_DAYS = 35
@@ -185,6 +185,8 @@ def default_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- delivery audit -----------------------------------------------------------
 
 AUDIT_LOG_SCHEMA = "received_day date, update_id long, copies long, late boolean, skewed boolean"
+AUDIT_KEY = ["received_day", "update_id"]
+AUDIT_COMBINE = {"copies": "sum", "late": "bool_or", "skewed": "bool_or"}
 
 
 def delivery_counts(updates: DataFrame) -> DataFrame:
@@ -210,11 +212,7 @@ def run_late_update_audit(spark: SparkSession, source: str, out_dir: str, max_fi
 def late_update_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """Per receipt day: deliveries, redeliveries, late and clock-skewed updates."""
     table, _ = _paths(out_dir, "delivery_log")
-    per_update = (
-        read_log(spark, table, AUDIT_LOG_SCHEMA)
-        .groupBy("received_day", "update_id")
-        .agg(F.sum("copies").alias("copies"), F.bool_or("late").alias("late"), F.bool_or("skewed").alias("skewed"))
-    )
+    per_update = read_summed(spark, table, AUDIT_LOG_SCHEMA, AUDIT_KEY, AUDIT_COMBINE)
     return (
         per_update.groupBy("received_day")
         .agg(
@@ -304,7 +302,10 @@ KEYED_TABLES = {
 
 
 def compact(spark: SparkSession, name: str, out_dir: str) -> int | None:
-    """Snapshot one keyed status table so that reads skip older batches."""
+    """Snapshot one status table so that reads skip older batches."""
+    if name == "delivery_audit":
+        table, _ = _paths(out_dir, "delivery_log")
+        return compact_summed(spark, table, AUDIT_LOG_SCHEMA, AUDIT_KEY, AUDIT_COMBINE)
     folder, schema, key = KEYED_TABLES[name]
     table, _ = _paths(out_dir, folder)
     return compact_keyed(spark, table, schema, key)

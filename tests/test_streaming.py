@@ -189,3 +189,16 @@ def test_vintage_curve_small(spark):
         for r in vintage_default_curve(loans, first_default_events(events)).collect()
     ]
     assert got == [("2024-01", 1, 2, 2, 3), ("2024-02", 0, 1, 1, 1)]
+
+
+def test_audit_compaction_keeps_counts(spark):
+    tables = data_dir("odd")
+    u = read_status_updates(spark, tables)
+    feed = _scratch() + "/feed"
+    out = _scratch()
+    ranked = u.withColumn("_half", F.ntile(2).over(Window.orderBy("received_at")))
+    ranked.filter("_half = 1").drop("_half").write.parquet(feed)
+    sf.run_late_update_audit(spark, feed, out)
+    assert sf.compact(spark, "delivery_audit", out) is not None
+    ranked.filter("_half = 2").drop("_half").write.mode("append").parquet(feed)
+    assert_same_rows(sf.run_late_update_audit(spark, feed, out).toPandas(), _expected_audit(u).toPandas())
