@@ -107,6 +107,58 @@ def vintage_default_curve(features: DataFrame, first_defaults: DataFrame) -> Dat
     )
 
 
+def status_bucket(status):
+    """Coarse bucket of a raw status: default (the keyword rule), paid,
+    overdue, rejected, current (including grace periods) or other."""
+    text = F.lower(F.trim(status))
+    return (
+        F.when(default_flag(status) == 1, F.lit("default"))
+        .when(text.contains("paid"), F.lit("paid"))
+        .when(text.contains("overdue"), F.lit("overdue"))
+        .when(text.contains("reject"), F.lit("rejected"))
+        .when(text.contains("current") | text.contains("grace"), F.lit("current"))
+        .otherwise(F.lit("other"))
+    )
+
+
+def roll_rate_matrix(updates: DataFrame) -> DataFrame:
+    """Loans moving between status buckets from one month end to the next.
+
+    A loan's status at a month end is its newest update (latest event time,
+    ties to the larger id) in or before that month, from its first update's
+    month to the feed's last month. Updates are first reduced to one row
+    per (loan, month), so the per-loan window holds at most one row per
+    month whatever the number of events.
+    """
+    events = updates.filter(F.col("loan_status").isNotNull()).withColumn(
+        "month", F.trunc(F.to_date("event_time"), "month")
+    )
+    per_month = events.groupBy("loan_id", "month").agg(
+        F.max_by("loan_status", F.struct("event_time", "update_id")).alias("status")
+    )
+    last = per_month.agg(F.max("month").alias("_last")).withColumn("_k", F.lit(1))
+    spans = (
+        per_month.groupBy("loan_id")
+        .agg(F.min("month").alias("_first"))
+        .withColumn("_k", F.lit(1))
+        .join(F.broadcast(last), "_k")
+        .select("loan_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    )
+    by_loan = Window.partitionBy("loan_id").orderBy("month")
+    filled = (
+        spans.join(per_month, ["loan_id", "month"], "left")
+        .withColumn("status", F.last("status", ignorenulls=True).over(by_loan.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("bucket", status_bucket(F.col("status")))
+        .withColumn("from_bucket", F.lag("bucket").over(by_loan))
+    )
+    return (
+        filled.filter(F.col("from_bucket").isNotNull())
+        .groupBy(F.date_format("month", "yyyy-MM").alias("month"), "from_bucket", F.col("bucket").alias("to_bucket"))
+        .agg(F.count(F.lit(1)).alias("loans"))
+        .orderBy("month", "from_bucket", "to_bucket")
+    )
+
+
 def segment_migration(features: DataFrame, latest: DataFrame) -> DataFrame:
     """Rows per (risk segment now, risk segment after the latest status).
 
@@ -214,3 +266,32 @@ GROUP BY issue_month, months_on_book, cohort_loans"""
 
 # DuckDB statement of the vintage curve, over ``loan_book`` and ``status_updates``.
 VINTAGE_DEFAULT_CURVE_SQL = _vintage_sql()
+
+
+def _roll_rate_sql() -> str:
+    flag = " OR ".join(
+        f"contains(lower(s), '{k}')" for k in ("charged", "default", "collection", "late", "written_off", "bad")
+    )
+    bucket = (
+        f"CASE WHEN {flag} THEN 'default' WHEN contains(lower(trim(s)), 'paid') THEN 'paid' "
+        "WHEN contains(lower(trim(s)), 'overdue') THEN 'overdue' WHEN contains(lower(trim(s)), 'reject') THEN 'rejected' "
+        "WHEN contains(lower(trim(s)), 'current') OR contains(lower(trim(s)), 'grace') THEN 'current' ELSE 'other' END"
+    )
+    return f"""
+WITH ev AS (SELECT *, CAST(date_trunc('month', event_time) AS DATE) AS month FROM status_updates WHERE loan_status IS NOT NULL),
+pm AS (SELECT loan_id, month, arg_max(loan_status, (event_time, update_id)) AS status FROM ev GROUP BY loan_id, month),
+lastm AS (SELECT max(month) AS last_month FROM pm),
+spans AS (SELECT loan_id, CAST(unnest(generate_series(min(month), (SELECT last_month FROM lastm), INTERVAL 1 MONTH)) AS DATE) AS month
+          FROM pm GROUP BY loan_id),
+filled AS (SELECT s.loan_id, s.month,
+             last_value(p.status IGNORE NULLS) OVER (PARTITION BY s.loan_id ORDER BY s.month
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+           FROM spans s LEFT JOIN pm p ON p.loan_id = s.loan_id AND p.month = s.month),
+b AS (SELECT loan_id, month, {bucket} AS bucket FROM filled),
+t AS (SELECT month, lag(bucket) OVER (PARTITION BY loan_id ORDER BY month) AS from_bucket, bucket AS to_bucket FROM b)
+SELECT strftime(month, '%Y-%m') AS month, from_bucket, to_bucket, count(*) AS loans
+FROM t WHERE from_bucket IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+# DuckDB statement of the monthly roll-rate matrix, over a ``status_updates`` view.
+ROLL_RATE_MATRIX_SQL = _roll_rate_sql()

@@ -87,3 +87,8 @@ def vintage_default_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame
     """Cumulative default rate of each issue-month cohort by months on book."""
     first = refresh.first_default_events(read_status_updates(spark, tables_dir))
     return refresh.vintage_default_curve(feature_rows(spark, tables_dir), first)
+
+
+def roll_rate_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans moving between status buckets from one month end to the next."""
+    return refresh.roll_rate_matrix(read_status_updates(spark, tables_dir))

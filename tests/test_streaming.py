@@ -202,3 +202,27 @@ def test_audit_compaction_keeps_counts(spark):
     assert sf.compact(spark, "delivery_audit", out) is not None
     ranked.filter("_half = 2").drop("_half").write.mode("append").parquet(feed)
     assert_same_rows(sf.run_late_update_audit(spark, feed, out).toPandas(), _expected_audit(u).toPandas())
+
+
+def test_roll_rate_small(spark):
+    from creditlens.operators.refresh import roll_rate_matrix
+
+    t = dt.datetime
+    # Made-up status events of two loans over three months.
+    events = spark.createDataFrame(
+        [
+            (1, "A", "Current", t(2024, 1, 5), t(2024, 1, 5), "servicing"),
+            (2, "A", "Late (31-120 days)", t(2024, 2, 10), t(2024, 2, 10), "servicing"),
+            (3, "A", "Current", t(2024, 2, 3), t(2024, 2, 20), "servicing"),
+            (4, "B", "Current", t(2024, 2, 1), t(2024, 2, 1), "servicing"),
+            (5, "B", "Fully Paid", t(2024, 3, 31, 23), t(2024, 4, 1), "servicing"),
+            (6, "B", None, t(2024, 3, 1), t(2024, 3, 1), "manual"),
+        ],
+        STATUS_UPDATES_SCHEMA,
+    )
+    got = [(r.month, r.from_bucket, r.to_bucket, r.loans) for r in roll_rate_matrix(events).collect()]
+    assert got == [
+        ("2024-02", "current", "default", 1),
+        ("2024-03", "current", "paid", 1),
+        ("2024-03", "default", "default", 1),
+    ]
