@@ -9,4 +9,4 @@ shuffles; ``plans`` chains them into the batch stages and ``streaming``
 holds the Structured Streaming jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -285,10 +285,12 @@ def score(model: PipelineModel, df: DataFrame, column: str = "default_probabilit
     return scored.select(*df.columns, vector_to_array("probability")[1].alias(column))
 
 
-def predict(model: PipelineModel, df: DataFrame, label: str = LABEL) -> DataFrame:
-    """label, prediction at threshold 0.5, and class-1 probability."""
+def predict(model: PipelineModel, df: DataFrame, label: str = LABEL, keep: Sequence[str] = ()) -> DataFrame:
+    """label, prediction at threshold 0.5 and class-1 probability, after
+    the ``keep`` columns of ``df``."""
     scored = model.transform(df)
     return scored.select(
+        *[F.col(c) for c in keep],
         F.col(label).cast("int").alias("label"),
         F.col("prediction").cast("int").alias("prediction"),
         vector_to_array("probability")[1].alias("probability"),

@@ -139,7 +139,8 @@ def train_stage(spark: SparkSession, out_dir: str) -> list[tuple[str, int | None
     fitted = model.fit_default_model(split.filter(F.col("split") == "train"))
     fitted.write().overwrite().save(model_path(out_dir))
     scored = write_table(
-        model.predict(fitted, split.filter(F.col("split") == "validation")), output_path(out_dir, "validation_scores")
+        model.predict(fitted, split.filter(F.col("split") == "validation"), keep=["branch_id"]),
+        output_path(out_dir, "validation_scores"),
     )
     report = metrics.classification_report(scored)
     auc = metrics.roc_auc(scored, "probability")
@@ -306,3 +307,9 @@ def validation_calibration_job(spark: SparkSession, tables_dir: str) -> DataFram
     """
     out, _ = ensure_model(spark, tables_dir)
     return metrics.calibration_bins(spark.read.parquet(output_path(out, "validation_scores")))
+
+
+def branch_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per branch, predicted against observed default rate of the validation rows."""
+    out, _ = ensure_model(spark, tables_dir)
+    return metrics.calibration_by_group(spark.read.parquet(output_path(out, "validation_scores")), "branch_id")

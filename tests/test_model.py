@@ -140,3 +140,11 @@ def test_calibration_bins(spark):
     df = spark.createDataFrame(rows, "label int, probability double")
     got = [(r.bin, r.rows, round(r.mean_probability, 6), r.default_rate) for r in metrics.calibration_bins(df).collect()]
     assert got == [(1, 1, 0.05, 0.0), (2, 2, 0.15, 0.5), (10, 2, 0.975, 1.0)]
+
+
+def test_calibration_by_group(spark):
+    rows = [("BR001", 0, 0.2), ("BR001", 1, 0.6), ("BR002", 0, 0.1), ("BR002", 0, None)]
+    df = spark.createDataFrame(rows, "branch_id string, label int, probability double")
+    got = {r.branch_id: (r.rows, r.mean_probability, r.default_rate, r.gap) for r in metrics.calibration_by_group(df, "branch_id").collect()}
+    assert got["BR001"][0] == 2 and got["BR001"][1] == pytest.approx(0.4) and got["BR001"][3] == pytest.approx(0.1)
+    assert got["BR002"] == (1, 0.1, 0.0, -0.1)
