@@ -30,3 +30,17 @@ def test_copies_sum_to_rows(spark):
     raw = read_loan_book(spark, data_dir("odd"))
     total = quality.distinct_loan_rows(raw).agg({"copies": "sum"}).first()[0]
     assert total == raw.count()
+
+
+def test_branch_exposure_shares_sum_per_branch(spark):
+    from pyspark.sql import functions as F
+
+    from creditlens.operators import customers
+    from creditlens.plans.inputs import feature_rows
+
+    feats = feature_rows(spark, data_dir("odd"))
+    shares = customers.customer_branch_exposure(feats).groupBy("branch_id").agg(F.sum("branch_share").alias("s"))
+    named = feats.filter("customer_id IS NOT NULL").groupBy("branch_id").agg(F.sum("current_loan_amount").alias("named"))
+    total = feats.groupBy("branch_id").agg(F.sum("current_loan_amount").alias("total"))
+    for r in shares.join(named, "branch_id").join(total, "branch_id").collect():
+        assert r.s == pytest.approx(r.named / r.total)
