@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from creditlens.llm.decontamination import benchmark_matches, hit_words
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.sources import table_path
 
@@ -15,3 +17,22 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays?"""
     return near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat passages of the benchmark, and how much of each document does?
+
+    ``items_sha256`` is the digest of the matched item ids, sorted as text
+    and joined by commas.
+    """
+    found = benchmark_matches(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), ["doc_id"])
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
+    hit = hit_words(F.col("matches"))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )

@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     """
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     source = source.withColumn("copy", F.unhex(F.md5("text")))
-    sketched = map_texts(source, "text", ["key", "copy"], _sketcher(width), "n_shingles bigint, sketch binary")
+    sketched = map_texts(source, "text", ["key", "copy"], _sketcher(width), {"n_shingles": "bigint", "sketch": "binary"})
     rows = saved(sketched.select("row.key", "row.copy", "n_shingles", "sketch"), "sketches")
 
     texts = rows.filter("n_shingles > 0").groupBy("copy").agg(

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 1 << 20
 SLICE_TEXT_BITS = 12
@@ -131,13 +132,13 @@ def map_texts(
     text: str,
     keep: Sequence[str],
     prepare: Callable[[], Callable[[np.ndarray, np.ndarray], Sequence]],
-    fields: str,
+    fields: dict[str, str],
 ) -> DataFrame:
     """The columns ``keep`` as the struct ``row``, and beside it what is computed from each text.
 
     ``prepare`` runs once per task and returns the function that turns a
-    slice (bytes, offsets) into one array per field of ``fields``, a list
-    of SQL column definitions. Columns of ``docs`` may have any names.
+    slice (bytes, offsets) into one array per field of ``fields``, which
+    maps names to SQL types. Columns of ``docs`` may have any names.
     """
     source = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
 
@@ -149,8 +150,8 @@ def map_texts(
                 names = ["row", *(f"c{i}" for i in range(len(found)))]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *found], names=names)
 
-    kind = source.schema["row"].dataType.simpleString()
-    names = [f.strip().split(" ")[0] for f in fields.split(",")]
-    plain = ", ".join(f"c{i} {f.strip().split(' ', 1)[1]}" for i, f in enumerate(fields.split(",")))
-    out = source.mapInArrow(run, f"row {kind}, {plain}")
-    return out.select("row", *[F.col(f"c{i}").alias(n) for i, n in enumerate(names)])
+    schema = StructType([source.schema["row"]])
+    for i, kind in enumerate(fields.values()):
+        schema = schema.add(f"c{i}", DataType.fromDDL(kind))
+    found = source.mapInArrow(run, schema)
+    return found.select("row", *[F.col(f"c{i}").alias(name) for i, name in enumerate(fields)])
