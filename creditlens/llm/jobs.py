@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import benchmark_matches, hit_words
+from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.sources import table_path
 
+# The first sources of the corpus count most; the pattern repeats.
+SOURCE_WEIGHTS = (5, 2, 1)
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
@@ -36,3 +40,8 @@ def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
     )
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words does each document give to a mix of as many words as the corpus has?"""
+    return mix_sources(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
