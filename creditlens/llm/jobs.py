@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import benchmark_matches, hit_words
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
+from creditlens.llm.quality_classifier import quality_scores
 from creditlens.sources import table_path
 
 # The first sources of the corpus count most; the pattern repeats.
@@ -18,6 +19,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _held_out() -> Column:
+    """Every fifth document, by its id's checksum, is kept from training to test the classifiers."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays?"""
     return near_duplicates(_table(spark, tables_dir, "documents"))
@@ -45,3 +56,9 @@ def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words does each document give to a mix of as many words as the corpus has?"""
     return mix_sources(_table(spark, tables_dir, "documents"), SOURCE_WEIGHTS)
+
+
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document of good quality, judged by statistics of its text?"""
+    labels = _table(spark, tables_dir, "labels").filter(~_held_out())
+    return _with_prediction(quality_scores(_table(spark, tables_dir, "documents"), labels), 0.3)
