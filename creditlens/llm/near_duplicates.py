@@ -250,7 +250,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.least(own, other) * F.col("blocks") + F.greatest(own, other))
     placed = groups.join(sizes, "root").select(F.col("node").alias("copy"), "key", "root", F.explode(meets).alias("block"))
-    wanted = source.withColumnRenamed("key", "own").join(placed, "copy").filter(F.col("own").eqNullSafe(F.col("key")))
+    # The list of wanted texts grows with the corpus, so it is never broadcast.
+    wanted = source.withColumnRenamed("key", "own").join(placed.hint("merge"), "copy").filter(F.col("own").eqNullSafe(F.col("key")))
     wanted = wanted.select(F.xxhash64("root").alias("group"), "block", "copy", "text")
     wanted = wanted.repartition("group", "block").sortWithinPartitions("group", "block")
     links = connected_components(wanted.mapInArrow(_linked_in_groups(width, percent), binary))
