@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import benchmark_matches, hit_words
+from creditlens.llm.line_quality import fit_lines, judge_lines
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.quality_classifier import quality_scores
@@ -62,3 +63,14 @@ def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document of good quality, judged by statistics of its text?"""
     labels = _table(spark, tables_dir, "labels").filter(~_held_out())
     return _with_prediction(quality_scores(_table(spark, tables_dir, "documents"), labels), 0.3)
+
+
+def content_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are mostly content? Short and repetitive ones fail at once; for the others the line labels decide."""
+    docs = _table(spark, tables_dir, "documents")
+    chain = fit_lines(docs, _table(spark, tables_dir, "labels").filter(~_held_out()))
+    judged = judge_lines(docs, chain, ["doc_id"])
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    kept = ~failed & (F.col("content_share") >= 0.5)
+    return judged.select("row.doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "content_share")
