@@ -10,6 +10,7 @@ from creditlens.llm.line_quality import fit_lines, judge_lines
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.quality_classifier import quality_scores
+from creditlens.llm.toxicity import fit_toxicity, toxicity_scores
 from creditlens.sources import table_path
 
 # The first sources of the corpus count most; the pattern repeats.
@@ -74,3 +75,10 @@ def content_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     kept = ~failed & (F.col("content_share") >= 0.5)
     return judged.select("row.doc_id", *counts, failed.alias("base_failed"), kept.alias("kept"), "content_share")
+
+
+def toxicity_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely is each document toxic, judged by its words?"""
+    docs = _table(spark, tables_dir, "documents")
+    machine = fit_toxicity(docs, _table(spark, tables_dir, "labels").filter(~_held_out()))
+    return _with_prediction(toxicity_scores(docs, machine, ["doc_id"]).select("row.doc_id", "score"), 0.5)
