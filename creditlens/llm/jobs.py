@@ -10,6 +10,7 @@ from creditlens.llm.line_quality import fit_lines, judge_lines
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.quality_classifier import quality_scores
+from creditlens.llm.secrets import KINDS, find_secrets, fit_secrets
 from creditlens.llm.toxicity import fit_toxicity, toxicity_scores
 from creditlens.sources import table_path
 
@@ -31,6 +32,14 @@ def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def _joined(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def _number_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays?"""
     return near_duplicates(_table(spark, tables_dir, "documents"))
@@ -82,3 +91,16 @@ def toxicity_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     machine = fit_toxicity(docs, _table(spark, tables_dir, "labels").filter(~_held_out()))
     return _with_prediction(toxicity_scores(docs, machine, ["doc_id"]).select("row.doc_id", "score"), 0.5)
+
+
+def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where do documents hold passwords, keys and tokens?
+
+    ``base_sha256`` is the digest of the pattern matches alone, written
+    like ``spans``.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    found = find_secrets(docs, fit_secrets(docs), ["doc_id"])
+    counts = [_number_of(kind) for kind in KINDS[:3]]
+    base = F.filter("spans", lambda s: s["kind"] != "learned")
+    return found.select("row.doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
