@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.quality_classifier import quality_scores
 from creditlens.llm.secrets import KINDS, find_secrets, fit_secrets
 from creditlens.llm.toxicity import fit_toxicity, toxicity_scores
+from creditlens.llm.web_archive import read_captures, write_archives
+from creditlens.session import checkpoint_root
 from creditlens.sources import table_path
 
 # The first sources of the corpus count most; the pattern repeats.
@@ -104,3 +108,17 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [_number_of(kind) for kind in KINDS[:3]]
     base = F.filter("spans", lambda s: s["kind"] != "learned")
     return found.select("row.doc_id", *counts, F.sha2(_joined(base), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to web archives and reads them back: which page was stored, and which revisits another?"""
+    path = f"{checkpoint_root(spark)}/llm/archives-{uuid.uuid4().hex}"
+    captures = read_captures(spark, path, write_archives(_table(spark, tables_dir, "pages"), path))
+    about = F.col("metadata")
+    return captures.select(
+        about["capture"].cast("bigint").alias("page_id"),
+        about["payload-bytes"].cast("bigint").alias("payload_bytes"),
+        F.substring_index("response.digest", ":", -1).alias("payload_digest"),
+        F.col("response.type").alias("record_type"),
+        about["refers-to"].cast("bigint").alias("refers_to"),
+    )
