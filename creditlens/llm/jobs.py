@@ -14,12 +14,14 @@ from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.quality_classifier import quality_scores
 from creditlens.llm.secrets import KINDS, find_secrets, fit_secrets
 from creditlens.llm.toxicity import fit_toxicity, toxicity_scores
+from creditlens.llm.url_reputation import path_of, url_verdicts
 from creditlens.llm.web_archive import read_captures, write_archives
 from creditlens.session import checkpoint_root
 from creditlens.sources import table_path
 
 # The first sources of the corpus count most; the pattern repeats.
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -122,3 +124,16 @@ def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         about["refers-to"].cast("bigint").alias("refers_to"),
     )
+
+
+def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages should be fetched, by fixed rules and else by the reputation of their host?
+
+    The number in a page's path names the document made from it. A page is
+    bad if that document is labelled toxic or of low quality.
+    """
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    pages = pages.withColumn("document", F.regexp_extract(path_of(F.col("url")), "/([0-9]+)", 1).try_cast("bigint"))
+    labels = _table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("document"))
+    labels = labels.agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
+    return url_verdicts(pages.join(labels, "document", "left"), URL_RULES)
