@@ -11,6 +11,8 @@ from creditlens.llm.decontamination import benchmark_matches, hit_words
 from creditlens.llm.line_quality import fit_lines, judge_lines
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
+from creditlens.llm.personal_data import KINDS as PERSONAL
+from creditlens.llm.personal_data import personal_data
 from creditlens.llm.quality_classifier import quality_scores
 from creditlens.llm.secrets import KINDS, find_secrets, fit_secrets
 from creditlens.llm.toxicity import fit_toxicity, toxicity_scores
@@ -42,8 +44,8 @@ def _joined(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def _number_of(kind: str) -> Column:
-    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+def _number_of(kind: str, spans: str = "spans") -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,3 +139,14 @@ def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").groupBy(F.col("doc_id").alias("document"))
     labels = labels.agg(F.max(((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")).alias("bad"))
     return url_verdicts(pages.join(labels, "document", "left"), URL_RULES)
+
+
+def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where do documents hold e-mail addresses, IP addresses, card and phone numbers?
+
+    The counts and ``base_sha256`` cover the matches of the fixed patterns,
+    ``spans`` also what learned contexts add.
+    """
+    found = personal_data(_table(spark, tables_dir, "documents"), ["doc_id"])
+    counts = [_number_of(kind, "known") for kind in PERSONAL]
+    return found.select("row.doc_id", *counts, F.sha2(_joined(F.col("known")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
