@@ -35,6 +35,11 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
+def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels that classifiers may learn from."""
+    return _table(spark, tables_dir, "labels").filter(~_held_out())
+
+
 def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", predicted.alias("predicted"))
@@ -79,14 +84,14 @@ def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document of good quality, judged by statistics of its text?"""
-    labels = _table(spark, tables_dir, "labels").filter(~_held_out())
-    return _with_prediction(quality_scores(_table(spark, tables_dir, "documents"), labels), 0.3)
+    scored = quality_scores(_table(spark, tables_dir, "documents"), training_labels(spark, tables_dir))
+    return _with_prediction(scored, 0.3)
 
 
 def content_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are mostly content? Short and repetitive ones fail at once; for the others the line labels decide."""
     docs = _table(spark, tables_dir, "documents")
-    chain = fit_lines(docs, _table(spark, tables_dir, "labels").filter(~_held_out()))
+    chain = fit_lines(docs, training_labels(spark, tables_dir))
     judged = judge_lines(docs, chain, ["doc_id"])
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -97,7 +102,7 @@ def content_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely is each document toxic, judged by its words?"""
     docs = _table(spark, tables_dir, "documents")
-    machine = fit_toxicity(docs, _table(spark, tables_dir, "labels").filter(~_held_out()))
+    machine = fit_toxicity(docs, training_labels(spark, tables_dir))
     return _with_prediction(toxicity_scores(docs, machine, ["doc_id"]).select("row.doc_id", "score"), 0.5)
 
 

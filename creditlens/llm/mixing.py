@@ -136,3 +136,17 @@ def mix_sources(
     return placed.join(by_shard, same).select(
         F.col("key").alias(key), "size", "source_size", "target", taken.cast("bigint").alias("taken")
     )
+
+
+def mixed(docs: DataFrame, weights: Sequence[float], key: str = "doc_id", source: str = "source", text: str = "text", **settings) -> DataFrame:
+    """The rows of ``docs`` that the mix uses, with all columns and ``taken``, the words it takes of each, repeats counted.
+
+    Rows that repeat a key and text share their words equally. A column
+    ``taken`` that ``docs`` already has is replaced.
+    """
+    docs = docs.drop("taken")
+    name = F.struct(F.col(f"`{key}`").alias("key"), F.unhex(F.md5(F.col(f"`{text}`").cast("string"))).alias("copy"))
+    named = docs.select(name.alias("name"), F.col(f"`{source}`").alias("source"), F.col(f"`{text}`").alias("text"))
+    plan = mix_sources(named, weights, "name", **settings).groupBy("name").agg(F.floor(F.avg("taken")).alias("taken"))
+    plan = saved(plan.filter("taken > 0"), "mix")
+    return docs.select(F.struct("*").alias("row"), name.alias("name")).join(plan, "name").select("row.*", "taken")

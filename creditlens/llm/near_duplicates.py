@@ -202,21 +202,11 @@ def _linked_in_groups(width: int, percent: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4, percent: int = 80) -> DataFrame:
-    """``key``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
-
-    Words are separated by ASCII whitespace and compared with A-Z in lower
-    case. Documents are linked when their shingle sets of ``width`` words
-    have a Jaccard similarity of at least ``percent`` / 100;
-    ``component_id`` is the smallest key that can be reached over links.
-    A link is found unless its signatures fail in all bands or on the
-    whole, which happens to fewer than one in ten thousand pairs at a
-    similarity of 0.8, and to fewer above.
+def _components(docs: DataFrame, key: str, text: str, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The rows as ``key``, ``copy`` (the text's digest) and ``n_shingles``, and the component of every text that has shingles.
 
-    A text without words, or null, has no shingles and is its own
-    component. Rows that repeat a key and text share their result. A null
-    key is never the smallest unless all keys of the component are null.
-    Other columns are ignored.
+    A component is named by ``root``, the digest of one of its texts, and
+    has the smallest key of its rows as ``component_id``.
     """
     source = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").cast("string").alias("text"))
     source = source.withColumn("copy", F.unhex(F.md5("text")))
@@ -256,16 +246,54 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     wanted = wanted.repartition("group", "block").sortWithinPartitions("group", "block")
     links = connected_components(wanted.mapInArrow(_linked_in_groups(width, percent), binary))
 
-    linked = links.withColumnRenamed("node", "copy").join(texts.select("copy", "key"), "copy")
-    smallest = linked.groupBy("root").agg(F.min("key").alias("component_id"))
-    linked = linked.join(smallest, "root").select("copy", "component_id", F.lit(True).alias("linked"))
-    found = texts.select("copy", "key").join(linked, "copy", "left")
-    found = found.select("copy", F.when(F.col("linked"), F.col("component_id")).otherwise(F.col("key")).alias("component_id"))
-    out = rows.select("key", "copy", "n_shingles").join(found, "copy", "left")
+    linked = links.withColumnRenamed("node", "copy")
+    found = texts.select("copy", "key").join(linked, "copy", "left").withColumn("root", F.coalesce("root", "copy"))
+    smallest = found.groupBy("root").agg(F.min("key").alias("component_id"))
+    return rows.select("key", "copy", "n_shingles"), found.join(smallest, "root").select("copy", "root", "component_id")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4, percent: int = 80) -> DataFrame:
+    """``key``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
+
+    Words are separated by ASCII whitespace and compared with A-Z in lower
+    case. Documents are linked when their shingle sets of ``width`` words
+    have a Jaccard similarity of at least ``percent`` / 100;
+    ``component_id`` is the smallest key that can be reached over links.
+    A link is found unless its signatures fail in all bands or on the
+    whole, which happens to fewer than one in ten thousand pairs at a
+    similarity of 0.8, and to fewer above.
+
+    A text without words, or null, has no shingles and is its own
+    component. Rows that repeat a key and text share their result. A null
+    key is never the smallest unless all keys of the component are null.
+    Other columns are ignored.
+    """
+    rows, found = _components(docs, key, text, width, percent)
     component_id = F.when(F.col("n_shingles") == 0, F.col("key")).otherwise(F.col("component_id"))
-    return out.select(
+    return rows.join(found, "copy", "left").select(
         F.col("key").alias(key),
         "n_shingles",
         component_id.alias("component_id"),
         F.col("key").eqNullSafe(component_id).alias("kept"),
     )
+
+
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4, percent: int = 80) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each group of near duplicates.
+
+    It is a row with the smallest key of the group. Texts without words
+    have no duplicates and all stay.
+    """
+    rows, found = _components(docs, key, text, width, percent)
+    rows = rows.filter("n_shingles > 0").groupBy("key", "copy").agg(F.count("*").alias("times")).join(found, "copy")
+    named = F.when(F.col("key").eqNullSafe(F.col("component_id")), F.col("copy"))
+    first = rows.groupBy("root").agg(F.min(named).alias("first"))
+    stays = named.eqNullSafe(F.col("first"))
+    # Rows to drop, and those to keep only one of.
+    marked = rows.join(first, "root").select(F.col("key").alias("marked_key"), F.col("copy").alias("marked_copy"), stays.alias("once"), "times")
+    marked = saved(marked.filter("not once or times > 1").drop("times"), "duplicates")
+    source = docs.select(F.struct("*").alias("row"), F.col(f"`{key}`").alias("key"), F.unhex(F.md5(F.col(f"`{text}`").cast("string"))).alias("copy"))
+    same = F.col("copy").eqNullSafe(F.col("marked_copy")) & F.col("key").eqNullSafe(F.col("marked_key"))
+    single = source.join(marked, same, "left_anti")
+    repeated = source.join(marked.filter("once"), same, "left_semi").dropDuplicates(["key", "copy"])
+    return single.union(repeated).select("row.*")

@@ -137,3 +137,27 @@ def personal_data(docs: DataFrame, keep: list[str], text: str = "text", trust: f
     both = F.concat(plain, F.coalesce("more", F.array().cast("array<struct<kind: string, start: bigint, end: bigint>>")))
     by_kind = [F.array_sort(F.filter("all", _is(kind))) for kind in KINDS]
     return rows.select("row", plain.alias("known"), both.alias("all")).select("row", "known", F.concat(*by_kind).alias("spans"))
+
+
+def masked(docs: DataFrame, text: str = "text", **settings) -> DataFrame:
+    """The rows of ``docs`` with all columns, each personal identifier in ``text`` replaced by its kind, as in ``[email]``.
+
+    Identifiers that overlap are replaced by the kind of the first. A null
+    text stays null.
+    """
+    found = personal_data(docs, docs.columns, text, **settings)
+    body = F.col(f"row.`{text}`").cast("string")
+    by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    state = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
+
+    def step(state: Column, span: Column) -> Column:
+        kept = F.substring(body, state["at"] + 1, span["start"] - state["at"])
+        free = span["start"] >= state["at"]
+        more = F.when(free, F.concat(state["text"], kept, F.lit("["), span["kind"], F.lit("]"))).otherwise(state["text"])
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), more.alias("text"))
+
+    def rest(state: Column) -> Column:
+        return F.concat(state["text"], F.substring(body, state["at"] + 1, F.char_length(body)))
+
+    clean = F.when(F.size("spans") > 0, F.aggregate(by_start, state, step, rest)).otherwise(body)
+    return found.select("row", clean.alias("clean")).select(*[F.col("clean").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])
