@@ -66,7 +66,7 @@ def _raw_scores(machine: Machine, text: np.ndarray, term: np.ndarray, n: int) ->
 def _telling(text: np.ndarray, term: np.ndarray, toxic: np.ndarray, least: float) -> np.ndarray:
     """Buckets whose share of toxic texts is ``least`` standard errors away from that of all texts."""
     size = 1 << BUCKET_BITS
-    seen, bad, rate = np.bincount(term, minlength=size), np.bincount(term, toxic[text], size), toxic.mean()
+    seen, bad, rate = np.bincount(term, minlength=size), np.bincount(term[toxic[text] == 1], minlength=size), toxic.mean()
     error = np.sqrt(np.maximum(seen * rate * (1 - rate), 1e-9))
     return np.flatnonzero((seen >= 3) & (np.abs(bad - seen * rate) >= least * error))
 
@@ -97,7 +97,7 @@ def _fit(text: np.ndarray, term: np.ndarray, toxic: np.ndarray, least: float, st
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 10_000, least: float = 4.0
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = 6_000, least: float = 4.0
 ) -> Machine | None:
     """Fits the machine on at most ``sample`` labelled documents, chosen by their key's hash.
 
@@ -106,14 +106,14 @@ def fit_toxicity(
     """
     known = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").alias("label")).filter("label in (0, 1)")
     known = known.groupBy("key").agg(F.max("label").alias("label")).orderBy(F.xxhash64("key"), "key").limit(sample)
-    chosen = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(known, "key")
+    chosen = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(F.broadcast(known), "key")
     rows = map_texts(chosen.dropDuplicates(["text"]), "text", ["label"], _term_lists, {"terms": "array<int>"})
     rows = rows.select("row.label", "terms").toPandas()
     if rows["label"].nunique() < 2:
         return None
     counts = rows["terms"].map(len).to_numpy()
-    owner = np.repeat(np.arange(len(rows)), counts)
-    return _fit(owner, np.concatenate(rows["terms"].to_numpy()).astype(np.int64), rows["label"].to_numpy(float), least)
+    owner = np.repeat(np.arange(len(rows), dtype=np.int32), counts)
+    return _fit(owner, np.concatenate(rows["terms"].to_numpy()), rows["label"].to_numpy(float), least)
 
 
 def _scorer(machine: Machine | None):
