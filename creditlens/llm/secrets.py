@@ -131,7 +131,7 @@ def _examples():
 def fit_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 20_000) -> Chain | None:
     """Fits the field to the pattern matches in at most ``sample`` documents, chosen by their key's hash; None without any match."""
     chosen = docs.select(F.col(f"`{key}`").alias("key")).distinct().orderBy(F.xxhash64("key"), "key").limit(sample)
-    texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(chosen, "key")
+    texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), "key")
     rows = map_texts(texts, "text", ["key"], _examples, {"tokens": "array<smallint>"}).select("tokens")
     found = [np.asarray(t) for t in rows.filter(F.size("tokens") > 0).toPandas()["tokens"]]
     table = np.concatenate(found).reshape(-1, 2 + len(SLOTS)).astype(int) if found else np.zeros((0, 2), int)
