@@ -57,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         "--every", default=None, help="keep running with this trigger interval (e.g. '1 minute') instead of draining once"
     )
     comp = sub.add_parser("compact", help="snapshot a keyed status table so reads skip old batches")
-    comp.add_argument("name", choices=sorted([*status_feed.KEYED_TABLES, "delivery_audit"]))
+    comp.add_argument("name", choices=sorted(status_feed.STATUS_JOBS))
     comp.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
         write_table(df, f"{args.out.rstrip('/')}/reports/{args.name}", fmt="csv")
     elif args.command == "compact":
         print(status_feed.compact(spark, args.name, args.out))
-    elif args.every and args.name in status_feed.STATUS_STREAMS:
+    elif args.every and args.name in status_feed.STATUS_JOBS:
         query = status_feed.start_status_stream(
             spark, args.name, args.source, args.out, args.every, args.max_files_per_trigger
         )

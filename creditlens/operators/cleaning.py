@@ -116,9 +116,11 @@ def attach_coordinates(df: DataFrame, dimension: DataFrame) -> DataFrame:
 def clean_loans(raw: DataFrame, layout: BranchLayout = BRANCHES) -> DataFrame:
     """The clean loan table: placeholders nulled, tenure parsed, branches and coordinates added.
 
-    One row per input row; repeated and all-null rows are kept.
+    One row per input row; repeated and all-null rows are kept. Loans of a
+    table without issue_date get a made-up date.
     """
-    base = with_branch(with_tenure_years(null_placeholders(raw)), layout)
+    dated = fill_issue_date(raw, raw.columns)
+    base = with_branch(with_tenure_years(null_placeholders(dated)), layout)
     return attach_coordinates(base, branch_dimension(base, layout))
 
 

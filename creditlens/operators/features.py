@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from creditlens.config import DEFAULT_KEYWORDS, RISK_RULES, RiskRules
 from creditlens.functions import default_flag, risk_segment, term_months
@@ -27,7 +28,8 @@ def loan_features(
     cols = set(clean.columns)
     out = clean
     if "term" in cols:
-        out = out.withColumn("term_months", term_months(F.col("term").cast("string")))
+        is_number = isinstance(clean.schema["term"].dataType, NumericType)
+        out = out.withColumn("term_months", F.col("term").cast("double") if is_number else term_months("term"))
     if {"monthly_debt", "term_months", "current_loan_amount"} <= set(out.columns):
         payment = F.col("monthly_debt") * F.col("term_months")
         out = out.withColumns(

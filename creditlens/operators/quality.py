@@ -59,14 +59,13 @@ def distinct_loan_rows(raw: DataFrame) -> DataFrame:
 def duplicate_loan_ids(raw: DataFrame) -> DataFrame:
     """Loan ids held by two or more rows, with row and distinct-version counts.
 
-    Rows are first collapsed to distinct records (partial aggregation
-    absorbs exact repeats), then counted per id.
+    Only the id and a 128-bit digest of each row are shuffled. Digests skip
+    nulls, so the places of the nulls are part of them.
     """
-    versions = (
-        raw.filter(F.col("loan_id").isNotNull())
-        .groupBy(*_row_identity(raw))
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in raw.columns])
+    digest = [F.xxhash64(F.lit(seed), nulls, *_row_identity(raw)).alias(f"_h{seed}") for seed in (1, 2)]
+    rows = raw.filter(F.col("loan_id").isNotNull()).select("loan_id", *digest)
+    versions = rows.groupBy("loan_id", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy("loan_id")
         .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("versions"))

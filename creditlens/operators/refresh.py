@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -121,44 +123,85 @@ def status_bucket(status):
     )
 
 
+def _month_ends(updates: DataFrame) -> DataFrame:
+    """One row per loan and month with updates: its status at the month's end, and the next such month and status."""
+    events = updates.filter(F.col("loan_status").isNotNull() & F.col("event_time").isNotNull())
+    ends = events.groupBy("loan_id", F.trunc(F.to_date("event_time"), "month").alias("month")).agg(
+        F.max_by("loan_status", F.struct("event_time", "update_id")).alias("status")
+    )
+    by_loan = Window.partitionBy("loan_id").orderBy("month")
+    return ends.withColumns({"next_month": F.lead("month").over(by_loan), "next_status": F.lead("status").over(by_loan)})
+
+
+def _standing(periods: DataFrame, keys: list[str], last: date) -> DataFrame:
+    """For every month up to ``last``, how many ``periods`` run in it, by ``keys``.
+
+    A period runs from ``month`` up to, but without, ``stop``; without a
+    stop it goes on. Each one only adds a start and an end to its months,
+    and the running sum of these covers the months in between.
+    """
+    change = F.array(
+        F.struct(F.col("month").alias("at"), F.lit(1).alias("change")), F.struct(F.col("stop").alias("at"), F.lit(-1).alias("change"))
+    )
+    changes = periods.select(*keys, F.inline(change)).filter(F.col("at") <= F.lit(last))
+    changes = changes.groupBy(*keys, "at").agg(F.sum("change").alias("change"))
+    by_key = Window.partitionBy(*keys).orderBy("at")
+    runs = changes.withColumn("loans", F.sum("change").over(by_key)).withColumn("until", F.lead("at").over(by_key))
+    until = F.coalesce(F.add_months("until", -1), F.lit(last))
+    months = F.explode(F.sequence("at", until, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    return runs.filter("loans > 0").select(*keys, months, "loans")
+
+
 def roll_rate_matrix(updates: DataFrame) -> DataFrame:
     """Loans moving between status buckets from one month end to the next.
 
     A loan's status at a month end is its newest update (latest event time,
     ties to the larger id) in or before that month, from its first update's
-    month to the feed's last month. Updates are first reduced to one row
-    per (loan, month), so the per-loan window holds at most one row per
-    month whatever the number of events.
+    month to the feed's last month. Months without an update of a loan are
+    counted by running sums, not by a row each.
     """
-    events = updates.filter(F.col("loan_status").isNotNull()).withColumn(
-        "month", F.trunc(F.to_date("event_time"), "month")
-    )
-    per_month = events.groupBy("loan_id", "month").agg(
-        F.max_by("loan_status", F.struct("event_time", "update_id")).alias("status")
-    )
-    last = per_month.agg(F.max("month").alias("_last")).withColumn("_k", F.lit(1))
-    spans = (
-        per_month.groupBy("loan_id")
-        .agg(F.min("month").alias("_first"))
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(last), "_k")
-        .select("loan_id", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    )
-    by_loan = Window.partitionBy("loan_id").orderBy("month")
-    filled = (
-        spans.join(per_month, ["loan_id", "month"], "left")
-        .withColumn("status", F.last("status", ignorenulls=True).over(by_loan.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("bucket", status_bucket(F.col("status")))
-        .withColumn("from_bucket", F.lag("bucket").over(by_loan))
-    )
+    ends = _month_ends(updates).withColumns({"from_bucket": status_bucket(F.col("status")), "to_bucket": status_bucket(F.col("next_status"))})
+    last = ends.agg(F.max("month")).first()[0]
+    moved = ends.filter(F.col("next_month").isNotNull())
+    moved = moved.groupBy(F.col("next_month").alias("month"), "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("loans"))
+    quiet = ends.select("from_bucket", F.add_months("month", 1).alias("month"), F.col("next_month").alias("stop"))
+    stayed = _standing(quiet, ["from_bucket"], last).select("month", "from_bucket", F.col("from_bucket").alias("to_bucket"), "loans")
     return (
-        filled.filter(F.col("from_bucket").isNotNull())
-        .groupBy(F.date_format("month", "yyyy-MM").alias("month"), "from_bucket", F.col("bucket").alias("to_bucket"))
-        .agg(F.count(F.lit(1)).alias("loans"))
+        moved.unionByName(stayed)
+        .groupBy(F.date_format("month", "yyyy-MM").alias("month"), "from_bucket", "to_bucket")
+        .agg(F.sum("loans").alias("loans"))
         .orderBy("month", "from_bucket", "to_bucket")
     )
 
 
+def cure_rate_by_branch(updates: DataFrame, branched: DataFrame) -> DataFrame:
+    """Per branch and month, the loans in default at its end, and those of them current or paid one month later.
+
+    ``branched`` gives the branch of each loan row; a loan counts once in
+    each of its branches, and nowhere without one. The month of the feed's
+    newest event has no successor yet and is left out.
+    """
+    latest = updates.agg(F.max(F.trunc(F.to_date("event_time"), "month"))).first()[0]
+    bad = _month_ends(updates).filter(default_flag("status") == 1).withColumn("stop", F.col("next_month"))
+    cures = F.lower(F.trim("next_status")).isin("current", "fully paid", "paid off") & (default_flag("next_status") == 0)
+    branches = branched.filter(F.col("loan_id").isNotNull()).select("loan_id", "branch_id").distinct()
+    placed = bad.select("loan_id", "month", "stop", F.coalesce(cures, F.lit(False)).alias("cured")).join(branches, "loan_id")
+    before = F.add_months(F.lit(latest), -1)
+    standing = _standing(placed, ["branch_id"], latest).filter(F.col("month") <= before)
+    cured = placed.filter("cured").groupBy("branch_id", F.add_months("stop", -1).alias("month")).agg(F.count(F.lit(1)).alias("cured"))
+    return (
+        standing.join(cured, ["branch_id", "month"], "left")
+        .select(
+            "branch_id",
+            F.date_format("month", "yyyy-MM").alias("month"),
+            F.col("loans").alias("in_default"),
+            F.coalesce("cured", F.lit(0)).alias("cured"),
+        )
+        .withColumn("cure_rate", F.col("cured") / F.col("in_default"))
+        .orderBy("branch_id", "month")
+    )
+
+
 def segment_migration(features: DataFrame, latest: DataFrame) -> DataFrame:
     """Rows per (risk segment now, risk segment after the latest status).
 

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from creditlens.functions import is_approved, is_rejected, mentions_overdue
 from creditlens.operators.features import FEATURES_CTE as _CTE
 
-# Row limit of a pivot; the same bound Spark applies to pivot values.
-MAX_PIVOT_VALUES = 10000
-
 
 def _defaults() -> Column:
     return F.sum("default_flag").cast("long")
@@ -259,10 +256,24 @@ def kpi_cube(features: DataFrame) -> DataFrame:
     plus 2 for branch_id, plus 1 for risk_segment. It tells a rolled-up
     null from a real null purpose.
     """
+    keys = ["purpose", "branch_id", "risk_segment"]
+    # Loans are summed up once; only the sums are copied into the eight groupings.
+    sums = features.groupBy(*keys).agg(
+        _loans().alias("ids"),
+        F.count("default_flag").alias("flags"),
+        F.sum("default_flag").alias("defaults"),
+        F.count("current_loan_amount").alias("amounts"),
+        F.sum("current_loan_amount").alias("amount"),
+    )
     return (
-        features.cube("purpose", "branch_id", "risk_segment")
-        .agg(F.grouping_id().cast("int").alias("grouping_level"), *_kpis())
-        .select("purpose", "branch_id", "risk_segment", "grouping_level", "total_loans", "default_pct", "avg_amount")
+        sums.cube(*keys)
+        .agg(
+            F.grouping_id().cast("int").alias("grouping_level"),
+            F.sum("ids").alias("total_loans"),
+            (F.try_divide(F.sum("defaults"), F.sum("flags")) * 100.0).alias("default_pct"),
+            F.try_divide(F.sum("amount"), F.sum("amounts")).alias("avg_amount"),
+        )
+        .select(*keys, "grouping_level", "total_loans", "default_pct", "avg_amount")
     )
 
 
@@ -343,78 +354,50 @@ def approx_distinct_customers_by_branch(features: DataFrame, rsd: float = 0.005)
     )
 
 
-def observed_statuses(features: DataFrame, limit: int = MAX_PIVOT_VALUES) -> list[str]:
-    """Sorted distinct non-null raw statuses: the pivot columns.
+def observed_statuses(features: DataFrame) -> list[str]:
+    """Sorted distinct non-null raw statuses: the columns of the status pivots."""
+    return sorted(r[0] for r in features.filter(F.col("loan_status").isNotNull()).select("loan_status").distinct().collect())
 
-    This is the one value list that reaches the Spark driver; it is checked
-    against the same bound Spark puts on pivot values.
-    """
-    rows = (
-        features.filter(F.col("loan_status").isNotNull())
-        .select("loan_status")
-        .distinct()
-        .limit(limit + 1)
-        .collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct statuses; a pivot is not meaningful")
-    return sorted(r[0] for r in rows)
 
-
-def _status_counts(features: DataFrame, key: str, counted: Column, statuses: list[str]) -> DataFrame:
-    # One conditional count per status: a pivot in a single aggregate.
-    aggs = [F.count(F.when(F.col("loan_status") == s, counted)).alias(f"s{i}") for i, s in enumerate(statuses)]
-    if not aggs:
-        aggs = [F.lit(0).alias("_none")]
-    return features.groupBy(key).agg(*aggs)
-
-
-def _long_form(wide: DataFrame, key: str, statuses: list[str]) -> DataFrame:
-    if not statuses:
-        return wide.select(key, F.lit(None).cast("string").alias("loan_status"), F.lit(0).cast("long").alias("loans")).limit(0)
-    pairs = F.array(*[F.struct(F.lit(s).alias("loan_status"), F.col(f"s{i}").alias("loans")) for i, s in enumerate(statuses)])
-    return wide.select(key, F.inline(pairs))
+def _status_grid(features: DataFrame, key: str, counted: Column) -> DataFrame:
+    """Counts for every pair of a key and a status, also for pairs without rows."""
+    counts = features.groupBy(key, "loan_status").agg(F.count(counted).alias("loans"))
+    keys = counts.select(F.col(key).alias("_key"), F.lit(1).alias("_all")).distinct()
+    statuses = counts.filter(F.col("loan_status").isNotNull()).select(F.col("loan_status").alias("_status"), F.lit(1).alias("_all")).distinct()
+    same = F.col("_key").eqNullSafe(F.col(key)) & (F.col("_status") == F.col("loan_status"))
+    return (
+        keys.join(statuses, "_all")
+        .join(counts, same, "left")
+        .select(F.col("_key").alias(key), F.col("_status").alias("loan_status"), F.coalesce("loans", F.lit(0)).alias("loans"))
+        .orderBy(key, "loan_status")
+    )
 
 
-def _wide_form(wide: DataFrame, key: str, statuses: list[str]) -> DataFrame:
-    # Column names are the status texts; texts that differ only by case
-    # get a numeric suffix so that every column name is unique.
-    seen: dict[str, int] = {}
-    cols = [F.col(key)]
-    for i, s in enumerate(statuses):
-        folded = s.lower()
-        n = seen.get(folded, 0)
-        seen[folded] = n + 1
-        cols.append(F.col(f"s{i}").alias(s if n == 0 else f"{s}_{n}"))
-    return wide.select(*cols)
+def _status_pivot(features: DataFrame, key: str, counted: Column, statuses: list[str]) -> DataFrame:
+    """One row per key and one count column per status, named exactly like it."""
+    aggs = [F.count(F.when(F.col("loan_status") == s, counted)).alias(s) for s in statuses]
+    rows = features.groupBy(key).agg(*aggs) if aggs else features.select(key).distinct()
+    return rows.orderBy(rows[key])
 
 
-def status_by_branch(features: DataFrame, statuses: list[str] | None = None) -> DataFrame:
+def status_by_branch(features: DataFrame) -> DataFrame:
     """Rows with an id per (branch, raw status), every pair present, zeros kept."""
-    statuses = observed_statuses(features) if statuses is None else statuses
-    wide = _status_counts(features, "branch_id", F.col("loan_id"), statuses)
-    return _long_form(wide, "branch_id", statuses).orderBy("branch_id", "loan_status")
+    return _status_grid(features, "branch_id", F.col("loan_id"))
 
 
 def status_by_branch_pivot(features: DataFrame, statuses: list[str] | None = None) -> DataFrame:
     """The same counts as a pivot: a row per branch, a column per status."""
-    statuses = observed_statuses(features) if statuses is None else statuses
-    wide = _status_counts(features, "branch_id", F.col("loan_id"), statuses)
-    return _wide_form(wide, "branch_id", statuses).orderBy("branch_id")
+    return _status_pivot(features, "branch_id", F.col("loan_id"), observed_statuses(features) if statuses is None else statuses)
 
 
-def loan_trend_by_status(features: DataFrame, statuses: list[str] | None = None) -> DataFrame:
+def loan_trend_by_status(features: DataFrame) -> DataFrame:
     """All rows per (issue month, raw status), null month kept, zeros kept."""
-    statuses = observed_statuses(features) if statuses is None else statuses
-    wide = _status_counts(features, "issue_month", F.lit(1), statuses)
-    return _long_form(wide, "issue_month", statuses).orderBy("issue_month", "loan_status")
+    return _status_grid(features, "issue_month", F.lit(1))
 
 
 def loan_trend_by_status_pivot(features: DataFrame, statuses: list[str] | None = None) -> DataFrame:
     """The same counts as a pivot: a row per month, a column per status."""
-    statuses = observed_statuses(features) if statuses is None else statuses
-    wide = _status_counts(features, "issue_month", F.lit(1), statuses)
-    return _wide_form(wide, "issue_month", statuses).orderBy("issue_month")
+    return _status_pivot(features, "issue_month", F.lit(1), observed_statuses(features) if statuses is None else statuses)
 
 
 # --- DuckDB statements of the reports, over a ``loan_book`` view. ---------

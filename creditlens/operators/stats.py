@@ -1,8 +1,8 @@
 """Distributions, correlations and quantiles of the feature table.
 
-Exact quantiles never gather a group's rows in one task: values are
-first collapsed to (group, value, count), and groups with very many
-distinct values switch to a bucketed method whose tasks are bounded.
+Exact quantiles are found in two steps at every size: a quantile sketch
+brackets the wanted values, and only the few values inside a bracket are
+counted and ranked.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditlens.config import BOUNDED_KEYS, CORRELATION_COLUMNS, MODEL_NUMERIC, NUMERIC_INPUTS
@@ -20,9 +20,8 @@ from creditlens.operators.features import FEATURES_CTE as _CTE
 from creditlens.operators.moments import task_moments
 
 
-# Largest number of distinct values per group for which the exact
-# frequency-weighted percentile keeps its (value -> count) map in memory.
-MAX_DISTINCT_IN_MEMORY = 1_000_000
+# A sketched quantile's rank is off by at most one row in this many.
+SKETCH_ACCURACY = 100_000
 
 
 def per_group_lookup(df: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,103 +37,79 @@ def per_group_lookup(df: DataFrame, per_group: DataFrame, keys: Sequence[str]) -
     return df.join(small, list(keys))
 
 
-def exact_quantiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    probs: Sequence[float],
-    max_distinct: int = MAX_DISTINCT_IN_MEMORY,
-) -> DataFrame:
-    """Exact quantiles per group, interpolated linearly between order statistics.
+def _bracket(value: Column, probs: Sequence[float]) -> list[Column]:
+    """For each probability, two values that enclose its quantile, give or take the one value next to them."""
+    slack = 3 / SKETCH_ACCURACY
+    out = []
+    for p in probs:
+        out.append(F.min(value) if p <= slack else F.percentile_approx(value, p - slack, SKETCH_ACCURACY))
+        out.append(F.max(value) if p >= 1 - slack else F.percentile_approx(value, p + slack, SKETCH_ACCURACY))
+    return out
 
-    For sorted non-null values x_1..x_m the p-quantile is the linear
-    interpolation at position 1 + p(m - 1) (numpy's default). Returns the
-    group columns, ``values`` (m) and ``q0``, ``q1``, ... in ``probs`` order;
-    groups without values have no row.
 
-    Rows are first collapsed to (group, value, count), so a hot value or a
-    hot group costs one partial row per task. A HyperLogLog pass then
-    measures the distinct values per group: up to ``max_distinct`` the
-    exact frequency-weighted percentile runs on that histogram; above it,
-    the bucketed method (``bucketed_quantiles``) keeps every task bounded.
+def _outside(value: Column, low: Column, high: Column) -> list[Column]:
+    """How many values lie below a bracket, the last of them, and the first above it."""
+    return [F.count_if(value < low), F.max(F.when(value < low, value)), F.min(F.when(value > high, value))]
+
+
+def _values_at(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The values at the ranks ``_low`` and ``_low`` + 1 of each key, the second only if it has a value of its own.
+
+    ``inside`` holds the bracketed values ``_v`` with the rank ``_low``
+    wanted among them.
     """
-    g = list(group_cols)
-    vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    widest = vals.groupBy(*g).agg(F.approx_count_distinct("_v", 0.05).alias("_d")).agg(F.max("_d")).first()[0]
-    if widest is not None and widest > max_distinct:
-        return bucketed_quantiles(vals, g, "_v", probs)
-    counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    pct = F.percentile("_v", F.array(*[F.lit(float(p)) for p in probs]), F.col("_n"))
-    return counts.groupBy(*g).agg(F.sum("_n").alias("values"), pct.alias("_q")).select(
-        *g, "values", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]
-    )
+    counted = inside.groupBy(*keys, "_low", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_v"))
+    ranked = counted.withColumn("_upto", upto)
+    low = F.min(F.when(F.col("_upto") >= F.col("_low"), F.col("_v"))).alias("_at")
+    return ranked.groupBy(*keys).agg(low, F.min(F.when(F.col("_upto") >= F.col("_low") + 1, F.col("_v"))).alias("_next"))
 
 
-def bucketed_quantiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    probs: Sequence[float],
-    buckets: int = 1000,
-) -> DataFrame:
-    """Exact quantiles with every task bounded, for very many distinct values.
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
+    """Exact quantiles per group, interpolated linearly between order statistics.
 
-    A fixed-size quantile sketch per group cuts it into about ``buckets``
-    ranges of equal row count; bucket totals locate the bucket holding each
-    target rank, and only those buckets' values are ranked, each bucket on
-    its own. Same result and columns as ``exact_quantiles``.
+    For sorted non-null values x_1..x_m the p-quantile is the linear
+    interpolation at position 1 + p(m - 1) (numpy's default). Returns the
+    group columns, ``values`` (m) and ``q0``, ``q1``, ... in ``probs`` order;
+    groups without values have no row. A null group is a group.
+
+    One pass sketches each group, a second counts the values below each
+    bracket and one more ranks those inside it: a few rows in a hundred
+    thousand, whatever the size of the group.
     """
-    g = list(group_cols)
-    vals = df.select(*g, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    counts = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_n"))
-    cuts = [k / buckets for k in range(1, buckets)]
-    sketch = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("values"),
-        F.percentile_approx("_v", cuts, 10 * buckets).alias("_cuts"),
-    )
-    tagged = per_group_lookup(counts, sketch, g).select(
-        *g, "_v", "_n", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b")
-    )
-    by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_rows = (
-        tagged.groupBy(*g, "_b")
-        .agg(F.sum("_n").alias("_bn"))
-        .withColumn("_before", F.coalesce(F.sum("_bn").over(by_bucket), F.lit(0)))
-    )
-    # Two order statistics per probability: floor and ceil of the position.
-    wanted = []
+    g = [f"_g{i}" for i in range(len(group_cols))]
+    vals = df.select(*[F.col(c).alias(n) for c, n in zip(group_cols, g)], F.col(value_col).cast("double").alias("_v"))
+    vals = vals.filter(F.col("_v").isNotNull())
+    ends = [end.alias(f"_e{i}") for i, end in enumerate(_bracket(F.col("_v"), probs))]
+    sketch = vals.groupBy(*g).agg(F.count(F.lit(1)).alias("values"), *ends)
+    bounded = all(c in BOUNDED_KEYS for c in group_cols)
+
+    def lookup(rows: DataFrame, table: DataFrame) -> DataFrame:
+        named = table.select(*[F.col(n).alias(f"{n}_") for n in g], *[c for c in table.columns if c not in g])
+        same = reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in g], F.lit(True))
+        return rows.join(F.broadcast(named) if bounded else named, same).drop(*[f"{n}_" for n in g])
+
+    outside = []
+    for i in range(len(probs)):
+        found = _outside(F.col("_v"), F.col(f"_e{2 * i}"), F.col(f"_e{2 * i + 1}"))
+        outside += [c.alias(f"{name}{i}") for name, c in zip(("_b", "_last", "_first"), found)]
+    known = lookup(lookup(vals, sketch).groupBy(*g).agg(*outside), sketch)
+    slots = []
     for i, p in enumerate(probs):
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("values") - 1)
-        wanted.append(F.struct(F.lit(i).alias("_q"), F.lit(0).alias("_side"), F.floor(pos).alias("_rank")))
-        wanted.append(F.struct(F.lit(i).alias("_q"), F.lit(1).alias("_side"), F.ceil(pos).alias("_rank")))
-    targets = sketch.select(*g, "values", F.inline(F.array(*wanted)))
-    # At most (buckets x targets) pairs per group: independent of the data size.
-    located = targets.join(bucket_rows, g).filter(
-        (F.col("_rank") > F.col("_before")) & (F.col("_rank") <= F.col("_before") + F.col("_bn"))
-    ).select(*g, "_b", "_q", "_side", (F.col("_rank") - F.col("_before")).alias("_r"))
-    in_bucket = Window.partitionBy(*g, "_b").orderBy("_v")
-    needed = located.select(*g, "_b").distinct()
-    ranked = (
-        tagged.join(needed, [*g, "_b"], "left_semi")
-        .withColumn("_cum", F.sum("_n").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_prev", F.col("_cum") - F.col("_n"))
-    )
-    picked = ranked.join(located, [*g, "_b"]).filter((F.col("_r") > F.col("_prev")) & (F.col("_r") <= F.col("_cum")))
-    per_group = picked.groupBy(*g).agg(
-        *[
-            F.max(F.when((F.col("_q") == i) & (F.col("_side") == s), F.col("_v"))).alias(f"_x{i}_{s}")
-            for i in range(len(probs))
-            for s in (0, 1)
-        ]
+        position = F.floor(F.lit(float(p)) * (F.col("values") - 1)) + 1
+        within = F.col("_v").between(F.col(f"_e{2 * i}"), F.col(f"_e{2 * i + 1}"))
+        slots.append(F.when(within, F.struct(F.lit(i).alias("_q"), (position - F.col(f"_b{i}")).alias("_low"))))
+    inside = lookup(vals, known).select(*g, "_v", F.explode(F.array_compact(F.array(*slots))).alias("_s")).select(*g, "_v", "_s.*")
+    at = _values_at(inside, [*g, "_q"]).groupBy(*g).agg(
+        *[F.max(F.when(F.col("_q") == i, F.col(side))).alias(f"{side}{i}") for i in range(len(probs)) for side in ("_at", "_next")]
     )
-    out = sketch.select(*g, "values").join(per_group, g)
-    qcols = []
+    out = []
     for i, p in enumerate(probs):
-        pos = F.lit(1.0) + F.lit(float(p)) * (F.col("values") - 1)
-        frac = pos - F.floor(pos)
-        lo, hi = F.col(f"_x{i}_0"), F.col(f"_x{i}_1")
-        qcols.append((lo + (hi - lo) * frac).alias(f"q{i}"))
-    return out.select(*g, "values", *qcols)
+        exact = F.lit(float(p)) * (F.col("values") - 1)
+        low = F.when(F.floor(exact) + 1 == F.col(f"_b{i}"), F.col(f"_last{i}")).otherwise(F.col(f"_at{i}"))
+        step = F.coalesce(F.col(f"_next{i}"), F.col(f"_first{i}"), low) - low
+        out.append((low + step * (exact - F.floor(exact))).alias(f"q{i}"))
+    return lookup(at, known).select(*[F.col(n).alias(c) for n, c in zip(g, group_cols)], "values", *out)
 
 
 def loan_amount_histogram(features: DataFrame, col: str = "current_loan_amount", bins: int = 50) -> DataFrame:
@@ -183,7 +158,7 @@ def correlation_matrix(features: DataFrame, cols: Sequence[str] = CORRELATION_CO
     """
     names = [c for c in cols if c in features.columns]
     x = features.select(*[F.col(c).cast("double").alias(c) for c in names])
-    schema = "i int, j int, n double, mx double, my double, m2x double, m2y double, c double, lo double, hi double"
+    schema = "i int, j int, n double, mx double, my double, m2x double, m2y double, c double, lo double, hi double, lo_y double, hi_y double"
     tasks = x.mapInPandas(task_moments(len(names)), schema).filter(F.col("n") > 0)
     cell = Window.partitionBy("i", "j")
     total = F.sum("n").over(cell)
@@ -199,10 +174,10 @@ def correlation_matrix(features: DataFrame, cols: Sequence[str] = CORRELATION_CO
         (F.sum("c") + F.sum(F.col("n") * dx * dy)).alias("sxy"),
         F.min("lo").alias("lo"),
         F.max("hi").alias("hi"),
+        F.min("lo_y").alias("lo_y"),
+        F.max("hi_y").alias("hi_y"),
     )
     # A column varies over a pair's rows when its min and max there differ.
-    lo_t = cells.select(F.col("i").alias("j"), F.col("j").alias("i"), F.col("lo").alias("lo_y"), F.col("hi").alias("hi_y"))
-    both = cells.join(lo_t, ["i", "j"])
     varies = (F.col("hi") > F.col("lo")) & (F.col("hi_y") > F.col("lo_y")) & (F.col("n") >= 2)
     corr = F.when(F.col("i") == F.col("j"), F.when(varies, F.lit(1.0))).otherwise(
         F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
@@ -211,7 +186,7 @@ def correlation_matrix(features: DataFrame, cols: Sequence[str] = CORRELATION_CO
         (F.col("id") / len(names)).cast("int").alias("i"), (F.col("id") % len(names)).cast("int").alias("j")
     )
     label = F.array(*[F.lit(c) for c in names])
-    return grid.join(both.select("i", "j", corr.alias("corr")), ["i", "j"], "left").select(
+    return grid.join(cells.select("i", "j", corr.alias("corr")), ["i", "j"], "left").select(
         F.element_at(label, F.col("i") + 1).alias("col_x"),
         F.element_at(label, F.col("j") + 1).alias("col_y"),
         "corr",
@@ -283,33 +258,36 @@ def approx_numeric_medians(features: DataFrame, cols: Sequence[str] = MODEL_NUME
     return wide.select(F.inline(rows)).filter(F.col("non_null") > 0)
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], max_distinct: int = MAX_DISTINCT_IN_MEMORY) -> DataFrame:
+def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact median and non-null count per column, one row per column with a value.
 
-    One HyperLogLog pass over all columns picks the method per column:
-    columns with at most ``max_distinct`` values get a narrow
-    (value, count) histogram and the frequency-weighted percentile, each
-    branch scanning its own column, unioned into one job; wider columns
-    go through the bucketed method.
+    All columns share each pass: one sketches them, the next counts the
+    values below each column's bracket, and the last ranks the few inside.
     """
-    names = list(cols)
-    if not names:
-        return df.sparkSession.createDataFrame([], "feature string, non_null long, median double")
-    row = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in names]).first()
-    parts = []
-    for c in names:
-        value = df.select(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")).filter(F.col("value").isNotNull())
-        if (row[c] or 0) > max_distinct:
-            q = bucketed_quantiles(value, ["feature"], "value", [0.5])
-            parts.append(q.select("feature", F.col("values").alias("non_null"), F.col("q0").alias("median")))
-            continue
-        counts = value.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(
-            counts.groupBy("feature").agg(
-                F.sum("_n").alias("non_null"), F.percentile("value", F.lit(0.5), F.col("_n")).alias("median")
-            )
+    schema = "feature string, non_null long, median double"
+    typed = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    if not cols:
+        return df.sparkSession.createDataFrame([], schema)
+    found = typed.agg(*[F.struct(F.count(c).alias("n"), *[e.alias(x) for e, x in zip(_bracket(F.col(c), [0.5]), "ab")]).alias(c) for c in cols]).first()
+    known = [c for c in cols if found[c]["n"]]
+    if not known:
+        return df.sparkSession.createDataFrame([], schema)
+    names = ("below", "last", "first")
+    beside = {c: zip(names, _outside(F.col(c), F.lit(found[c]["a"]), F.lit(found[c]["b"]))) for c in known}
+    beside = typed.agg(*[F.struct(*[x.alias(n) for n, x in pairs]).alias(c) for c, pairs in beside.items()]).first()
+    slots = [
+        F.when(
+            F.col(c).between(found[c]["a"], found[c]["b"]),
+            F.struct(F.lit(c).alias("feature"), F.col(c).alias("_v"), F.lit((found[c]["n"] - 1) // 2 + 1 - beside[c]["below"]).alias("_low")),
         )
-    return reduce(DataFrame.unionByName, parts)
+        for c in known
+    ]
+    at = _values_at(typed.select(F.inline(F.array_compact(F.array(*slots)))), ["feature"])
+    rows = [(c, found[c]["n"], *beside[c]) for c in known]
+    sizes = df.sparkSession.createDataFrame(rows, "feature string, non_null long, below long, last double, first double")
+    low = F.when(F.ceil(F.col("non_null") / 2) == F.col("below"), F.col("last")).otherwise(F.col("_at"))
+    middle = F.when(F.col("non_null") % 2 == 1, low).otherwise((low + F.coalesce("_next", "first")) / 2)
+    return sizes.join(at, "feature").select("feature", "non_null", middle.alias("median"))
 
 
 def imputation_constants(df: DataFrame, cols: Sequence[str] = MODEL_NUMERIC) -> list[dict]:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditlens.operators import metrics, model, quality, refresh, stats
 from creditlens.plans.inputs import clean_loan_rows, feature_rows
-from creditlens.plans.stages import ingest_holdout, output_path, stage_dir
-from creditlens.session import default_output_dir
+from creditlens.plans.stages import ingest_holdout, new_run_dir, output_path
 from creditlens.sources import csv_feed
 from creditlens.sources.sinks import write_table
 from creditlens.sources.tables import read_holdout_feed, read_loan_book, read_status_updates
@@ -50,19 +49,19 @@ def normalize_feed_headers_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def holdout_feed_rejects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the quarantine of unparseable holdout lines."""
-    out = stage_dir(spark, tables_dir)
+    out = new_run_dir(spark, tables_dir)
     return write_table(csv_feed.feed_rejects(read_holdout_feed(spark, tables_dir)), output_path(out, "holdout_rejects"))
 
 
 def holdout_vs_book_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null rates and means of each numeric input, book against holdout."""
-    holdout = ingest_holdout(spark, tables_dir, stage_dir(spark, tables_dir))
+    holdout = ingest_holdout(spark, tables_dir, new_run_dir(spark, tables_dir))
     return stats.holdout_vs_book_drift(clean_loan_rows(spark, tables_dir), holdout)
 
 
 def distinct_loan_rows_write_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write and return the deduplicated loan table with copy counts."""
-    out = default_output_dir(spark, tables_dir)
+    out = new_run_dir(spark, tables_dir)
     return write_table(quality.distinct_loan_rows(read_loan_book(spark, tables_dir)), output_path(out, "distinct_loans"))
 
 
@@ -92,3 +91,8 @@ def vintage_default_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def roll_rate_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans moving between status buckets from one month end to the next."""
     return refresh.roll_rate_matrix(read_status_updates(spark, tables_dir))
+
+
+def cure_rate_by_branch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many loans in default at a month's end are current or paid one month later, per branch?"""
+    return refresh.cure_rate_by_branch(read_status_updates(spark, tables_dir), clean_loan_rows(spark, tables_dir))

@@ -5,9 +5,10 @@ folder and writes its own tables there (Parquet for loan-grain tables,
 single CSV files for bounded reports a BI tool opens). Writing each stage
 cuts the lineage, so a lost executor recomputes at most one stage.
 
-``full_refresh_run`` writes every run into a fresh run folder and points
-``latest_run`` at it only after all stages succeeded, so readers never see
-a partial, stale or mixed set of outputs, and a rerun simply starts over.
+Every run writes into a fresh folder, so a table that an earlier run
+returned stays readable. ``full_refresh_run`` adds its folder to the
+``latest_run`` log only after all stages succeeded, so readers never see a
+partial, stale or mixed set of outputs, and a rerun simply starts over.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 from creditlens.operators import metrics, model, reports, stats
 from creditlens.operators.cleaning import branch_dimension, clean_holdout, clean_loans, with_branch
 from creditlens.operators.features import loan_features
+from creditlens.plans.inputs import feature_rows
 from creditlens.session import default_output_dir
 from creditlens.sources import csv_feed
-from creditlens.sources.sinks import write_table
+from creditlens.sources.sinks import read_report, write_table
 from creditlens.sources.tables import read_holdout_feed, read_loan_book
 
 
@@ -41,7 +43,7 @@ def output_path(out_dir: str, name: str) -> str:
     return f"{out_dir.rstrip('/')}/{name}"
 
 
-def _write_report(df: DataFrame, out_dir: str, name: str, bounded: bool = True) -> tuple[str, int]:
+def _write_report(df: DataFrame, out_dir: str, name: str, bounded: bool = False) -> tuple[str, int]:
     written = write_table(df, output_path(out_dir, f"reports/{name}"), fmt="csv", single_file=bounded)
     return name, written.count()
 
@@ -65,9 +67,9 @@ def clean_stage(spark: SparkSession, tables_dir: str, out_dir: str) -> list[tupl
 def ingest_holdout(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
     """Parse, quarantine, clean and write the holdout feed; return the clean rows."""
     feed = read_holdout_feed(spark, tables_dir)
-    bad = csv_feed.colliding_files(feed).limit(20).collect()
+    bad = csv_feed.colliding_files(feed).collect()
     if bad:
-        raise ValueError("holdout header names collide after normalization in: " + ", ".join(r[0] for r in bad))
+        raise ValueError("holdout header names collide after normalization in: " + ", ".join(sorted(r[0] for r in bad)))
     write_table(csv_feed.feed_rejects(feed), output_path(out_dir, "holdout_rejects"))
     dim = branch_dimension(with_branch(read_loan_book(spark, tables_dir)))
     return write_table(clean_holdout(csv_feed.parse_feed(feed), dim), output_path(out_dir, "clean_holdout"))
@@ -113,15 +115,15 @@ def sql_reports_stage(spark: SparkSession, out_dir: str) -> list[tuple[str, int]
     feats = read_features(spark, out_dir)
     statuses = reports.observed_statuses(feats)
     return [
-        _write_report(reports.total_loans_by_branch(feats), out_dir, "total_loans_by_branch"),
-        _write_report(reports.customers_with_overdue(feats), out_dir, "customers_with_overdue", bounded=False),
+        _write_report(reports.total_loans_by_branch(feats), out_dir, "total_loans_by_branch", bounded=True),
+        _write_report(reports.customers_with_overdue(feats), out_dir, "customers_with_overdue"),
         _write_report(reports.avg_loan_by_purpose(feats), out_dir, "avg_loan_by_purpose"),
-        _write_report(reports.defaulted_loans_by_segment(feats), out_dir, "defaulted_loans_by_segment"),
-        _write_report(reports.rank_branches_by_defaulters(feats), out_dir, "rank_branches_by_defaulters"),
+        _write_report(reports.defaulted_loans_by_segment(feats), out_dir, "defaulted_loans_by_segment", bounded=True),
+        _write_report(reports.rank_branches_by_defaulters(feats), out_dir, "rank_branches_by_defaulters", bounded=True),
         _write_report(reports.status_by_branch_pivot(feats, statuses), out_dir, "status_by_branch"),
-        _write_report(reports.high_risk_customers(feats), out_dir, "high_risk_customers", bounded=False),
+        _write_report(reports.high_risk_customers(feats), out_dir, "high_risk_customers"),
         _write_report(reports.loan_trend_by_status_pivot(feats, statuses), out_dir, "loan_trend_by_status"),
-        _write_report(reports.branch_geo_summary(feats), out_dir, "branch_geo_summary"),
+        _write_report(reports.branch_geo_summary(feats), out_dir, "branch_geo_summary", bounded=True),
     ]
 
 
@@ -146,9 +148,9 @@ def train_stage(spark: SparkSession, out_dir: str) -> list[tuple[str, int | None
     auc = metrics.roc_auc(scored, "probability")
     summary = spark.createDataFrame([(auc,)], "roc_auc double")
     return [
-        _write_report(report, out_dir, "classification_report"),
-        _write_report(summary, out_dir, "metrics_summary"),
-        _write_report(metrics.confusion_matrix(scored), out_dir, "confusion_matrix"),
+        _write_report(report, out_dir, "classification_report", bounded=True),
+        _write_report(summary, out_dir, "metrics_summary", bounded=True),
+        _write_report(metrics.confusion_matrix(scored), out_dir, "confusion_matrix", bounded=True),
         ("model", None),
     ]
 
@@ -156,14 +158,14 @@ def train_stage(spark: SparkSession, out_dir: str) -> list[tuple[str, int | None
 # --- stage 6 ----------------------------------------------------------------
 
 
-def export_stage(spark: SparkSession, out_dir: str) -> list[tuple[str, int]]:
-    """Score every loan with the saved model; write the BI tables."""
+def export_stage(spark: SparkSession, out_dir: str, saved_model: str | None = None) -> list[tuple[str, int]]:
+    """Score every loan with the saved model, by default that of the same run; write the BI tables."""
     feats = read_features(spark, out_dir)
-    scored = model.score_portfolio(feats, model_path(out_dir))
+    scored = model.score_portfolio(feats, saved_model or model_path(out_dir))
     loans = write_table(scored, output_path(out_dir, "bi_loan_dataset"))
     return [
         ("bi_loan_dataset", loans.count()),
-        _write_report(reports.bi_risk_summary(feats), out_dir, "bi_risk_summary"),
+        _write_report(reports.bi_risk_summary(feats), out_dir, "bi_risk_summary", bounded=True),
         _write_report(reports.bi_purpose_summary(feats), out_dir, "bi_purpose_summary"),
     ]
 
@@ -192,105 +194,133 @@ def run_stages(spark: SparkSession, tables_dir: str, out_dir: str, last: str = "
     return written
 
 
+def new_run_dir(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """A folder that no other run uses; later runs have names that sort behind it."""
+    root = out_dir or default_output_dir(spark, tables_dir)
+    return output_path(root, f"runs/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+
+
+def publish_run(spark: SparkSession, log: str, run_dir: str) -> None:
+    """Append a finished run to a log of runs; nothing in it is ever rewritten, so it always reads."""
+    spark.createDataFrame([(run_dir,)], "value string").coalesce(1).write.mode("append").text(log)
+
+
 def full_refresh_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all six stages into a new run folder; on success point
-    ``latest_run`` at it. Returns one row per written output."""
+    """Run all six stages into a new run folder and publish it as the latest
+    run on success. Returns one row per written output."""
     root = out_dir or default_output_dir(spark, tables_dir)
-    run_dir = output_path(root, f"runs/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}")
+    run_dir = new_run_dir(spark, tables_dir, root)
     written = run_stages(spark, tables_dir, run_dir)
-    spark.createDataFrame([(run_dir,)], "value string").coalesce(1).write.mode("overwrite").text(output_path(root, "latest_run"))
+    publish_run(spark, output_path(root, "latest_run"), run_dir)
     return _outputs(spark, written)
 
 
 def latest_run(spark: SparkSession, out_dir: str) -> str:
     """Folder of the last successful full run under ``out_dir``."""
-    return spark.read.text(output_path(out_dir, "latest_run")).first()[0]
+    return spark.read.text(output_path(out_dir, "latest_run")).agg(F.max("value")).first()[0]
 
 
 # --- single-stage jobs over a tables folder ---------------------------------
 
 
-def stage_dir(spark: SparkSession, tables_dir: str) -> str:
-    return output_path(default_output_dir(spark, tables_dir), "stages")
+def build_features(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    """Stages one and two for the loan book as it now stands."""
+    write_table(clean_loans(read_loan_book(spark, tables_dir)), output_path(out, "clean_loans"))
+    features_stage(spark, out)
+    return read_features(spark, out)
 
 
 def clean_loan_book_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage one: write and return the clean loan table."""
-    out = stage_dir(spark, tables_dir)
+    out = new_run_dir(spark, tables_dir)
     return write_table(clean_loans(read_loan_book(spark, tables_dir)), output_path(out, "clean_loans"))
 
 
 def build_loan_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages one and two: write the clean and feature tables; return features."""
-    out = stage_dir(spark, tables_dir)
-    clean_loan_book_job(spark, tables_dir)
-    features_stage(spark, out)
-    return read_features(spark, out)
+    return build_features(spark, tables_dir, new_run_dir(spark, tables_dir))
 
 
 def ingest_holdout_feed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse, quarantine, clean and write the holdout feed; return the clean rows."""
-    return ingest_holdout(spark, tables_dir, stage_dir(spark, tables_dir))
+    return ingest_holdout(spark, tables_dir, new_run_dir(spark, tables_dir))
 
 
 def exploratory_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages one to three; returns the reports written with their row counts."""
-    out = stage_dir(spark, tables_dir)
-    build_loan_features_job(spark, tables_dir)
+    out = new_run_dir(spark, tables_dir)
+    build_features(spark, tables_dir, out)
     return _outputs(spark, exploratory_stage(spark, out))
 
 
 def sql_style_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages one, two and four; returns the reports written with their row counts."""
-    out = stage_dir(spark, tables_dir)
-    build_loan_features_job(spark, tables_dir)
+    out = new_run_dir(spark, tables_dir)
+    build_features(spark, tables_dir, out)
     return _outputs(spark, sql_reports_stage(spark, out))
 
 
-def ensure_model(spark: SparkSession, tables_dir: str) -> tuple[str, PipelineModel]:
-    """The model saved by the training stage, training it first if absent."""
-    out = stage_dir(spark, tables_dir)
-    path = model_path(out)
-    if not model.path_exists(spark, path):
-        build_loan_features_job(spark, tables_dir)
-        train_stage(spark, out)
-    return out, PipelineModel.load(path)
+def loan_book_version(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever a file of the loan book is added, removed or rewritten."""
+    about = [f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time")]
+    files = read_loan_book(spark, tables_dir).select(*about).distinct()
+    names = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+    found = files.agg(F.count("*"), F.coalesce(F.sum(names), F.lit(0))).first()
+    return f"{found[0]}-{found[1]}"
+
+
+def train_run(spark: SparkSession, tables_dir: str) -> str:
+    """Stages one, two and five in a new run folder; the model is saved for this state of the loan book."""
+    out = new_run_dir(spark, tables_dir)
+    version = loan_book_version(spark, tables_dir)
+    build_features(spark, tables_dir, out)
+    train_stage(spark, out)
+    publish_run(spark, output_path(default_output_dir(spark, tables_dir), f"models/{version}"), out)
+    return out
+
+
+def current_model(spark: SparkSession, tables_dir: str) -> str:
+    """Path of the model saved for the loan book as it now stands; it is trained first if there is none."""
+    log = output_path(default_output_dir(spark, tables_dir), f"models/{loan_book_version(spark, tables_dir)}")
+    if model.path_exists(spark, log):
+        return model_path(spark.read.text(log).agg(F.max("value")).first()[0])
+    return model_path(train_run(spark, tables_dir))
 
 
 def train_default_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stages one, two and five; returns the validation classification report."""
-    out = stage_dir(spark, tables_dir)
-    build_loan_features_job(spark, tables_dir)
-    train_stage(spark, out)
-    return spark.read.option("header", True).schema(
-        "label string, precision double, recall double, f1 double, support double"
-    ).csv(output_path(out, "reports/classification_report"))
+    return read_report(
+        spark,
+        output_path(train_run(spark, tables_dir), "reports/classification_report"),
+        "label string, precision double, recall double, f1 double, support double",
+    )
 
 
 def export_bi_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage six with the saved model (trained first if absent)."""
-    out, _ = ensure_model(spark, tables_dir)
-    return _outputs(spark, export_stage(spark, out))
+    """Stages one, two and six, with the model saved for this loan book."""
+    path = current_model(spark, tables_dir)
+    out = new_run_dir(spark, tables_dir)
+    build_features(spark, tables_dir, out)
+    return _outputs(spark, export_stage(spark, out, path))
 
 
 def score_portfolio_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every feature row with the saved model's default probability, written."""
-    out, _ = ensure_model(spark, tables_dir)
-    scored = model.score_portfolio(read_features(spark, out), model_path(out))
-    return write_table(scored, output_path(out, "scored_loans"))
+    """Every loan's features with the default probability that the model saved for this loan book gives it, written."""
+    scored = model.score_portfolio(feature_rows(spark, tables_dir), current_model(spark, tables_dir))
+    return write_table(scored, output_path(new_run_dir(spark, tables_dir), "scored_loans"))
 
 
 def default_model_coefficients_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Intercept and one coefficient per model input of the saved model."""
-    _, fitted = ensure_model(spark, tables_dir)
+    """Trains the default model; returns its intercept and one coefficient per input."""
+    fitted = PipelineModel.load(model_path(train_run(spark, tables_dir)))
     return spark.createDataFrame(model.model_terms(fitted), "term_name string, coefficient double")
 
 
 def score_holdout_loans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Holdout rows scored by the saved model, written."""
-    out, fitted = ensure_model(spark, tables_dir)
-    holdout = ingest_holdout(spark, tables_dir, out)
-    scored = model.score(fitted, loan_features(holdout))
+    """Holdout rows scored by the model saved for this loan book, written."""
+    fitted = PipelineModel.load(current_model(spark, tables_dir))
+    out = new_run_dir(spark, tables_dir)
+    scored = model.score(fitted, loan_features(ingest_holdout(spark, tables_dir, out)))
     cols = ["feed_file", "line_no", "loan_id", "customer_id", "risk_segment", "default_probability"]
     return write_table(scored.select(*cols), output_path(out, "scored_holdout"))
 
@@ -300,16 +330,23 @@ def full_refresh_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_refresh_run(spark, tables_dir)
 
 
-def validation_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted against observed default rate of the validation rows, in ten bins.
+def validation_scores(spark: SparkSession, tables_dir: str, keep: list[str]) -> DataFrame:
+    """The validation rows of the loan book, scored by the model that has not seen them."""
+    fitted = PipelineModel.load(current_model(spark, tables_dir))
+    split = model.stratified_split(feature_rows(spark, tables_dir))
+    return model.predict(fitted, split.filter(F.col("split") == "validation"), keep=keep)
+
 
-    Uses the saved model's validation scores; the model is trained first if absent.
-    """
-    out, _ = ensure_model(spark, tables_dir)
-    return metrics.calibration_bins(spark.read.parquet(output_path(out, "validation_scores")))
+def validation_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted against observed default rate of the validation rows, in ten bins."""
+    return metrics.calibration_bins(validation_scores(spark, tables_dir, []))
 
 
 def branch_calibration_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per branch, predicted against observed default rate of the validation rows."""
-    out, _ = ensure_model(spark, tables_dir)
-    return metrics.calibration_by_group(spark.read.parquet(output_path(out, "validation_scores")), "branch_id")
+    return metrics.calibration_by_group(validation_scores(spark, tables_dir, ["branch_id"]), "branch_id")
+
+
+def purpose_model_lift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per purpose, how much more often the riskiest tenth by the model defaults than the rest."""
+    return metrics.lift_by_group(feature_rows(spark, tables_dir), validation_scores(spark, tables_dir, ["purpose"]), "purpose")

@@ -9,7 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
+
+# Text keeps its outer spaces and line breaks, and null differs from empty text.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "nullValue": r"\N",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def read_report(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A CSV report that ``write_table`` wrote, with exactly the values and column names it had."""
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    # Names that differ only by case can't be read, so columns are read by position.
+    by_place = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(fields)])
+    return spark.read.schema(by_place).options(**CSV_OPTIONS, multiLine=True).csv(path).toDF(*[f.name for f in fields])
 
 
 def write_table(
@@ -30,7 +48,7 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
-        return df.sparkSession.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
+        return read_report(df.sparkSession, path, df.schema)
     writer.format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path).select(*df.columns)

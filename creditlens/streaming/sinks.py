@@ -1,15 +1,15 @@
-"""Exactly-once keyed tables for ``foreachBatch`` sinks.
+"""Exactly-once batch logs for ``foreachBatch`` sinks, read as tables.
 
 Each micro-batch writes its rows into its own partition ``batch_id=N``
 with dynamic partition overwrite. Spark replays a batch after a failure
 with the same id and the same rows, so the replay rewrites that one
-partition and nothing is lost or doubled. The table view keeps, for each
-key, the row of the highest batch id: an upsert log read as a table.
+partition and nothing is lost or doubled. A table is what a job's own
+``merge`` makes of all batches; no state is kept between them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +42,11 @@ def batch_writer(
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All batches of a log, or an empty frame when nothing was written yet."""
+    """All batches of a log; no rows when nothing was written yet, or only empty batches."""
+    full = f"{schema}, batch_id long"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema + ", batch_id long")
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 def _snapshots_dir(path: str) -> str:
@@ -69,40 +70,32 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return best
 
 
-def read_keyed(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> DataFrame:
-    """The keyed table: newest complete snapshot plus the batches after it."""
+def read_merged(spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``merge`` over the newest complete snapshot and the batches after it.
+
+    ``merge`` keeps the columns, and merging parts first must give the same.
+    """
     log = read_log(spark, path, schema)
     upto = latest_snapshot(spark, path)
     if upto is None:
-        return latest_by_key(log, key)
-    snap = spark.read.parquet(f"{_snapshots_dir(path)}/upto={upto}").withColumn("batch_id", F.lit(upto).cast("long"))
-    newer = log.filter(F.col("batch_id") > upto)
-    return latest_by_key(snap.unionByName(newer.select(*snap.columns)), key)
+        return merge(log.drop("batch_id"))
+    snapshot = spark.read.schema(schema).parquet(f"{_snapshots_dir(path)}/upto={upto}")
+    return merge(snapshot.unionByName(log.filter(F.col("batch_id") > upto).drop("batch_id")))
 
 
-def compact_keyed(spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> int | None:
-    """Write the keyed table as of the last batch into ``upto=<batch>``.
+def compact_log(spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write the merged log as of the last batch into ``upto=<batch>``.
 
     Later reads start from it and scan only newer batch partitions. Old
     batch partitions stay in place; expiring them is a retention choice
     left to the table's owner.
     """
-    log = read_log(spark, path, schema)
-    last = log.agg(F.max("batch_id")).first()[0]
-    if last is None or last == latest_snapshot(spark, path):
-        return last
-    table = read_keyed(spark, path, schema, key)
-    table.write.mode("overwrite").parquet(f"{_snapshots_dir(path)}/upto={last}")
+    last = read_log(spark, path, schema).agg(F.max("batch_id")).first()[0]
+    if last is not None and last != latest_snapshot(spark, path):
+        read_merged(spark, path, schema, merge).write.mode("overwrite").parquet(f"{_snapshots_dir(path)}/upto={last}")
     return last
 
 
-def latest_by_key(log: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The row of the highest batch id for each key (an algebraic max_by)."""
-    values = [c for c in log.columns if c not in key and c != "batch_id"]
-    best = F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
-    return log.groupBy(*key).agg(best).select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
 def run_to_sink(
     stream: DataFrame,
     path: str,
@@ -127,30 +120,3 @@ def run_to_sink(
     if available_now:
         query.awaitTermination()
     return query
-
-
-def read_summed(spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: dict) -> DataFrame:
-    """An additive log as a table: per key, ``combine`` applied over the
-    newest complete snapshot and the batches after it.
-
-    ``combine`` maps each value column to an aggregate function name that
-    is associative, such as "sum" or "bool_or".
-    """
-    log = read_log(spark, path, schema)
-    upto = latest_snapshot(spark, path)
-    if upto is not None:
-        snap = spark.read.parquet(f"{_snapshots_dir(path)}/upto={upto}").withColumn("batch_id", F.lit(upto).cast("long"))
-        log = snap.unionByName(log.filter(F.col("batch_id") > upto).select(*snap.columns))
-    aggs = [getattr(F, fn)(F.col(c)).alias(c) for c, fn in combine.items()]
-    return log.groupBy(*key).agg(*aggs)
-
-
-def compact_summed(spark: SparkSession, path: str, schema: str, key: Sequence[str], combine: dict) -> int | None:
-    """Write the summed table as of the last batch into ``upto=<batch>``."""
-    log = read_log(spark, path, schema)
-    last = log.agg(F.max("batch_id")).first()[0]
-    if last is None or last == latest_snapshot(spark, path):
-        return last
-    table = read_summed(spark, path, schema, key, combine)
-    table.write.mode("overwrite").parquet(f"{_snapshots_dir(path)}/upto={last}")
-    return last

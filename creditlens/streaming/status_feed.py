@@ -1,30 +1,42 @@
 """Streaming jobs over the loan status change feed.
 
 The feed is at-least-once: a redelivered update repeats its update_id and
-values. Jobs either use aggregates that a copy cannot change (latest,
-earliest) or drop copies with ``dropDuplicatesWithinWatermark`` on
-update_id, whose state the watermark bounds. Results go to keyed upsert
-logs (``streaming.sinks``) with a checkpoint per job, so a restart
-resumes from the last committed batch without loss or double counting.
+values, at any later time. Every job therefore reduces each micro-batch on
+its own and appends the result to a log (``streaming.sinks``); reading the
+table merges the batches by event time or by distinct update id. Nothing
+depends on how late an update arrives, no state grows with the loans, and
+a restart resumes from the last committed batch without loss or double
+counting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.functions import default_flag
 from creditlens.sources.tables import STATUS_UPDATES_SCHEMA
-from creditlens.streaming.sinks import compact_keyed, compact_summed, read_keyed, read_summed, run_to_sink
+from creditlens.streaming.sinks import compact_log, read_merged, run_to_sink
 
 # How late a status update may arrive after its event and still count.
 ACCEPTED_DELAY_DAYS = 35
-# Copies of an update are delivered within this time of each other.
-REDELIVERY_WINDOW = "1 day"
 # Received more than this after the event makes an update "late" in the audit.
 LATE_AFTER = "1 hour"
 
 
+class StatusJob(NamedTuple):
+    """One job over the feed: its log, what a batch adds to it, and how the log becomes the table."""
+
+    folder: str
+    schema: str
+    per_batch: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    table: Callable[[DataFrame], DataFrame]
+
+
 def status_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed as a stream over the Parquet files under ``source``."""
     reader = spark.readStream.schema(STATUS_UPDATES_SCHEMA)
@@ -33,196 +45,182 @@ def status_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _paths(out_dir: str, name: str) -> tuple[str, str]:
-    base = out_dir.rstrip("/")
-    return f"{base}/{name}", f"{base}/_checkpoints/{name}"
-
-
-# --- latest status per loan ---------------------------------------------------
+def _one_per_loan(rows: DataFrame, pick: Callable[[Column, Column], Column]) -> DataFrame:
+    values = [c for c in rows.columns if c != "loan_id"]
+    best = pick(F.struct(*values), F.struct("event_time", "update_id")).alias("_row")
+    return rows.groupBy("loan_id").agg(best).select("loan_id", *[F.col(f"_row.{c}").alias(c) for c in values])
 
-LATEST_SCHEMA = "loan_id string, update_id long, loan_status string, event_time timestamp, default_flag int"
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """Per loan, the update with the latest event_time (ties: larger id)."""
+    return _one_per_loan(rows, F.max_by)
 
-def latest_status_stream(updates: DataFrame) -> DataFrame:
-    """Per loan, the update with the latest event_time (ties: larger id).
 
-    A streaming aggregate in update mode: each batch emits only the loans
-    it changed. An older event arriving late cannot win the max, and a
-    copy changes nothing.
-    """
-    best = F.max_by(F.struct("update_id", "loan_status", "event_time"), F.struct("event_time", "update_id"))
-    return (
-        updates.filter(F.col("loan_status").isNotNull())
-        .groupBy("loan_id")
-        .agg(best.alias("u"))
-        .select(
-            "loan_id",
-            F.col("u.update_id").alias("update_id"),
-            F.col("u.loan_status").alias("loan_status"),
-            F.col("u.event_time").alias("event_time"),
-            default_flag(F.col("u.loan_status")).alias("default_flag"),
-        )
-    )
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Per loan, the update with the earliest event_time (ties: smaller id)."""
+    return _one_per_loan(rows, F.min_by)
 
 
-def run_latest_loan_status(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the feed into the loan status table and return the table."""
-    table, checkpoint = _paths(out_dir, "loan_status")
-    run_to_sink(latest_status_stream(status_stream(spark, source, max_files_per_trigger)), table, checkpoint, "update")
-    return loan_status_table(spark, out_dir)
+def _statuses(updates: DataFrame) -> DataFrame:
+    known = updates.filter(F.col("loan_status").isNotNull())
+    return known.select("loan_id", "update_id", "loan_status", "event_time", default_flag("loan_status").alias("default_flag"))
 
 
-def loan_status_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The loan status table: the newest row per loan_id."""
-    table, _ = _paths(out_dir, "loan_status")
-    return read_keyed(spark, table, LATEST_SCHEMA, ["loan_id"]).select(
-        "loan_id", "update_id", "loan_status", "event_time", "default_flag"
+def _defaults(updates: DataFrame) -> DataFrame:
+    return updates.filter(default_flag("loan_status") == 1).select(
+        "loan_id", "update_id", "event_time", "received_at", "loan_status"
     )
 
 
-# --- running count per status -------------------------------------------------
+def _updates_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Counts distinct updates per key; updates without an id count as one."""
 
-COUNTS_SCHEMA = "loan_status string, updates long"
+    def table(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("updates"))
 
-
-def status_counts_stream(updates: DataFrame) -> DataFrame:
-    """Distinct updates per raw status, copies dropped under a watermark."""
-    return (
-        updates.withWatermark("received_at", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["update_id"])
-        .filter(F.col("loan_status").isNotNull())
-        .groupBy("loan_status")
-        .agg(F.count(F.lit(1)).alias("updates"))
-    )
-
-
-def run_status_counts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the feed into the running count per status and return it."""
-    table, checkpoint = _paths(out_dir, "status_counts")
-    run_to_sink(status_counts_stream(status_stream(spark, source, max_files_per_trigger)), table, checkpoint, "update")
-    return status_counts_table(spark, out_dir)
+    return table
 
 
-def status_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The running count per status as of the last batch."""
-    table, _ = _paths(out_dir, "status_counts")
-    return read_keyed(spark, table, COUNTS_SCHEMA, ["loan_status"]).select("loan_status", "updates")
+def _accepted_days(updates: DataFrame) -> DataFrame:
+    """Event day and default flag of the updates received at most ``ACCEPTED_DELAY_DAYS`` after their event."""
+    accepted = F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {ACCEPTED_DELAY_DAYS} DAYS")
+    return updates.filter(accepted).select(
+        F.to_date("event_time").alias("event_day"), default_flag("loan_status").alias("default_flag"), "update_id"
+    )
 
 
-# --- daily events by event time -----------------------------------------------
+def delivery_counts(updates: DataFrame) -> DataFrame:
+    """Deliveries of each update id per receipt day within one micro-batch."""
+    return updates.groupBy(F.to_date("received_at").alias("received_day"), "update_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.bool_or(F.col("received_at") > F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")).alias("late"),
+        F.bool_or(F.col("received_at") < F.col("event_time")).alias("skewed"),
+    )
 
-DAILY_SCHEMA = "event_day date, default_flag int, updates long"
 
+def _all_deliveries(rows: DataFrame) -> DataFrame:
+    sums = F.sum("copies").alias("copies"), F.bool_or("late").alias("late"), F.bool_or("skewed").alias("skewed")
+    return rows.groupBy("received_day", "update_id").agg(*sums)
 
-def daily_status_events_stream(updates: DataFrame, delay_days: int = ACCEPTED_DELAY_DAYS) -> DataFrame:
-    """Distinct accepted updates per event day and default flag.
 
-    An update counts when it is received at most ``delay_days`` after its
-    event. The watermark trails the newest event by one more day, so no
-    update that can still count is dropped, and a day's state is released
-    once no update for it can arrive in time.
-    """
-    accepted = F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {delay_days} DAYS")
+def _audit(rows: DataFrame) -> DataFrame:
+    """Per receipt day: deliveries, redeliveries, late and clock-skewed updates."""
     return (
-        updates.withWatermark("event_time", f"{delay_days + 1} days")
-        .dropDuplicatesWithinWatermark(["update_id"])
-        .filter(accepted)
-        .groupBy(F.window("event_time", "1 day").alias("day"), default_flag("loan_status").alias("default_flag"))
-        .agg(F.count(F.lit(1)).alias("updates"))
-        .select(F.to_date(F.col("day.start")).alias("event_day"), "default_flag", "updates")
+        rows.groupBy("received_day")
+        .agg(
+            F.sum("copies").cast("long").alias("deliveries"),
+            F.sum(F.col("copies") - 1).cast("long").alias("redeliveries"),
+            F.count_if("late").alias("late"),
+            F.count_if("skewed").alias("skewed"),
+        )
+        .orderBy("received_day")
     )
 
 
-def run_daily_status_events(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the feed into the daily event counts and return them."""
-    table, checkpoint = _paths(out_dir, "daily_status_events")
-    run_to_sink(daily_status_events_stream(status_stream(spark, source, max_files_per_trigger)), table, checkpoint, "update")
-    return daily_status_events_table(spark, out_dir)
+STATUS_JOBS = {
+    "loan_status": StatusJob(
+        "loan_status",
+        "loan_id string, update_id long, loan_status string, event_time timestamp, default_flag int",
+        lambda updates: _latest(_statuses(updates)),
+        _latest,
+        lambda rows: rows,
+    ),
+    "status_counts": StatusJob(
+        "status_counts",
+        "loan_status string, update_id long",
+        lambda updates: updates.filter(F.col("loan_status").isNotNull()).select("loan_status", "update_id").distinct(),
+        DataFrame.distinct,
+        _updates_by("loan_status"),
+    ),
+    "daily_status_events": StatusJob(
+        "daily_status_events",
+        "event_day date, default_flag int, update_id long",
+        lambda updates: _accepted_days(updates).distinct(),
+        DataFrame.distinct,
+        _updates_by("event_day", "default_flag"),
+    ),
+    "default_alerts": StatusJob(
+        "default_alerts",
+        "loan_id string, update_id long, event_time timestamp, received_at timestamp, loan_status string",
+        lambda updates: _earliest(_defaults(updates)),
+        _earliest,
+        lambda rows: rows,
+    ),
+    "delivery_audit": StatusJob(
+        "delivery_log",
+        "received_day date, update_id long, copies long, late boolean, skewed boolean",
+        delivery_counts,
+        _all_deliveries,
+        _audit,
+    ),
+}
 
 
-def daily_status_events_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Counted updates per event day and default flag as of the last batch."""
-    table, _ = _paths(out_dir, "daily_status_events")
-    return read_keyed(spark, table, DAILY_SCHEMA, ["event_day", "default_flag"]).select(
-        "event_day", "default_flag", "updates"
-    )
+def start_status_stream(
+    spark: SparkSession,
+    name: str,
+    source: str,
+    out_dir: str,
+    processing_time: str | None = "1 minute",
+    max_files_per_trigger: int | None = None,
+):
+    """Start one of ``STATUS_JOBS`` and return its ``StreamingQuery``.
 
+    Without a processing time it drains the feed and ends. Both ways share
+    checkpoint and log, so they can take turns.
+    """
+    job, base = STATUS_JOBS[name], out_dir.rstrip("/")
+    return run_to_sink(
+        status_stream(spark, source, max_files_per_trigger),
+        f"{base}/{job.folder}",
+        f"{base}/_checkpoints/{job.folder}",
+        "append",
+        available_now=processing_time is None,
+        processing_time=processing_time,
+        per_batch=job.per_batch,
+    )
 
-# --- first default alert per loan ---------------------------------------------
 
-ALERT_SCHEMA = "loan_id string, update_id long, event_time timestamp, received_at timestamp, loan_status string"
+def status_table(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
+    """The job's table as of the last batch."""
+    job = STATUS_JOBS[name]
+    return job.table(read_merged(spark, f"{out_dir.rstrip('/')}/{job.folder}", job.schema, job.merge))
 
 
-def first_default_alerts_stream(updates: DataFrame) -> DataFrame:
-    """Per loan, its earliest default update (ties: smaller id); an earlier
-    default arriving late replaces the alert in the next batch."""
-    first = F.min_by(
-        F.struct("update_id", "event_time", "received_at", "loan_status"), F.struct("event_time", "update_id")
-    )
-    return (
-        updates.filter(default_flag("loan_status") == 1)
-        .groupBy("loan_id")
-        .agg(first.alias("a"))
-        .select("loan_id", "a.update_id", "a.event_time", "a.received_at", "a.loan_status")
-    )
+def compact(spark: SparkSession, name: str, out_dir: str) -> int | None:
+    """Snapshot the job's log so that reads skip older batches."""
+    job = STATUS_JOBS[name]
+    return compact_log(spark, f"{out_dir.rstrip('/')}/{job.folder}", job.schema, job.merge)
 
 
-def run_first_default_alerts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the feed into the alert table and return it."""
-    table, checkpoint = _paths(out_dir, "default_alerts")
-    run_to_sink(first_default_alerts_stream(status_stream(spark, source, max_files_per_trigger)), table, checkpoint, "update")
-    return default_alerts_table(spark, out_dir)
+def _drained(spark: SparkSession, name: str, source: str, out_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    start_status_stream(spark, name, source, out_dir, None, max_files_per_trigger)
+    return status_table(spark, name, out_dir)
 
 
-def default_alerts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The alert table: one row per loan with its first default."""
-    table, _ = _paths(out_dir, "default_alerts")
-    return read_keyed(spark, table, ALERT_SCHEMA, ["loan_id"]).select(
-        "loan_id", "update_id", "event_time", "received_at", "loan_status"
-    )
+def run_latest_loan_status(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the feed; return the newest status of every loan."""
+    return _drained(spark, "loan_status", source, out_dir, max_files_per_trigger)
 
 
-# --- delivery audit -----------------------------------------------------------
+def run_status_counts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the feed; return the number of distinct updates per raw status."""
+    return _drained(spark, "status_counts", source, out_dir, max_files_per_trigger)
 
-AUDIT_LOG_SCHEMA = "received_day date, update_id long, copies long, late boolean, skewed boolean"
-AUDIT_KEY = ["received_day", "update_id"]
-AUDIT_COMBINE = {"copies": "sum", "late": "bool_or", "skewed": "bool_or"}
 
+def run_daily_status_events(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the feed; return the accepted updates per event day and default flag."""
+    return _drained(spark, "daily_status_events", source, out_dir, max_files_per_trigger)
 
-def delivery_counts(updates: DataFrame) -> DataFrame:
-    """Deliveries of each update id per receipt day within one micro-batch.
 
-    Applied per batch, without state: copies split over batches land in
-    separate log rows and are summed by the audit view.
-    """
-    return updates.groupBy(F.to_date("received_at").alias("received_day"), "update_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.bool_or(F.col("received_at") > F.col("event_time") + F.expr(f"INTERVAL {LATE_AFTER}")).alias("late"),
-        F.bool_or(F.col("received_at") < F.col("event_time")).alias("skewed"),
-    )
+def run_first_default_alerts(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the feed; return each loan's first default."""
+    return _drained(spark, "default_alerts", source, out_dir, max_files_per_trigger)
 
 
 def run_late_update_audit(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the feed into the delivery log and return the audit per receipt day."""
-    table, checkpoint = _paths(out_dir, "delivery_log")
-    run_to_sink(status_stream(spark, source, max_files_per_trigger), table, checkpoint, "append", per_batch=delivery_counts)
-    return late_update_audit(spark, out_dir)
-
-
-def late_update_audit(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per receipt day: deliveries, redeliveries, late and clock-skewed updates."""
-    table, _ = _paths(out_dir, "delivery_log")
-    per_update = read_summed(spark, table, AUDIT_LOG_SCHEMA, AUDIT_KEY, AUDIT_COMBINE)
-    return (
-        per_update.groupBy("received_day")
-        .agg(
-            F.sum("copies").cast("long").alias("deliveries"),
-            F.sum(F.col("copies") - 1).cast("long").alias("redeliveries"),
-            F.count_if("late").alias("late"),
-            F.count_if("skewed").alias("skewed"),
-        )
-        .orderBy("received_day")
-    )
+    """Drain the feed; return the delivery audit per receipt day."""
+    return _drained(spark, "delivery_audit", source, out_dir, max_files_per_trigger)
 
 
 # --- DuckDB statements of the final results, over a ``status_updates`` view.
@@ -261,51 +259,3 @@ FROM (SELECT CAST(received_at AS DATE) AS received_day, update_id, count(*) AS c
         bool_or(received_at > event_time + INTERVAL 1 HOUR) AS late, bool_or(received_at < event_time) AS skewed
       FROM status_updates GROUP BY 1, 2)
 GROUP BY received_day"""
-
-
-# --- continuous runs ------------------------------------------------------------
-
-# Per job: stream builder, output mode, folder name, optional per-batch step.
-STATUS_STREAMS = {
-    "loan_status": (latest_status_stream, "update", "loan_status", None),
-    "status_counts": (status_counts_stream, "update", "status_counts", None),
-    "daily_status_events": (daily_status_events_stream, "update", "daily_status_events", None),
-    "default_alerts": (first_default_alerts_stream, "update", "default_alerts", None),
-    "delivery_audit": (lambda updates: updates, "append", "delivery_log", delivery_counts),
-}
-
-
-def start_status_stream(
-    spark: SparkSession,
-    name: str,
-    source: str,
-    out_dir: str,
-    processing_time: str = "1 minute",
-    max_files_per_trigger: int | None = None,
-):
-    """Start one feed job with a processing-time trigger and return the
-    running ``StreamingQuery``. It shares checkpoint and table with the
-    ``run_*`` function of the same job, so both can take turns."""
-    build, mode, folder, per_batch = STATUS_STREAMS[name]
-    table, checkpoint = _paths(out_dir, folder)
-    stream = build(status_stream(spark, source, max_files_per_trigger))
-    return run_to_sink(stream, table, checkpoint, mode, available_now=False, processing_time=processing_time, per_batch=per_batch)
-
-
-# Keyed tables that can be compacted: folder, schema and key.
-KEYED_TABLES = {
-    "loan_status": ("loan_status", LATEST_SCHEMA, ["loan_id"]),
-    "status_counts": ("status_counts", COUNTS_SCHEMA, ["loan_status"]),
-    "daily_status_events": ("daily_status_events", DAILY_SCHEMA, ["event_day", "default_flag"]),
-    "default_alerts": ("default_alerts", ALERT_SCHEMA, ["loan_id"]),
-}
-
-
-def compact(spark: SparkSession, name: str, out_dir: str) -> int | None:
-    """Snapshot one status table so that reads skip older batches."""
-    if name == "delivery_audit":
-        table, _ = _paths(out_dir, "delivery_log")
-        return compact_summed(spark, table, AUDIT_LOG_SCHEMA, AUDIT_KEY, AUDIT_COMBINE)
-    folder, schema, key = KEYED_TABLES[name]
-    table, _ = _paths(out_dir, folder)
-    return compact_keyed(spark, table, schema, key)

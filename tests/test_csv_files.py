@@ -8,7 +8,8 @@ import tempfile
 import pytest
 
 from creditlens.operators import cleaning
-from creditlens.sources.csv_files import read_loan_csv
+from creditlens.sources.csv_files import load_loans, read_loan_csv
+from creditlens.sources.sinks import write_table
 
 # Made-up loan rows for the test, with spaced headers and dirty values.
 CSV = """Loan ID, Customer ID ,Current Loan Amount,Term,Credit Score,Purpose,Issue-Date,Monthly Debt
@@ -64,3 +65,27 @@ def test_select_by_type(spark):
     df = spark.createDataFrame([(1.0, "a", 2)], "x double, s string, n int")
     assert cleaning.select_by_type(df, "numeric").columns == ["x", "n"]
     assert cleaning.select_by_type(df, "categorical").columns == ["s"]
+
+
+def test_loans_load_from_the_first_location_whatever_their_column_order(spark):
+    # Made-up loans: two files with different column orders and no issue date.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "a.csv"), "w") as fh:
+        fh.write('loan_id,customer_id,term,purpose,home_ownership\nL1,C1,36.0," car, \nused ",Rent\n')
+    with open(os.path.join(folder, "b.csv"), "w") as fh:
+        fh.write("Home Ownership,purpose,Term,customer_id,loan_id\nOwn,NA,60.0,C2,L2\n")
+    rows = {r.loan_id: r for r in load_loans(spark, [folder + "/missing", folder]).collect()}
+    assert set(rows) == {"L1", "L2"} and rows["L2"].home_ownership == "Own" and rows["L2"].purpose is None
+    assert rows["L1"].purpose == " car, \nused " and rows["L1"].term_months == 36.0 and rows["L2"].term_months == 60.0
+    assert all(r.issue_date.year == 2021 and r.issue_month == str(r.issue_date)[:7] for r in rows.values())
+    with pytest.raises(FileNotFoundError, match="missing.*other"):
+        load_loans(spark, [folder + "/missing", folder + "/other"])
+
+
+def test_csv_reports_keep_every_value(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [(" x ", 1.5), ('line\nbreak, "quoted"', None), (None, 2.0), ("", 3.0)]
+    texts = write_table(spark.createDataFrame(rows, "k string, v double"), folder + "/texts", fmt="csv", single_file=True)
+    assert sorted(map(tuple, texts.collect()), key=repr) == sorted(rows, key=repr)
+    single = write_table(spark.createDataFrame([(None,)], "v double"), folder + "/single", fmt="csv")
+    assert single.collect() == [(None,)]

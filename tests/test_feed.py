@@ -7,6 +7,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from creditlens.plans import stages
 from creditlens.sources import csv_feed
@@ -105,3 +106,9 @@ def test_lines_of_a_file_without_header_are_rejected(spark):
     assert {("headless.csv", 2, "field_count"), ("headless.csv", 3, "field_count")} <= rejects
     parsed = csv_feed.parse_feed(feed).filter("feed_file = 'headless.csv'")
     assert parsed.count() == 0
+
+
+def test_a_very_long_quoted_field_is_one_field(spark):
+    text = 'a,"' + 'x,""' * 25_000 + '",b'
+    df = spark.createDataFrame([(text,)], "line string").select(csv_feed.split_csv_line(F.col("line")).alias("f"))
+    assert df.first().f == ["a", 'x,"' * 25_000, "b"]

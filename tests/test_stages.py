@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from creditlens.plans import stages
+from creditlens.sources.tables import read_loan_book
 from tests.conftest import data_dir
 
 
@@ -65,3 +66,19 @@ def test_month_partitioned_features_prune(spark):
     flat = spark.read.parquet(os.path.join(out, "clean_loans"))
     assert one.count() == flat.filter("date_format(issue_date, 'yyyy-MM') = '2022-03'").count()
     assert feats.columns[-1] == "issue_month"
+
+
+def test_a_grown_loan_book_is_scored_whole_and_earlier_tables_still_read(spark):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    book = read_loan_book(spark, data_dir("sf0.001"))
+    book.limit(300).write.parquet(f"{tables}/loan_book.parquet")
+    clean = stages.clean_loan_book_job(spark, tables)
+    first = stages.score_portfolio_job(spark, tables)
+    assert first.count() == 300
+    path = stages.current_model(spark, tables)
+    assert stages.current_model(spark, tables) == path
+    book.limit(500).write.mode("append").parquet(f"{tables}/loan_book.parquet")
+    spark.catalog.refreshByPath(tables)
+    assert stages.clean_loan_book_job(spark, tables).count() == stages.score_portfolio_job(spark, tables).count() == 800
+    assert stages.current_model(spark, tables) != path
+    assert clean.count() == first.count() == 300

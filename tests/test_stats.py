@@ -19,15 +19,13 @@ def _frame(spark, rng, groups=3, n=2000):
     return spark.createDataFrame(rows, "g string, v double"), rows
 
 
-@pytest.mark.parametrize("method", ["histogram", "buckets"])
-def test_exact_quantiles_match_numpy(spark, method):
+@pytest.mark.parametrize("accuracy", [stats.SKETCH_ACCURACY, 40])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(stats, "SKETCH_ACCURACY", accuracy)
     rng = np.random.default_rng(7)
     df, rows = _frame(spark, rng)
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    if method == "histogram":
-        got = stats.exact_quantiles(df, ["g"], "v", probs).collect()
-    else:
-        got = stats.bucketed_quantiles(df.filter(F.col("v").isNotNull()), ["g"], "v", probs, buckets=16).collect()
+    got = stats.exact_quantiles(df, ["g"], "v", probs).collect()
     got = {r["g"]: r for r in got}
     assert "empty" not in got
     for g in ("g0", "g1", "g2"):

@@ -118,6 +118,27 @@ def test_late_older_event_never_overwrites(spark):
     assert counts == {"Current": 1, "Charged Off": 1, "Late (31-120 days)": 1}
 
 
+def test_old_copies_future_events_and_feeds_without_defaults(spark):
+    # Made-up updates: one is delivered again after eight days, one claims to come from the future.
+    t0 = dt.datetime(2024, 1, 1, 12, 0, 0)
+    days = lambda n: t0 + dt.timedelta(days=n)
+    rows = [
+        (1, "L1", "Current", t0, t0, "servicing"),
+        (2, "L2", "Current", days(150), days(1), "servicing"),
+        (3, "L3", "Current", days(2), days(3), "servicing"),
+        (1, "L1", "Current", t0, days(8), "servicing"),
+        (4, "L4", "Fully Paid", days(3), days(37), "servicing"),
+        (5, "L5", "Fully Paid", days(3), days(39), "servicing"),
+    ]
+    feed, out = _scratch() + "/feed", _scratch()
+    land_in_order(spark.createDataFrame(rows, STATUS_UPDATES_SCHEMA), "received_at", 6, feed)
+    counts = {r.loan_status: r.updates for r in sf.run_status_counts(spark, feed, out, 1).collect()}
+    assert counts == {"Current": 3, "Fully Paid": 2}
+    daily = {(r.event_day - t0.date()).days: r.updates for r in sf.run_daily_status_events(spark, feed, out, 1).collect()}
+    assert daily == {0: 1, 150: 1, 2: 1, 3: 1}
+    assert sf.run_first_default_alerts(spark, feed, out, 1).count() == 0
+
+
 def test_incremental_features_equal_full_rebuild(spark):
     tables = data_dir("odd")
     loans = read_loan_book(spark, tables)
@@ -157,7 +178,7 @@ def test_compaction_keeps_the_table(spark):
     got = sf.run_latest_loan_status(spark, feed, out).toPandas()
     assert_same_rows(got, refresh.latest_status(u).toPandas())
     assert sf.compact(spark, "loan_status", out) > first
-    assert_same_rows(sf.loan_status_table(spark, out).toPandas(), refresh.latest_status(u).toPandas())
+    assert_same_rows(sf.status_table(spark, "loan_status", out).toPandas(), refresh.latest_status(u).toPandas())
 
 
 def test_vintage_curve_small(spark):
