@@ -3,20 +3,16 @@
 Jobs write their tables below one shared root: the folder the cluster
 names in ``spark.checkpoint.dir``. It must be shared storage (HDFS, S3,
 a network mount) so that any executor, and any rerun after a lost
-executor, sees the same files. Only a local-mode session without that
-setting gets a private scratch folder, as in tests and notebooks.
+executor, sees the same files.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
 
 def build_session(app_name: str = "creditlens", master: str | None = None, **conf: str) -> SparkSession:
     """A session with the settings the jobs are tuned for.
@@ -48,24 +44,11 @@ def build_session(app_name: str = "creditlens", master: str | None = None, **con
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    A local-mode session without the setting gets a fresh scratch folder
-    (made once per session); a cluster session without it is an error,
-    because a machine-local folder is not visible to other executors.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``; a session without it can't run jobs that write."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="creditlens-")
-        spark.sparkContext.setCheckpointDir(_LOCAL_ROOTS[key])
-    return _LOCAL_ROOTS[key]
+    return root.rstrip("/")
 
 
 def default_output_dir(spark: SparkSession, tables_dir: str) -> str:
