@@ -291,7 +291,8 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     stays = named.eqNullSafe(F.col("first"))
     # Rows to drop, and those to keep only one of.
     marked = rows.join(first, "root").select(F.col("key").alias("marked_key"), F.col("copy").alias("marked_copy"), stays.alias("once"), "times")
-    marked = saved(marked.filter("not once or times > 1").drop("times"), "duplicates")
+    # Their number grows with the corpus, so they are never broadcast.
+    marked = saved(marked.filter("not once or times > 1").drop("times"), "duplicates").hint("merge")
     source = docs.select(F.struct("*").alias("row"), F.col(f"`{key}`").alias("key"), F.unhex(F.md5(F.col(f"`{text}`").cast("string"))).alias("copy"))
     same = F.col("copy").eqNullSafe(F.col("marked_copy")) & F.col("key").eqNullSafe(F.col("marked_key"))
     single = source.join(marked, same, "left_anti")
