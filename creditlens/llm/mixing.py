@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-The words of the mix are dealt out in equal blocks. Sources, and then the
-shards of each source, win blocks by highest quotients. Within a shard the
-documents are put in a seeded order, and the blocks are taken from it.
+The words of the mix are dealt out one by one, so that the smallest source
+gets its share in a corpus of any size. Sources, and then the shards of each
+source, win words by highest quotients. Within a shard the documents are put
+in a seeded order, and the words are taken from it.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 from creditlens.llm.scratch import saved
 from creditlens.llm.text import NOT_SPACE, find_words, map_texts
 
-BLOCKS = 1_000_000
-
 
 def shards_of(size: int) -> int:
     """Number of shards of a source; shards and their size both grow with the root of its words, so neither gets out of hand."""
@@ -105,27 +104,26 @@ def mix_sources(
     found.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     sizes = [r["size"] for r in found]
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(found))], repeats)
-    block = max(1, sum(sizes) // BLOCKS)
-    blocks = apportion(targets, round(sum(targets) / block), [repeats * size // block for size in sizes])
+    words = apportion(targets, round(sum(targets)), [repeats * size for size in sizes])
     plan = [
         (r["source"], r["size"], float(target), shards_of(r["size"]), won)
-        for r, target, won in zip(found, targets, blocks)
+        for r, target, won in zip(found, targets, words)
     ]
     spark = docs.sparkSession
-    by_source = spark.createDataFrame(plan, "of string, source_size bigint, target double, shards bigint, blocks bigint")
+    by_source = spark.createDataFrame(plan, "of string, source_size bigint, target double, shards bigint, words bigint")
     order = F.xxhash64("key", F.lit(seed))
     placed = sized.join(by_source, F.col("source").eqNullSafe(F.col("of")))
     placed = placed.withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64("order", "size"), "shards"))
 
     held: dict = {}
-    for r in placed.groupBy("of", "blocks", "shard").agg(F.sum("size").alias("size")).collect():
-        held.setdefault((r["of"], r["blocks"]), []).append((r["shard"], r["size"]))
+    for r in placed.groupBy("of", "words", "shard").agg(F.sum("size").alias("size")).collect():
+        held.setdefault((r["of"], r["words"]), []).append((r["shard"], r["size"]))
     quotas = []
     for (name, won), shards in held.items():
         shards.sort()
-        most = [repeats * size // block for _, size in shards]
+        most = [repeats * size for _, size in shards]
         for (shard, size), quota in zip(shards, apportion([size for _, size in shards], won, most)):
-            quotas.append((name, shard, size, quota * block))
+            quotas.append((name, shard, size, quota))
     by_shard = spark.createDataFrame(quotas, "name string, number bigint, shard_size bigint, quota bigint")
     same = F.col("of").eqNullSafe(F.col("name")) & (F.col("shard") == F.col("number"))
     before = Window.partitionBy("of", "shard").orderBy("order", "key", "size").rowsBetween(Window.unboundedPreceding, -1)

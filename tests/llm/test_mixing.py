@@ -49,6 +49,14 @@ def test_the_mix_keeps_its_targets_and_limits(spark):
     assert again["taken"].tolist() == found.sort_values("id")["taken"].tolist()
 
 
+def test_small_sources_keep_their_share_of_a_large_corpus(spark):
+    large = spark.range(60).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), F.repeat(F.lit("w "), 100_000).alias("text"))
+    small = spark.createDataFrame([(100, "b", "w"), (101, "c", "w w w"), (102, "c", "w w")], "doc_id long, source string, text string")
+    taken = {r.doc_id: r.taken for r in mixed(large.union(small), (5, 2, 1)).select("doc_id", "taken").collect()}
+    assert {i: taken.get(i) for i in (100, 101, 102)} == {100: 3, 101: 9, 102: 6}
+    assert sum(taken.values()) == 6_000_006
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = mix_sources(odd_docs, (5, 2, 1))
     assert found.count() == odd_docs.count()
