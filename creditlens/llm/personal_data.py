@@ -30,13 +30,25 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, text: string, before: string>>"
 _PART = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-# Words with an at sign or at least seven digits, without closing punctuation.
-_CANDIDATE = r"(?<!\S)[^\s@0-9]*+(?:@|[0-9](?:[^\s0-9]*+[0-9]){6})(?:\S*[^\s.,;:!?)\]'\"])?"
+# What may stand between the digit groups of one number: single spaces, brackets, hyphens, dots and slashes.
+_JOIN = r"(?:\x20?[-\u2013./()]){0,3}+\x20?+"
+_SEVEN = rf"[0-9](?:{_JOIN}[0-9]){{6}}"
+# Digit groups with seven digits or more (a first group of nine is a number of
+# its own), four groups with dots, and words with an at sign or at least seven
+# digits; all without closing punctuation.
+_CANDIDATE = (
+    rf"(?:(?<![\p{{L}}\p{{N}}])(?:\+?\(?(?={_SEVEN})[0-9]{{1,8}}+(?![0-9])(?:{_JOIN}[0-9]++)++|[0-9]++(?:\.[0-9]++){{3}})"
+    r"|(?<!\S)(?:[^\s@]*+@|[^\s@0-9]*+[0-9](?:[^\s0-9]*+[0-9]){6}))"
+    r"(?:\S*[^\s.,;:!?)\]'\"])?"
+)
 ROUNDS = 3
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Start, end, text and the word before each match, counted in characters."""
+    """Start, end, text and the word before each match, counted in characters.
+
+    Matches with no word between them are a list, and share the word before the first.
+    """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     kind = "struct<at: bigint, found: array<struct<start: bigint, end: bigint, text: string, before: string>>>"
     state = F.struct(F.lit(0).alias("at"), F.array().alias("found")).cast(kind)
@@ -44,7 +56,9 @@ def _matches(text: Column, pattern: str) -> Column:
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["match"])
-        before = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(40)), r"([\p{L}\p{N}_-]+)[^\p{L}\p{N}]*$", 1))
+        word = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(40)), r"([\p{L}\p{N}_-]+)[^\p{L}\p{N}]*$", 1))
+        listed = pair["gap"].rlike(r"^[^\p{L}\p{N}]{0,40}$")
+        before = F.when(listed, F.coalesce(F.try_element_at(state["found"], F.lit(-1))["before"], F.lit(""))).otherwise(word)
         one = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("text"), before.alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found")).cast(kind)
 
@@ -116,13 +130,13 @@ def personal_data(docs: DataFrame, keep: list[str], text: str = "text", trust: f
     Both list kind, start and end (characters counted from 0, end
     exclusive) by kind and then by start. ``known`` has the matches of the
     fixed patterns, ``spans`` also what learned contexts add: words with an
-    at sign or many digits, behind a word that at least ``support``
-    identifiers follow, of which ``trust`` or more are of one kind. They
-    never touch a known match. A null or empty text has no spans.
+    at sign or many digits, and numbers in groups, behind a word that at
+    least ``support`` identifiers follow, of which ``trust`` or more are of
+    one kind. They never touch a known match. A null or empty text has no spans.
     """
     body = F.coalesce(F.col(f"`{text}`").cast("string"), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), body.alias("text"))
-    maybe = F.when(F.col("text").rlike("@|[0-9][^\\s]{6}"), _matches(F.col("text"), _CANDIDATE))
+    maybe = F.when(F.col("text").rlike(rf"@|[0-9]\S{{6}}|{_SEVEN}"), _matches(F.col("text"), _CANDIDATE))
     rows = rows.select("row", F.concat(*[_of_kind(kind, F.col("text")) for kind in KINDS]).alias("known"), maybe.alias("maybe"))
     free = F.filter("maybe", lambda m: ~F.exists("known", lambda k: (m["start"] < k["end"]) & (k["start"] < m["end"])))
     rows = saved(rows.select(F.monotonically_increasing_id().alias("number"), "row", "known", free.alias("maybe")), "identifiers")

@@ -49,6 +49,25 @@ def test_contexts_reveal_numbers_without_a_known_form(spark):
     assert extra == {100: [("phone", 15, 27)]}
 
 
+def test_contexts_reveal_spaced_numbers_and_lists(spark):
+    rows = [(i, f"{' '.join(prose(i, 9))} telephone: +1 (414) 555-{1000 + i}. e-mail: a{i}@lo.de. invoice {10_000_000 + i}") for i in range(30)]
+    cases = {
+        "ba telephone 414 555 9999, lo": "ba telephone [phone], lo",
+        "ba telephone 030 123 45 67.": "ba telephone [phone].",
+        "ba telephone (414) 555-9999 lo": "ba telephone [phone] lo",
+        "ba telephone 030-12345 67 lo": "ba telephone [phone] lo",
+        "ba telephone 4145559999 12 lo": "ba telephone [phone] 12 lo",
+        "ba telephone 4145559999, 4145558888 / 414 555 7777; lo": "ba telephone [phone], [phone] / [phone]; lo",
+        "ba telephone +1 414 555 1234, 414 555 8888 lo": "ba telephone [phone], [phone] lo",
+        "ba e-mail anna1@müller.de, 2bo@müller.de": "ba e-mail [email], [email]",
+        "ba telephone 414 lo 555 9999": "ba telephone 414 lo 555 9999",
+        "invoice 414 555 8888, 4145558888": "invoice 414 555 8888, 4145558888",
+    }
+    rows += list(enumerate(cases, 100))
+    clean = {r.doc_id: r.text for r in masked(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id >= 100").collect()}
+    assert {text: clean[i] for i, text in enumerate(cases, 100)} == cases
+
+
 def test_masking(spark):
     rows = [(1, "é a@b.cd and +1 414 555 7134!"), (2, "nothing"), (3, None), (4, "a@1.2.3.4 x")]
     clean = {r.doc_id: r.text for r in masked(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
