@@ -28,8 +28,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return without_near_duplicates(docs)
+    """One document of each group of near copies, which have four fifths of their runs of five words in common."""
+    return without_near_duplicates(docs, width=5)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

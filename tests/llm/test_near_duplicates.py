@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from creditlens.llm.components import connected_components
 from creditlens.llm.near_duplicates import linked_sets, near_duplicates, without_near_duplicates
 from tests.llm.conftest import prose
@@ -86,6 +87,15 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_the_pipeline_compares_runs_of_five_words(spark):
+    words = [f"w{i}" for i in range(200)]
+    # Five edits leave 82% of the runs of four words in common, but 77% of those of five.
+    edited = [f"edit{i}" if i % 40 == 20 else word for i, word in enumerate(words)]
+    rows = [(1, " ".join(words)), (2, " ".join(edited)), (3, " ".join([*words[:-1], "end"]))]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     found = near_duplicates(odd_docs).collect()
     assert len(found) == odd_docs.count()
