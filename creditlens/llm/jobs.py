@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,11 @@ from creditlens.llm.near_duplicates import near_duplicates
 from creditlens.llm.personal_data import KINDS as PERSONAL
 from creditlens.llm.personal_data import personal_data
 from creditlens.llm.quality_classifier import quality_scores
+from creditlens.llm.scratch import saved
 from creditlens.llm.secrets import KINDS, find_secrets, fit_secrets
 from creditlens.llm.toxicity import fit_toxicity, toxicity_scores
 from creditlens.llm.url_reputation import path_of, url_verdicts
+from creditlens.llm.vector_codes import encode, fit_codebooks, whole_vectors
 from creditlens.llm.web_archive import read_captures, write_archives
 from creditlens.session import checkpoint_root
 from creditlens.sources import table_path
@@ -155,3 +158,19 @@ def personal_data_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data(_table(spark, tables_dir, "documents"), ["doc_id"])
     counts = [_number_of(kind, "known") for kind in PERSONAL]
     return found.select("row.doc_id", *counts, F.sha2(_joined(F.col("known")), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which short code stands for each embedding, and how much is lost by it, here and over its label?
+
+    ``codebooks_sha256`` is the digest of all codebook numbers by part,
+    entry and component, joined by commas.
+    """
+    vectors = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding", "label")
+    whole = whole_vectors(vectors, "embedding")
+    books = fit_codebooks(whole, "vec_id")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    coded = saved(encode(whole, books).select("row.vec_id", "code", "error", "row.label"), "codes")
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    coded = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
