@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditlens.llm.decontamination import benchmark_matches, hit_words
+from creditlens.llm.fingerprints import fingerprint_groups
 from creditlens.llm.line_quality import fit_lines, judge_lines
 from creditlens.llm.mixing import mix_sources
 from creditlens.llm.near_duplicates import near_duplicates
@@ -174,3 +175,8 @@ def vector_codes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
     coded = coded.join(by_label, F.col("label").eqNullSafe(F.col("same")))
     return coded.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def fingerprint_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have nearly the same fingerprint as others?"""
+    return fingerprint_groups(_table(spark, tables_dir, "documents"))
