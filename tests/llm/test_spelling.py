@@ -62,6 +62,6 @@ def test_variants_equal_those_of_all_pairs(spark, block):
 
 def test_odd_rows(spark, odd_docs, no_docs):
     texts = [r.text for r in odd_docs.select("text").collect()]
-    assert {tuple(r) for r in spelling_variants(odd_docs, least=1).collect()} == _expected(texts, least=1)
+    assert {tuple(r) for r in spelling_variants(odd_docs, shortest=11, least=1).collect()} == _expected(texts, 11, 1)
     assert spelling_variants(no_docs).count() == 0
     assert word_counts(no_docs).count() == 0
