@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from creditlens.plans import analysis_jobs, model_jobs, report_jobs, stages
+from creditlens.plans import analysis_jobs, master_jobs, model_jobs, report_jobs, stages
 from creditlens.session import build_session
 from creditlens.sources.sinks import write_table
 from creditlens.streaming import feature_refresh, status_feed
@@ -31,7 +31,7 @@ STREAMS = {
 
 def _report_jobs() -> dict:
     jobs = {}
-    for module in (report_jobs, analysis_jobs, model_jobs):
+    for module in (report_jobs, analysis_jobs, model_jobs, master_jobs):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_"):
                 jobs[name[: -len("_job")]] = getattr(module, name)

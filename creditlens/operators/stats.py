@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditlens.config import BOUNDED_KEYS, CORRELATION_COLUMNS, MODEL_NUMERIC, NUMERIC_INPUTS
+from creditlens.config import BOUNDED_KEYS, CORRELATION_COLUMNS, MODEL_CATEGORICAL, MODEL_NUMERIC, NUMERIC_INPUTS
 from creditlens.operators.features import FEATURES_CTE as _CTE
 from creditlens.operators.moments import task_moments
+from creditlens.sources.sinks import saved
 
 
 # A sketched quantile's rank is off by at most one row in this many.
@@ -200,7 +201,7 @@ def box_plot_stats(features: DataFrame, col: str = "current_loan_amount", by: st
     group, are joined back to the values and Spark broadcasts them at
     run time when they are small, which a box plot's groups are.
     """
-    values = features.select(by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    values = saved(features.select(by, F.col(col).cast("double").alias("_v")).filter(F.col("_v").isNotNull()), "box-values")
     q = exact_quantiles(values, [by], "_v", [0.25, 0.5, 0.75]).select(
         by, "values", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
@@ -290,6 +291,56 @@ def exact_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return sizes.join(at, "feature").select("feature", "non_null", middle.alias("median"))
 
 
+def exact_cuts(df: DataFrame, cols: Sequence[str], parts: int = 10) -> dict[str, list[float]]:
+    """The values that cut each column into ``parts`` of equal size; columns without values have none.
+
+    Cut k is the value at rank floor(k * m / parts) + 1 of the m non-null
+    values. With c values at most v, the part ceil(parts * c / m) of v is
+    1 plus the number of cuts up to v, so equal values share a part.
+    """
+    typed = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    slack = 3 / SKETCH_ACCURACY
+    around = lambda c, move: F.percentile_approx(c, [min(k / parts + move, 1.0) for k in range(1, parts)], SKETCH_ACCURACY)
+    found = typed.agg(*[F.struct(F.count(c).alias("n"), around(c, -slack).alias("low"), around(c, slack).alias("high")).alias(c) for c in cols]).first()
+    cuts = {c: list(found[c]["low"]) if found[c]["n"] else [] for c in cols}
+    # Where both ends of a bracket are equal, the cut is known: columns with few distinct values need no second look.
+    wide = [(c, k) for c in cols for k in range(len(cuts[c])) if found[c]["low"][k] != found[c]["high"][k]]
+    if wide:
+        below = typed.agg(*[F.count_if(F.col(c) < found[c]["low"][k]) for c, k in wide]).first()
+        slots = []
+        for (c, k), n in zip(wide, below):
+            rank = (k + 1) * found[c]["n"] // parts + 1 - n
+            slot = F.struct(F.lit(c).alias("feature"), F.lit(k).alias("cut"), F.col(c).alias("_v"), F.lit(rank).alias("_low"))
+            slots.append(F.when(F.col(c).between(found[c]["low"][k], found[c]["high"][k]), slot))
+        inside = typed.select(F.inline(F.array_compact(F.array(*slots))))
+        for row in _values_at(inside, ["feature", "cut"]).collect():
+            cuts[row["feature"]][row["cut"]] = row["_at"]
+    return cuts
+
+
+def information_value(
+    features: DataFrame, numeric: Sequence[str] = MODEL_NUMERIC, text: Sequence[str] = MODEL_CATEGORICAL, label: str = "default_flag"
+) -> DataFrame:
+    """Per model input, its number of bins and how strongly these separate defaults from other loans.
+
+    A numeric input has ten bins of equal size (fewer where values
+    repeat), a text input one for each text, and nulls are a bin of their
+    own. With the shares p of all defaults and q of all other loans in a
+    bin, each count raised by a half, the value is the sum of
+    (p - q) * ln(p / q); null if all loans have the same label.
+    """
+    rows = saved(features.select(*numeric, *text, F.col(label).cast("int").alias("_bad")), "inputs")
+    total = rows.agg(F.count_if(F.col("_bad") == 1).alias("bad"), F.count_if(F.col("_bad") == 0).alias("good")).first()
+    bins = {c: F.col(c).cast("string") for c in text}
+    for c, cuts in exact_cuts(rows, numeric).items():
+        upto = sum(((F.col(c) >= cut).cast("int") for cut in cuts), F.lit(0))
+        bins[c] = F.when(F.col(c).isNotNull(), upto.cast("string"))
+    long = rows.select("_bad", F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), b.alias("bin")) for c, b in bins.items()])))
+    counts = long.groupBy("feature", "bin").agg(F.count_if(F.col("_bad") == 1).alias("d"), F.count_if(F.col("_bad") == 0).alias("g"))
+    p, q = (F.col("d") + 0.5) / (total["bad"] or None), (F.col("g") + 0.5) / (total["good"] or None)
+    return counts.groupBy("feature").agg(F.count("*").alias("bins"), F.sum((p - q) * F.log(p / q)).alias("information_value"))
+
+
 def imputation_constants(df: DataFrame, cols: Sequence[str] = MODEL_NUMERIC) -> list[dict]:
     """Median, then mean and population deviation after median filling.
 
@@ -299,6 +350,7 @@ def imputation_constants(df: DataFrame, cols: Sequence[str] = MODEL_NUMERIC) ->
     out. Returns one dict per column in ``cols`` order.
     """
     names = [c for c in cols if c in df.columns]
+    df = saved(df.select(*names), "numeric") if names else df
     med = {r["feature"]: (r["non_null"], r["median"]) for r in exact_medians(df, names).collect()}
     kept = [c for c in names if c in med]
     if not kept:
@@ -456,3 +508,23 @@ FROM features HAVING count({c}) > 0"""
 
 
 NUMERIC_IMPUTATION_STATS_SQL = _CTE + "\n" + _imputation_sql()
+
+
+def _information_value_sql() -> str:
+    numeric = [
+        f"""SELECT '{c}' AS feature, default_flag, CAST(CASE WHEN {c} IS NOT NULL THEN
+  (10 * count({c}) OVER (ORDER BY {c} RANGE UNBOUNDED PRECEDING) + count({c}) OVER () - 1) // count({c}) OVER () END AS VARCHAR) AS bin FROM features"""
+        for c in MODEL_NUMERIC
+    ]
+    text = [f"SELECT '{c}' AS feature, default_flag, CAST({c} AS VARCHAR) AS bin FROM features" for c in MODEL_CATEGORICAL]
+    return (
+        _CTE
+        + f""",
+long AS ({" UNION ALL ".join(numeric + text)}),
+bins AS (SELECT feature, bin, count(*) FILTER (WHERE default_flag = 1) AS d, count(*) FILTER (WHERE default_flag = 0) AS g FROM long GROUP BY ALL),
+shares AS (SELECT feature, (d + 0.5) / nullif(sum(d) OVER (PARTITION BY feature), 0) AS p, (g + 0.5) / nullif(sum(g) OVER (PARTITION BY feature), 0) AS q FROM bins)
+SELECT feature, count(*) AS bins, sum((p - q) * ln(p / q)) AS information_value FROM shares GROUP BY feature"""
+    )
+
+
+INFORMATION_VALUE_SQL = _information_value_sql()

@@ -7,11 +7,14 @@ no partial table behind for readers of the committed output.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from creditlens.session import checkpoint_root
+
 # Text keeps its outer spaces and line breaks, and null differs from empty text.
 CSV_OPTIONS = {
     "header": True,
@@ -52,3 +55,14 @@ def write_table(
         return read_report(df.sparkSession, path, df.schema)
     writer.format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path).select(*df.columns)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below ``spark.checkpoint.dir`` and read it back.
+
+    For rows that several passes share: they read these few columns and
+    don't repeat the work behind them, also when an executor is lost.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/creditlens/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
