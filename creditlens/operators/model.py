@@ -21,12 +21,13 @@ deviation per numeric feature, and the category levels.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditlens.config import MODEL_CATEGORICAL, MODEL_NUMERIC, SEED, UNKNOWN_LEVEL
@@ -35,7 +36,10 @@ from creditlens.session import checkpoint_root
 from creditlens.sources.tables import LOAN_BOOK_COLUMNS
 
 LABEL = "default_flag"
+# Each look at the hashes cuts the rows it is about into 2**12 buckets, until
+# at most so many rows are left to be ranked one by one.
 _BUCKET_BITS = 12
+_RANKED = 100_000
 
 
 def _quotas(class_rows: dict[int, int], fraction: float) -> dict[int, int]:
@@ -54,70 +58,90 @@ def _quotas(class_rows: dict[int, int], fraction: float) -> dict[int, int]:
     return quota
 
 
+def _straddling(table: list, need: dict[int, int]) -> dict[int, tuple[int, int, int]]:
+    """Per class, the bucket in which the running total passes ``need``: its number, the rows still needed from it, and its size."""
+    found = {}
+    for c in need:
+        before = 0
+        for r in sorted((r for r in table if r["_l"] == c), key=lambda r: r["_b"]):
+            if before + r["_n"] > need[c]:
+                found[c] = (r["_b"], need[c] - before, r["_n"])
+                break
+            before += r["_n"]
+    return found
+
+
 def stratified_split(
     features: DataFrame,
     label: str = LABEL,
     fraction: float = 0.25,
     seed: int = SEED,
     key_cols: Sequence[str] | None = None,
+    ranked: int = _RANKED,
 ) -> DataFrame:
     """Add ``split`` ('train' or 'validation'): ceil(fraction * n) rows held
     out in class proportion, chosen by a seeded hash of the row content.
 
     Rows are ordered within their class by a 64-bit content hash (a second
-    hash breaks ties). The top bits of the hash cut each class into 4096
-    buckets; bucket totals (a few thousand numbers) show which buckets fall
-    entirely below or above the class quota, so most rows are marked by a
-    literal bucket condition, and only the one bucket that straddles the
-    quota is ranked row by row. Identical rows hash alike; if such a
-    group straddles the quota it is split by input partition, so even a
-    very large group of copies is never gathered into one task. The chosen
-    multiset of rows depends only on the seed and the row content.
+    hash breaks ties; both cover the places of nulls). The top bits of the
+    hash cut each class into 4096 buckets; bucket totals (a few thousand
+    numbers) show which buckets fall entirely below or above the class
+    quota, so most rows are marked by a literal condition on the hash. The
+    one bucket that straddles the quota is cut again by the next bits until
+    at most ``ranked`` rows are left in it, and only these are ranked row by
+    row. Identical rows hash alike; if such a group straddles the quota it
+    is split by input partition, so even a very large group of copies is
+    never gathered into one task. The chosen multiset of rows depends only
+    on the seed and the row content.
     """
     keys = [c for c in (key_cols or LOAN_BOOK_COLUMNS) if c in features.columns]
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in keys])
+    lab = F.col(label).cast("int")
     base = features.withColumns(
         {
-            "_h1": F.xxhash64(F.lit(seed), *[F.col(c) for c in keys]),
-            "_h2": F.hash(F.lit(seed + 1), *[F.col(c) for c in keys]).cast("long"),
+            "_h1": F.xxhash64(F.lit(seed), nulls, *[F.col(c) for c in keys]),
+            "_h2": F.hash(F.lit(seed + 1), nulls, *[F.col(c) for c in keys]).cast("long"),
             "_pid": F.spark_partition_id(),
             "_mid": F.monotonically_increasing_id(),
         }
-    ).withColumn("_b", F.shiftright("_h1", 64 - _BUCKET_BITS))
-    # Rows per (label, bucket): at most labels x 4096 rows, so the Spark driver
-    # can take them and work out quotas and straddling buckets itself.
-    table = base.groupBy(F.col(label).cast("int").alias("_l"), "_b").agg(F.count(F.lit(1)).alias("_n")).collect()
+    )
+
+    def buckets(rows: DataFrame, bits: int) -> list:
+        # At most labels x 4096 rows, so the Spark driver can take them.
+        return rows.groupBy(lab.alias("_l"), F.shiftright("_h1", 64 - bits).alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect()
+
+    def at_cut(cut: dict, bits: int) -> Column:
+        """Whether a row lies in the bucket that straddles the quota of its class."""
+        return reduce(lambda a, b: a | b, [(lab == c) & (F.shiftright("_h1", 64 - bits) == cut[c][0]) for c in cut], F.lit(False))
+
+    bits = _BUCKET_BITS
+    table = buckets(base, bits)
     class_rows: dict[int, int] = {}
     for r in table:
         class_rows[r["_l"]] = class_rows.get(r["_l"], 0) + r["_n"]
     quota = _quotas(class_rows, fraction)
-    cut: dict[int, tuple[int, int]] = {}
-    for c in class_rows:
-        before = 0
-        for r in sorted((r for r in table if r["_l"] == c), key=lambda r: r["_b"]):
-            if before + r["_n"] > quota[c]:
-                cut[c] = (r["_b"], quota[c] - before)
-                break
-            before += r["_n"]
-    lab = F.col(label).cast("int")
+    cut = _straddling(table, quota)
+    while bits + _BUCKET_BITS < 64 and any(size > ranked for _, _, size in cut.values()):
+        table = buckets(base.filter(at_cut(cut, bits)), bits + _BUCKET_BITS)
+        cut = _straddling(table, {c: left for c, (_, left, _) in cut.items()})
+        bits += _BUCKET_BITS
+
     below = F.lit(False)
-    straddles = F.lit(False)
     need = F.lit(None).cast("long")
     for c, q in quota.items():
         if c in cut:
-            b, k = cut[c]
-            below = below | ((lab == c) & (F.col("_b") < b))
-            straddles = straddles | ((lab == c) & (F.col("_b") == b))
-            need = F.when(lab == c, F.lit(k).cast("long")).otherwise(need)
+            below = below | ((lab == c) & (F.shiftright("_h1", 64 - bits) < cut[c][0]))
+            need = F.when(lab == c, F.lit(cut[c][1]).cast("long")).otherwise(need)
         elif q > 0:
             below = below | (lab == c)
+    straddles = at_cut(cut, bits)
     settled = base.filter(~straddles).withColumn("_val", below)
-    # The straddling buckets are materialized once (normally about n/4096
-    # rows per class) so that the partition and row ids used below are
+    # The straddling buckets are materialized once so that the partition and row ids used below are
     # fixed even if the input would place rows differently when read again.
     checkpoint_root(features.sparkSession)
     boundary = base.filter(straddles).withColumn("_need", need).checkpoint(eager=True)
-    key = [label, "_b", "_h1", "_h2", "_pid"]
-    by_key = Window.partitionBy(label, "_b").orderBy("_h1", "_h2", "_pid").rowsBetween(Window.unboundedPreceding, -1)
+    key = [label, "_h1", "_h2", "_pid"]
+    by_key = Window.partitionBy(label).orderBy("_h1", "_h2", "_pid").rowsBetween(Window.unboundedPreceding, -1)
     groups = (
         boundary.groupBy(*key, "_need")
         .agg(F.count(F.lit(1)).alias("_kn"))

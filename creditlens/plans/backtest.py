@@ -13,7 +13,7 @@ from creditlens.operators import metrics, model
 from creditlens.sources.sinks import saved
 
 
-def backtest_default_model(features: DataFrame, at_once: int = 2) -> DataFrame:
+def backtest_default_model(features: DataFrame, at_once: int = 4) -> DataFrame:
     """Per issue year but the first: the model fitted on all earlier years, tried on the loans of that year.
 
     The model leaves out the risk segment, which is derived from the

@@ -11,26 +11,37 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from creditlens.session import checkpoint_root
 
-# Text keeps its outer spaces and line breaks, and null differs from empty text.
+# Text keeps its outer spaces and line breaks. Null is an empty field, as BI tools expect, and empty text a pair of quotes.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
-    "nullValue": r"\N",
+    "nullValue": "",
+    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Stands for a pair of quotes while a file is read; no text holds this code point.
+EMPTY_TEXT = "\uffff"
+
 
 def read_report(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """A CSV report that ``write_table`` wrote, with exactly the values and column names it had."""
+    """A CSV report that ``write_table`` wrote, with exactly the values and column names it had.
+
+    Only in a table whose single column is text, null comes back as empty text.
+    """
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
     # Names that differ only by case can't be read, so columns are read by position.
     by_place = StructType([StructField(f"c{i}", f.dataType) for i, f in enumerate(fields)])
-    return spark.read.schema(by_place).options(**CSV_OPTIONS, multiLine=True).csv(path).toDF(*[f.name for f in fields])
+    options = CSV_OPTIONS | {"emptyValue": EMPTY_TEXT, "multiLine": True}
+    found = spark.read.schema(by_place).options(**options).csv(path)
+    text = lambda f: F.when(F.col(f.name) == EMPTY_TEXT, "").otherwise(F.col(f.name))
+    return found.select([text(f).alias(f.name) if f.dataType == StringType() else f.name for f in by_place]).toDF(*[f.name for f in fields])
 
 
 def write_table(
@@ -51,7 +62,9 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
+        # A line can't be empty, so a single column has quotes for null too.
+        alone = {"nullValue": '""'} if len(df.columns) == 1 else {}
+        writer.options(**CSV_OPTIONS | alone).csv(path)
         return read_report(df.sparkSession, path, df.schema)
     writer.format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path).select(*df.columns)

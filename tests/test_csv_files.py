@@ -17,7 +17,7 @@ L1,C1,7200,36 months,700,"car, used",2021-01-15,100
 L2,C2,NA,60 months,#N/A,"the ""best"" car",2021-01-31,200
 
 ,,,,,,,
-L4,C4,1.#QNAN,Short Term,abc,home,2021-02-30,10
+L4,C4,1.#QNAN,Short Term,abc,\\N,2021-02-30,10
 """
 
 
@@ -43,6 +43,7 @@ def test_read_loan_csv(spark):
     assert rows[1].purpose == 'the "best" car' and rows[1].current_loan_amount is None and rows[1].credit_score is None
     assert all(v is None for v in rows[2])
     assert rows[3].current_loan_amount is None and rows[3].credit_score is None and rows[3].issue_date is None
+    assert rows[3].purpose == r"\N"
 
 
 def test_normalize_columns_rejects_collisions(spark):
@@ -87,5 +88,7 @@ def test_csv_reports_keep_every_value(spark):
     rows = [(" x ", 1.5), ('line\nbreak, "quoted"', None), (None, 2.0), ("", 3.0)]
     texts = write_table(spark.createDataFrame(rows, "k string, v double"), folder + "/texts", fmt="csv", single_file=True)
     assert sorted(map(tuple, texts.collect()), key=repr) == sorted(rows, key=repr)
+    # Null is an empty field and empty text a pair of quotes.
+    assert {",2.0", '"",3.0'} <= {r.value for r in spark.read.text(folder + "/texts").collect()}
     single = write_table(spark.createDataFrame([(None,)], "v double"), folder + "/single", fmt="csv")
     assert single.collect() == [(None,)]

@@ -58,6 +58,17 @@ def test_split_sizes_disjoint_and_stable(spark, partitions):
     marks = split.groupBy(*df.columns, "split").count()
     again = model.stratified_split(df.repartition(3)).groupBy(*df.columns, "split").count()
     assert marks.exceptAll(again).count() == 0 and again.exceptAll(marks).count() == 0
+    # Looking at more bits of the hash leaves fewer rows to rank and chooses the same ones.
+    narrowed = model.stratified_split(df, ranked=0).groupBy(*df.columns, "split").count()
+    assert marks.exceptAll(narrowed).count() == 0 and narrowed.exceptAll(marks).count() == 0
+
+
+def test_split_tells_apart_rows_that_differ_in_the_place_of_a_null(spark):
+    rows = [("a", None, 0)] * 50 + [(None, "a", 0)] * 50
+    df = spark.createDataFrame(rows, "loan_id string, customer_id string, default_flag int")
+    held_out = lambda n: {r[0] for r in model.stratified_split(df.repartition(n)).filter("split = 'validation'").select("loan_id").collect()}
+    # A quarter of the rows comes from one of the two kinds, however the rows are dealt.
+    assert held_out(1) == held_out(7) and len(held_out(3)) == 1
 
 
 def _newton(x, y, w, c=1.0, iters=50):
