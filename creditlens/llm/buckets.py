@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 
 def meetings(members: DataFrame, member: str, limit: int) -> DataFrame:
-    """``members`` with the columns ``meeting``, ``block`` and ``home``; rows alone in their ``bucket`` are left out.
+    """``members`` with the columns ``meeting``, ``block`` and ``home``.
 
-    Every two members of a bucket meet in some group of equal ``bucket``
-    and ``meeting``. A bucket of at most ``limit`` rows is one group. A
-    larger one is dealt into blocks of about ``limit`` rows by the hash of
-    the column ``member``, and every two blocks form a group, so no task
-    ever needs a whole bucket. Members of different blocks meet once.
+    Every two members of a ``bucket`` meet in some group of equal
+    ``bucket`` and ``meeting``. A bucket of at most ``limit`` rows is one
+    group. A larger one is dealt into blocks of about ``limit`` rows by the
+    hash of the column ``member``, and every two blocks form a group, so no
+    task ever needs a whole bucket. Members of different blocks meet once.
     Those of the same block meet several times, but only once at ``home``.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    placed = members.join(sizes, "bucket").withColumn("blocks", F.ceil(F.col("members") / limit))
+    # Few buckets are this large, so the join seldom moves the members.
+    crowded = members.groupBy("bucket").agg(F.count("*").alias("members")).filter(F.col("members") > limit)
+    placed = members.join(crowded, "bucket", "left")
+    placed = placed.withColumn("blocks", F.coalesce(F.ceil(F.col("members") / limit), F.lit(1)))
     placed = placed.withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")))
     pair = lambda other: F.least("block", other) * F.col("blocks") + F.greatest("block", other)
     placed = placed.withColumn("meeting", F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), pair)))
