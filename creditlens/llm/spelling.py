@@ -35,13 +35,13 @@ def word_counts(docs: DataFrame, text: str = "text", shortest: int = 7) -> DataF
     A-Z count as lower case; accented letters stay as they are. Null texts have no words.
     """
     pattern = "[a-zÀ-ÿ]{%d,}" % shortest
-    texts = docs.select(F.col(f"`{text}`").cast("string").cast("binary").alias("text")).filter("text is not null")
+    texts = docs.select(F.col(f"`{text}`").cast("string").cast("binary").alias("text"))
 
     def run(batches):
         words, counts = re.compile(pattern), Counter()
         as_batch = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
         for batch in batches:
-            for value in batch.column(0):
+            for value in batch.column(0).drop_null():
                 counts.update(words.findall(value.as_buffer().to_pybytes().lower().decode("utf-8", "replace")))
                 if len(counts) > COUNTED:
                     yield as_batch()
