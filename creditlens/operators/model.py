@@ -95,12 +95,12 @@ def stratified_split(
     on the seed and the row content.
     """
     keys = [c for c in (key_cols or LOAN_BOOK_COLUMNS) if c in features.columns]
-    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in keys])
+    content = [*[F.col(c).isNull() for c in keys], *[F.col(c) for c in keys]]
     lab = F.col(label).cast("int")
     base = features.withColumns(
         {
-            "_h1": F.xxhash64(F.lit(seed), nulls, *[F.col(c) for c in keys]),
-            "_h2": F.hash(F.lit(seed + 1), nulls, *[F.col(c) for c in keys]).cast("long"),
+            "_h1": F.xxhash64(F.lit(seed), *content),
+            "_h2": F.hash(F.lit(seed + 1), *content).cast("long"),
             "_pid": F.spark_partition_id(),
             "_mid": F.monotonically_increasing_id(),
         }
@@ -110,9 +110,12 @@ def stratified_split(
         # At most labels x 4096 rows, so the Spark driver can take them.
         return rows.groupBy(lab.alias("_l"), F.shiftright("_h1", 64 - bits).alias("_b")).agg(F.count(F.lit(1)).alias("_n")).collect()
 
-    def at_cut(cut: dict, bits: int) -> Column:
-        """Whether a row lies in the bucket that straddles the quota of its class."""
-        return reduce(lambda a, b: a | b, [(lab == c) & (F.shiftright("_h1", 64 - bits) == cut[c][0]) for c in cut], F.lit(False))
+    def by_class(values: dict) -> Column:
+        return reduce(lambda rest, c: F.when(lab == c, F.lit(values[c]).cast("long")).otherwise(rest), values, F.lit(None).cast("long"))
+
+    def edge(cut: dict, bits: int) -> Column:
+        """The bucket that straddles the quota of a row's class; all rows come before it if the class is held out whole."""
+        return by_class({c: cut[c][0] if c in cut else 1 << bits for c in quota})
 
     bits = _BUCKET_BITS
     table = buckets(base, bits)
@@ -122,24 +125,18 @@ def stratified_split(
     quota = _quotas(class_rows, fraction)
     cut = _straddling(table, quota)
     while bits + _BUCKET_BITS < 64 and any(size > ranked for _, _, size in cut.values()):
-        table = buckets(base.filter(at_cut(cut, bits)), bits + _BUCKET_BITS)
+        table = buckets(base.filter(F.shiftright("_h1", 64 - bits) == edge(cut, bits)), bits + _BUCKET_BITS)
         cut = _straddling(table, {c: left for c, (_, left, _) in cut.items()})
         bits += _BUCKET_BITS
 
-    below = F.lit(False)
-    need = F.lit(None).cast("long")
-    for c, q in quota.items():
-        if c in cut:
-            below = below | ((lab == c) & (F.shiftright("_h1", 64 - bits) < cut[c][0]))
-            need = F.when(lab == c, F.lit(cut[c][1]).cast("long")).otherwise(need)
-        elif q > 0:
-            below = below | (lab == c)
-    straddles = at_cut(cut, bits)
-    settled = base.filter(~straddles).withColumn("_val", below)
+    # Each condition names the hash once, so that it is computed once.
+    bucket, limit = F.shiftright("_h1", 64 - bits), edge(cut, bits)
+    need = by_class({c: left for c, (_, left, _) in cut.items()})
+    settled = base.filter(bucket != limit).withColumn("_val", bucket < limit)
     # The straddling buckets are materialized once so that the partition and row ids used below are
     # fixed even if the input would place rows differently when read again.
     checkpoint_root(features.sparkSession)
-    boundary = base.filter(straddles).withColumn("_need", need).checkpoint(eager=True)
+    boundary = base.filter(bucket == limit).withColumn("_need", need).checkpoint(eager=True)
     key = [label, "_h1", "_h2", "_pid"]
     by_key = Window.partitionBy(label).orderBy("_h1", "_h2", "_pid").rowsBetween(Window.unboundedPreceding, -1)
     groups = (
