@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def meetings(members: DataFrame, member: str, limit: int) -> DataFrame:
+def meetings(members: DataFrame, member: str, limit: int, alone: bool = True) -> DataFrame:
     """``members`` with the columns ``meeting``, ``block`` and ``home``.
 
     Every two members of a ``bucket`` meet in some group of equal
@@ -15,10 +15,14 @@ def meetings(members: DataFrame, member: str, limit: int) -> DataFrame:
     hash of the column ``member``, and every two blocks form a group, so no
     task ever needs a whole bucket. Members of different blocks meet once.
     Those of the same block meet several times, but only once at ``home``.
+    Members that are alone in their bucket are left out unless ``alone``.
     """
-    # Few buckets are this large, so the join seldom moves the members.
-    crowded = members.groupBy("bucket").agg(F.count("*").alias("members")).filter(F.col("members") > limit)
-    placed = members.join(crowded, "bucket", "left")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
+    if alone:
+        # Few buckets pass the limit, so this join seldom moves the members.
+        placed = members.join(sizes.filter(F.col("members") > limit), "bucket", "left")
+    else:
+        placed = members.join(sizes.filter("members > 1"), "bucket")
     placed = placed.withColumn("blocks", F.coalesce(F.ceil(F.col("members") / limit), F.lit(1)))
     placed = placed.withColumn("block", F.pmod(F.xxhash64(member), F.col("blocks")))
     pair = lambda other: F.least("block", other) * F.col("blocks") + F.greatest("block", other)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.llm.buckets import meetings
 from creditlens.llm.components import connected_components
 from creditlens.llm.scratch import saved
 from creditlens.llm.text import LOWER, NOT_SPACE, Hasher, find_words, map_texts, shingles, text_slices
@@ -25,8 +26,8 @@ from creditlens.llm.text import LOWER, NOT_SPACE, Hasher, find_words, map_texts,
 BANDS = 32
 BAND_WIDTH = 6
 COORDINATES = BANDS * BAND_WIDTH
-# Members of a bucket that one task compares at a time, and shingles of a
-# candidate group that one task holds. Larger ones are cut into blocks.
+# Members of a bucket that form a block, and shingles of a candidate group
+# that one task holds. Larger ones are cut into blocks, of which every two meet.
 BUCKET_BLOCK = 4096
 GROUP_SHINGLES = 2_000_000
 
@@ -202,7 +203,7 @@ def _linked_in_groups(width: int, percent: int):
     return run
 
 
-def _components(docs: DataFrame, key: str, text: str, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+def _components(docs: DataFrame, key: str, text: str, width: int, percent: int, bucket_block: int = BUCKET_BLOCK) -> tuple[DataFrame, DataFrame]:
     """The rows as ``key``, ``copy`` (the text's digest) and ``n_shingles``, and the component of every text that has shingles.
 
     A component is named by ``root``, the digest of one of its texts, and
@@ -222,17 +223,14 @@ def _components(docs: DataFrame, key: str, text: str, width: int, percent: int)
         lambda i: F.xxhash64(i, F.substring("sketch", i * BAND_WIDTH + 1, F.lit(BAND_WIDTH))),
     )
     member = texts.select("copy", F.explode(bands).alias("bucket"))
-    shared = member.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    blocks = F.ceil(F.col("members") / BUCKET_BLOCK)
-    member = member.join(shared, "bucket").select("copy", "bucket", F.pmod(F.xxhash64("copy", "bucket"), blocks).alias("block"))
     # At a similarity of 0.8 a signature agrees in 0.8 of its bytes, give or
     # take 0.03; four such deviations below still count as a candidate.
     share = percent / 100
     least = int(COORDINATES * (share - 4 * (share * (1 - share) / COORDINATES) ** 0.5))
-    member = member.join(texts.select("copy", "sketch"), "copy").select("bucket", "block", "copy", "sketch")
-    member = member.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    met = meetings(member, "copy", bucket_block, alone=False).join(texts.select("copy", "sketch"), "copy")
+    met = met.select("bucket", "meeting", "copy", "sketch").repartition("bucket", "meeting").sortWithinPartitions("bucket", "meeting")
     binary = "a binary, b binary"
-    groups = connected_components(member.mapInArrow(_alike_in_buckets(least), binary))
+    groups = connected_components(met.mapInArrow(_alike_in_buckets(least), binary))
 
     groups = saved(groups.join(texts.drop("sketch").withColumnRenamed("copy", "node"), "node"), "groups")
     sizes = groups.groupBy("root").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("blocks"))
@@ -252,7 +250,9 @@ def _components(docs: DataFrame, key: str, text: str, width: int, percent: int)
     return rows.select("key", "copy", "n_shingles"), found.join(smallest, "root").select("copy", "root", "component_id")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4, percent: int = 80) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4, percent: int = 80, bucket_block: int = BUCKET_BLOCK
+) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
     Words are separated by ASCII whitespace and compared with A-Z in lower
@@ -268,7 +268,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     key is never the smallest unless all keys of the component are null.
     Other columns are ignored.
     """
-    rows, found = _components(docs, key, text, width, percent)
+    rows, found = _components(docs, key, text, width, percent, bucket_block)
     component_id = F.when(F.col("n_shingles") == 0, F.col("key")).otherwise(F.col("component_id"))
     return rows.join(found, "copy", "left").select(
         F.col("key").alias(key),

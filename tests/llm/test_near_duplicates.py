@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_near_duplicates
@@ -74,12 +75,13 @@ def _corpus():
     return [(i, text) for i, text in enumerate(texts)]
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("bucket_block", [2, 4096])
+def test_groups_equal_those_of_all_pairs(spark, bucket_block):
     rows = _corpus()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     sets = {i: _shingles(text) for i, text in rows}
     expected = _roots(sets, [(i, j) for i in sets for j in range(i) if _linked(sets[i], sets[j])])
-    found = {r.doc_id: r for r in near_duplicates(docs).collect()}
+    found = {r.doc_id: r for r in near_duplicates(docs, bucket_block=bucket_block).collect()}
     assert {i: r.component_id for i, r in found.items()} == expected
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in sets.items()}
     assert all(r.kept == (i == expected[i]) for i, r in found.items())
