@@ -83,7 +83,7 @@ def stratified_split(
     out in class proportion, chosen by a seeded hash of the row content.
 
     Rows are ordered within their class by a 64-bit content hash (a second
-    hash breaks ties; both cover the places of nulls). The top bits of the
+    hash, which also covers the places of nulls, breaks ties). The top bits of the
     hash cut each class into 4096 buckets; bucket totals (a few thousand
     numbers) show which buckets fall entirely below or above the class
     quota, so most rows are marked by a literal condition on the hash. The
@@ -95,12 +95,12 @@ def stratified_split(
     on the seed and the row content.
     """
     keys = [c for c in (key_cols or LOAN_BOOK_COLUMNS) if c in features.columns]
-    content = [*[F.col(c).isNull() for c in keys], *[F.col(c) for c in keys]]
+    content = [F.col(c) for c in keys]
     lab = F.col(label).cast("int")
     base = features.withColumns(
         {
             "_h1": F.xxhash64(F.lit(seed), *content),
-            "_h2": F.hash(F.lit(seed + 1), *content).cast("long"),
+            "_h2": F.hash(F.lit(seed + 1), *[c.isNull() for c in content], *content).cast("long"),
             "_pid": F.spark_partition_id(),
             "_mid": F.monotonically_increasing_id(),
         }
