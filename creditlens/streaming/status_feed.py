@@ -85,10 +85,15 @@ def _accepted_days(updates: DataFrame) -> DataFrame:
     """Event day and default flag of the updates received at most ``ACCEPTED_DELAY_DAYS`` after their event."""
     accepted = F.col("received_at") <= F.col("event_time") + F.expr(f"INTERVAL {ACCEPTED_DELAY_DAYS} DAYS")
     return updates.filter(accepted).select(
-        F.to_date("event_time").alias("event_day"), default_flag("loan_status").alias("default_flag"), "update_id"
+        F.to_date("event_time").alias("event_day"), default_flag("loan_status").alias("default_flag"), "update_id", "received_at"
     )
 
 
+def _once_a_day(rows: DataFrame) -> DataFrame:
+    """One row per update of an event day, with its last receipt."""
+    return rows.groupBy("event_day", "default_flag", "update_id").agg(F.max("received_at").alias("received_at"))
+
+
 def delivery_counts(updates: DataFrame) -> DataFrame:
     """Deliveries of each update id per receipt day within one micro-batch."""
     return updates.groupBy(F.to_date("received_at").alias("received_day"), "update_id").agg(
@@ -134,9 +139,9 @@ STATUS_JOBS = {
     ),
     "daily_status_events": StatusJob(
         "daily_status_events",
-        "event_day date, default_flag int, update_id long",
-        lambda updates: _accepted_days(updates).distinct(),
-        DataFrame.distinct,
+        "event_day date, default_flag int, update_id long, received_at timestamp",
+        lambda updates: _once_a_day(_accepted_days(updates)),
+        _once_a_day,
         _updates_by("event_day", "default_flag"),
     ),
     "default_alerts": StatusJob(
@@ -187,6 +192,20 @@ def status_table(spark: SparkSession, name: str, out_dir: str) -> DataFrame:
     return job.table(read_merged(spark, f"{out_dir.rstrip('/')}/{job.folder}", job.schema, job.merge))
 
 
+def released_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The days of the ``daily_status_events`` table that are final, for reports that must not change later.
+
+    The feed arrives in the order of receipt. Once it has reached the
+    accepted delay after the end of a day, no update of that day counts
+    any more.
+    """
+    job = STATUS_JOBS["daily_status_events"]
+    rows = read_merged(spark, f"{out_dir.rstrip('/')}/{job.folder}", job.schema, job.merge)
+    reached = rows.agg(F.max("received_at")).first()[0]
+    closed = F.date_add("event_day", ACCEPTED_DELAY_DAYS + 1).cast("timestamp") <= F.lit(reached).cast("timestamp")
+    return job.table(rows.filter(closed))
+
+
 def compact(spark: SparkSession, name: str, out_dir: str) -> int | None:
     """Snapshot the job's log so that reads skip older batches."""
     job = STATUS_JOBS[name]

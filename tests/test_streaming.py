@@ -136,6 +136,8 @@ def test_old_copies_future_events_and_feeds_without_defaults(spark):
     assert counts == {"Current": 3, "Fully Paid": 2}
     daily = {(r.event_day - t0.date()).days: r.updates for r in sf.run_daily_status_events(spark, feed, out, 1).collect()}
     assert daily == {0: 1, 150: 1, 2: 1, 3: 1}
+    # The feed has reached day 37, so updates of days 2 and later may still arrive in time.
+    assert [((r.event_day - t0.date()).days, r.updates) for r in sf.released_days(spark, out).collect()] == [(0, 1)]
     assert sf.run_first_default_alerts(spark, feed, out, 1).count() == 0
 
 
