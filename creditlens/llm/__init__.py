@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
-The package travels by value to Python workers, so they need numpy and
-pyarrow but no installed copy of this library.
+The package travels by value to Python workers, so they need numpy,
+pyarrow and (for fingerprints) xxhash, but no installed copy of this library.
 """
 
 import sys
