@@ -42,6 +42,30 @@ _CANDIDATE = (
     r"(?:\S*[^\s.,;:!?)\]'\"])?"
 )
 ROUNDS = 3
+# Characters in each piece of a text whose identifiers are replaced.
+BLOCK = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """What ``use`` makes of ``value``, which is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _steps(items: Column) -> Column:
+    """The powers of two up to the number of items."""
+    return F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(items))) - 1), lambda k: F.pow(F.lit(2), k).cast("int"))
+
+
+def _running(items: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each item joined with all before it, in a number of passes that grows with the logarithm of their number.
+
+    ``join`` gets what is before an item, null for the first ones, and the item.
+    """
+
+    def scan(items: Column) -> Column:
+        return F.aggregate(_steps(items), items, lambda done, step: F.transform(done, lambda x, i: join(F.get(done, i - step), x)))
+
+    return _with(items, scan)
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -50,20 +74,42 @@ def _matches(text: Column, pattern: str) -> Column:
     Matches with no word between them are a list, and share the word before the first.
     """
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    kind = "struct<at: bigint, found: array<struct<start: bigint, end: bigint, text: string, before: string>>>"
-    state = F.struct(F.lit(0).alias("at"), F.array().alias("found")).cast(kind)
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["match"])
+    def measured(pair: Column, i: Column) -> Column:
+        size = F.char_length(pair["match"]).cast("bigint")
         word = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(40)), r"([\p{L}\p{N}_-]+)[^\p{L}\p{N}]*$", 1))
-        listed = pair["gap"].rlike(r"^[^\p{L}\p{N}]{0,40}$")
-        before = F.when(listed, F.coalesce(F.try_element_at(state["found"], F.lit(-1))["before"], F.lit(""))).otherwise(word)
-        one = F.struct(start.alias("start"), end.alias("end"), pair["match"].alias("text"), before.alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found")).cast(kind)
+        listed = (i > 0) & pair["gap"].rlike(r"^[^\p{L}\p{N}]{0,40}$")
+        end = F.char_length(pair["gap"]) + size
+        return F.struct(end.alias("end"), size.alias("size"), pair["match"].alias("text"), F.when(~listed, word).alias("before"))
+
+    def after(last: Column, one: Column) -> Column:
+        end = one["end"] + F.coalesce(last["end"], F.lit(0))
+        return F.struct(end.alias("end"), one["size"], one["text"], F.coalesce(one["before"], last["before"]).alias("before"))
 
     # The last gap has no match behind it.
-    return F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()), state, step, lambda s: s["found"])
+    found = _running(F.transform(F.filter(pairs, lambda p: p["match"].isNotNull()), measured), after)
+    return F.transform(found, lambda m: F.struct((m["end"] - m["size"]).alias("start"), m["end"], m["text"], m["before"]))
+
+
+def _furthest(last: Column, one: Column) -> Column:
+    """The span ``one``, its end moved to the furthest end so far."""
+    return one.withField("end", F.greatest(last["end"], one["end"]))
+
+
+def _apart(spans: Column, known: Column) -> Column:
+    """The spans that touch none of the known ones, each looked up by halving."""
+
+    def lookup(known: Column) -> Column:
+        steps = F.reverse(_steps(known))
+
+        def free(span: Column, steps: Column) -> Column:
+            before = F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(known, n + step - 1)["start"] < span["end"], n + step).otherwise(n))
+            return F.coalesce(F.get(known, before - 1)["end"] <= span["start"], F.lit(True))
+
+        return _with(steps, lambda steps: F.filter(spans, lambda span: free(span, steps)))
+
+    by_start = F.array_sort(F.transform(known, lambda k: F.struct(k["start"], k["end"])))
+    return F.when(F.size(known) == 0, spans).otherwise(_with(_running(by_start, _furthest), lookup))
 
 
 def _digits(match: Column) -> Column:
@@ -138,7 +184,7 @@ def personal_data(docs: DataFrame, keep: list[str], text: str = "text", trust: f
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), body.alias("text"))
     maybe = F.when(F.col("text").rlike(rf"@|[0-9]\S{{6}}|{_SEVEN}"), _matches(F.col("text"), _CANDIDATE))
     rows = rows.select("row", F.concat(*[_of_kind(kind, F.col("text")) for kind in KINDS]).alias("known"), maybe.alias("maybe"))
-    free = F.filter("maybe", lambda m: ~F.exists("known", lambda k: (m["start"] < k["end"]) & (k["start"] < m["end"])))
+    free = _apart(F.col("maybe"), F.col("known"))
     rows = saved(rows.select(F.monotonically_increasing_id().alias("number"), "row", "known", free.alias("maybe")), "identifiers")
 
     seeds = rows.select(F.inline("known"))
@@ -162,16 +208,23 @@ def masked(docs: DataFrame, text: str = "text", **settings) -> DataFrame:
     found = personal_data(docs, docs.columns, text, **settings)
     body = F.col(f"row.`{text}`").cast("string")
     by_start = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    state = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(body, state["at"] + 1, span["start"] - state["at"])
-        free = span["start"] >= state["at"]
-        more = F.when(free, F.concat(state["text"], kept, F.lit("["), span["kind"], F.lit("]"))).otherwise(state["text"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), more.alias("text"))
+    def replaced(ends: Column, spans: Column, blocks: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            size = F.floor((end - 1) / BLOCK).cast("int") - first + 1
+            joined = F.array_join(F.slice(blocks, first + 1, F.greatest(size, F.lit(0))), "")
+            return F.substring(joined, start % BLOCK + 1, end - start)
+
+        def piece(span: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(ends, i - 1)["end"], F.lit(0))
+            return F.when(span["start"] >= at, F.concat(between(at, span["start"]), F.lit("["), span["kind"], F.lit("]"))).otherwise("")
 
-    def rest(state: Column) -> Column:
-        return F.concat(state["text"], F.substring(body, state["at"] + 1, F.char_length(body)))
+        rest = between(F.element_at(ends, -1)["end"], F.char_length(body).cast("bigint"))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    clean = F.when(F.size("spans") > 0, F.aggregate(by_start, state, step, rest)).otherwise(body)
+    # Blocks spare a walk from the start of the text to each identifier.
+    blocks = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    all_replaced = _with(by_start, lambda s: _with(_running(s, _furthest), lambda e: _with(blocks, lambda b: replaced(e, s, b))))
+    clean = F.when(F.size("spans") > 0, all_replaced).otherwise(body)
     return found.select("row", clean.alias("clean")).select(*[F.col("clean").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns])

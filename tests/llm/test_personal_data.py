@@ -80,3 +80,12 @@ def test_odd_rows(odd_docs, no_docs):
     clean = masked(odd_docs)
     assert clean.columns == odd_docs.columns and clean.count() == odd_docs.count()
     assert personal_data(no_docs, ["doc_id"]).count() == 0 and masked(no_docs).count() == 0
+
+
+def test_a_text_with_very_many_matches(spark):
+    """Comparing every match with every other would take hours here."""
+    n = 100_000
+    text = "".join(f"ba {i % 200}.7.8.9, lo 1234567{i:06d};\n" for i in range(n))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    clean = masked(docs).first().text
+    assert clean.count("[ip]") == n and clean.startswith("ba [ip], lo ") and clean.endswith(";\n")
