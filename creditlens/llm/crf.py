@@ -25,6 +25,19 @@ def scores(chain: Chain, features: np.ndarray) -> np.ndarray:
     return out
 
 
+def stretches(first: np.ndarray, length: int = 256, most: int = 16) -> tuple[np.ndarray, np.ndarray]:
+    """Which items to learn from, and which of them begin a stretch.
+
+    Sequences are cut into stretches of ``length`` items. Of each sequence
+    at most ``most`` stretches are used, evenly spread, so that one very long
+    text neither slows the fit down nor outweighs the others.
+    """
+    lengths = np.diff(first)
+    place = np.arange(first[-1]) - np.repeat(first[:-1], lengths)
+    every = np.maximum(-(-lengths // (length * most)), 1)
+    return place // length % np.repeat(every, lengths) == 0, place % length == 0
+
+
 def _padded(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Item numbers by place and sequence, longest first, and how many sequences reach each place."""
     lengths = np.diff(first)

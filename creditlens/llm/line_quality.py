@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.crf import Chain, decode, fit_chain, scores
+from creditlens.llm.crf import Chain, decode, fit_chain, scores, stretches
 from creditlens.llm.text import NOT_SPACE, Hasher, Words, find_words, map_texts
 
 SYMBOLS = np.array([chr(b) in "#*$%&|<>" for b in range(256)])
@@ -76,28 +76,35 @@ class Lines:
 
 
 def _line_features():
+    """Features of the lines to learn from; a leading 1 begins a new stretch."""
     hasher = Hasher()
 
     def compute(data, offsets):
         lines = Lines(data, offsets, find_words(data, offsets, NOT_SPACE), hasher)
-        ends = lines.first.astype(np.int32) * SLOTS
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(lines.features.ravel()))]
+        used, begins = stretches(lines.first)
+        rows = np.column_stack([begins, lines.features]).astype(np.int16)[used]
+        ends = _sums(used)[lines.first].astype(np.int32) * (SLOTS + 1)
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))]
 
     return compute
 
 
 def fit_lines(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 4000) -> Chain:
-    """Fits the field on at most ``sample`` labelled documents, chosen by their key's hash."""
+    """Fits the field on at most ``sample`` labelled documents, chosen by their key's hash.
+
+    At most 4,096 lines of each are used. Without labels of both kinds there is nothing to tell
+    apart, and every line counts as content.
+    """
     known = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").alias("label")).filter("label in (0, 1)")
     known = known.groupBy("key").agg(F.min("label").alias("label")).orderBy(F.xxhash64("key"), "key").limit(sample)
     chosen = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(F.broadcast(known), "key")
     rows = map_texts(chosen, "text", ["key", "label"], _line_features, {"features": "array<smallint>"})
     rows = rows.select("row.label", "features").filter(F.size("features") > 0).toPandas()
-    if rows.empty:
-        return Chain(np.zeros((LEVELS * SLOTS, 2)), np.zeros((2, 2)))
-    features = np.concatenate(rows["features"].to_numpy()).reshape(-1, SLOTS).astype(int)
-    counts = np.array([len(f) // SLOTS for f in rows["features"]])
-    first = np.concatenate([[0], np.cumsum(counts)])
+    if rows["label"].nunique() < 2:
+        return Chain(np.tile([0.0, 1.0], (LEVELS * SLOTS, 1)), np.zeros((2, 2)))
+    table = np.concatenate(rows["features"].to_numpy()).reshape(-1, SLOTS + 1).astype(int)
+    features, first = table[:, 1:], np.append(np.flatnonzero(table[:, 0]), len(table))
+    counts = rows["features"].map(len).to_numpy() // (SLOTS + 1)
     good = np.repeat(rows["label"].to_numpy(), counts).astype(int)
     # Taken one by one, the plain lines of bad documents look like content, so they are corrected.
     alone = fit_chain(features, good, np.arange(len(good) + 1), LEVELS * SLOTS, 2)

@@ -14,17 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditlens.llm.crf import Chain, decode, fit_chain, scores
+from creditlens.llm.crf import Chain, decode, fit_chain, scores, stretches
+from creditlens.llm.scratch import saved
 from creditlens.llm.text import LOWER, Hasher, find_words, map_texts
 
 # Kinds in the order in which spans with the same start are listed. What the
 # field alone finds has the last one.
 KINDS = ("assign", "access", "hex", "learned")
-_ASSIGN = re.compile(
-    r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
-)
+_NAMED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_ASSIGN = re.compile(_NAMED + "([A-Za-z0-9+/_.=-]+)", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
+# Texts with a match of any kind, for Spark's own search.
+_ANY = rf"{_NAMED}[A-Za-z0-9+/_.=-]{{12}}|AKIA[A-Z0-9]{{14}}|[0-9a-f]{{16}}"
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 _TOKEN = np.array([not (b <= 0x20 or chr(b) in "=:\"',;()[]{}<>|") for b in range(256)])
@@ -102,7 +104,7 @@ def _characters(data: np.ndarray) -> np.ndarray:
 
 
 def _examples():
-    """Features and tags of the tokens near numbers and known secrets; a leading -1 begins a new stretch."""
+    """Features and tags of the tokens near numbers and known secrets; a leading 1 begins a new stretch."""
     hasher = Hasher()
 
     def compute(data, offsets):
@@ -121,16 +123,26 @@ def _examples():
         near = np.unique(np.clip(near[:, None] + np.arange(-5, 6), 0, max(len(tags) - 1, 0)))
         new = np.ones(len(near), bool)
         new[1:] = (np.diff(near) > 1) | (np.diff(text[near]) > 0)
-        rows = np.column_stack([new, tags[near], tokens.features[near]]).astype(np.int16)
-        ends = np.searchsorted(text[near], np.arange(len(offsets))).astype(np.int32) * rows.shape[1]
+        first = np.searchsorted(text[near], np.arange(len(offsets)))
+        used, begins = stretches(first)
+        rows = np.column_stack([new | begins, tags[near], tokens.features[near]]).astype(np.int16)[used]
+        ends = np.concatenate([[0], np.cumsum(used)])[first].astype(np.int32) * rows.shape[1]
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(rows.ravel()))]
 
     return compute
 
 
 def fit_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", sample: int = 20_000) -> Chain | None:
-    """Fits the field to the pattern matches in at most ``sample`` documents, chosen by their key's hash; None without any match."""
-    chosen = docs.select(F.col(f"`{key}`").alias("key")).distinct().orderBy(F.xxhash64("key"), "key").limit(sample)
+    """Fits the field to the pattern matches in at most ``sample`` documents; None without any match.
+
+    Half of them are documents with a match, however rare those are, and
+    half are others, both chosen by their key's hash. At most 4,096 tokens
+    of each are used.
+    """
+    has = F.coalesce(F.col(f"`{text}`").cast("string").rlike(_ANY), F.lit(False))
+    keys = saved(docs.select(F.col(f"`{key}`").alias("key"), has.alias("has")).groupBy("key").agg(F.max("has").alias("has")), "secret-keys")
+    order = [F.xxhash64("key"), "key"]
+    chosen = keys.filter("has").orderBy(*order).limit(sample // 2).union(keys.filter("not has").orderBy(*order).limit(sample // 2)).select("key")
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(F.broadcast(chosen), "key")
     rows = map_texts(texts, "text", ["key"], _examples, {"tokens": "array<smallint>"}).select("tokens")
     found = [np.asarray(t) for t in rows.filter(F.size("tokens") > 0).toPandas()["tokens"]]
@@ -141,6 +153,15 @@ def fit_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", sample
     return fit_chain(table[:, 2:], table[:, 1], first, int(_OFFSETS[-1]), 3)
 
 
+def _apart(spans: list[tuple[int, int, int, int]], known: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """The spans that touch no known one; ``known`` is ordered by start."""
+    if not known or not spans:
+        return spans
+    starts, ends = np.array([k[0] for k in known]), np.maximum.accumulate([k[2] for k in known])
+    before = np.searchsorted(starts, [x[2] for x in spans])
+    return [x for x, n in zip(spans, before) if n == 0 or ends[n - 1] <= x[0]]
+
+
 def _finder(chain: Chain | None):
     def prepare():
         hasher = Hasher()
@@ -160,8 +181,7 @@ def _finder(chain: Chain | None):
                 for i, a, b in zip(text[heads], tokens.start[inside[heads]], tokens.end[inside[tails]]):
                     learned[i].append((int(chars[a] - chars[offsets[i]]), 3, int(chars[b] - chars[offsets[i]]), 0))
             for known, more in zip(map(known_secrets, _texts(data, offsets)), learned):
-                fresh = [x for x in more if all(x[2] <= k[0] or k[2] <= x[0] for k in known)]
-                spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b, _ in sorted(known + fresh)])
+                spans.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b, _ in sorted(known + _apart(more, known))])
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
             return [pa.array(spans, kind)]
 

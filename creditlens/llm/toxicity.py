@@ -101,13 +101,14 @@ def fit_toxicity(
 ) -> Machine | None:
     """Fits the machine on at most ``sample`` labelled documents, chosen by their key's hash.
 
-    Equal texts count once. Without labels of both kinds there is nothing
+    Equal texts count once, as toxic if any of them is. Without labels of both kinds there is nothing
     to learn, and the result is None.
     """
     known = labels.select(F.col(f"`{key}`").alias("key"), F.col(f"`{label}`").alias("label")).filter("label in (0, 1)")
     known = known.groupBy("key").agg(F.max("label").alias("label")).orderBy(F.xxhash64("key"), "key").limit(sample)
     chosen = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).join(F.broadcast(known), "key")
-    rows = map_texts(chosen.dropDuplicates(["text"]), "text", ["label"], _term_lists, {"terms": "array<int>"})
+    chosen = chosen.groupBy("text").agg(F.max("label").alias("label"))
+    rows = map_texts(chosen, "text", ["label"], _term_lists, {"terms": "array<int>"})
     rows = rows.select("row.label", "terms").toPandas()
     if rows["label"].nunique() < 2:
         return None

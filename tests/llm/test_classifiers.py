@@ -64,6 +64,14 @@ def test_toxicity_on_held_out_documents(corpus):
     assert _accuracy(scored, labels, "toxic") > 0.97
 
 
+def test_equal_texts_with_different_labels_count_as_toxic(spark, corpus):
+    docs, labels = corpus
+    again = docs.selectExpr("doc_id + 10000 as doc_id", "text")
+    harmless = labels.selectExpr("doc_id + 10000 as doc_id", "quality", "0 as toxic")
+    machine = fit_toxicity(docs.union(again), labels.union(harmless))
+    assert _accuracy(toxicity_scores(docs, machine, ["doc_id"]).select("row.doc_id", "score"), labels, "toxic") > 0.97
+
+
 def test_line_labels_find_the_markup_inside_a_good_document(spark, corpus):
     docs, labels = corpus
     chain = fit_lines(docs, labels.filter("doc_id % 7 <> 0"))
@@ -74,6 +82,22 @@ def test_line_labels_find_the_markup_inside_a_good_document(spark, corpus):
     assert share[1] > 0.95 and share[2] < 0.05 and 0.2 < share[3] < 0.8 and share[4] == 0
 
 
+def test_every_line_is_content_without_labels_of_both_kinds(spark, corpus):
+    docs, labels = corpus
+    for known in (labels.limit(0), labels.filter("quality = 0")):
+        judged = judge_lines(docs, fit_lines(docs, known), ["doc_id"])
+        assert judged.filter("content_share < 1").count() == 0
+
+
+def test_a_labelled_text_with_very_many_lines(spark, corpus):
+    docs, labels = corpus
+    long_docs = docs.union(spark.createDataFrame([(9000, _markup(_lines(7, 2400)) * 500)], docs.schema))
+    long_labels = labels.union(spark.createDataFrame([(9000, 0, 0)], LABELS))
+    judged = judge_lines(long_docs, fit_lines(long_docs, long_labels), ["doc_id"]).filter("row.doc_id in (1, 2, 9000)").collect()
+    share = {r.row.doc_id: r.content_share for r in judged}
+    assert share[1] > 0.95 and share[2] > 0.95 and share[9000] < 0.05
+
+
 def test_line_counts(spark):
     rows = [(1, "a b c a b c\na b c a b c\n \n \n# é|"), (2, "x\nx\r\nx\n\nx"), (3, ""), (4, "a a a a")]
     chain = fit_lines(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([], LABELS))

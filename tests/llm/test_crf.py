@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 
-from creditlens.llm.crf import Chain, decode, fit_chain, scores
+from creditlens.llm.crf import Chain, decode, fit_chain, scores, stretches
 
 
 def _score(own, moves, labels):
@@ -44,3 +44,9 @@ def test_fitted_weights_make_expected_counts_equal_the_observed_ones():
         for a, b in zip(labels[lo : hi - 1], labels[lo + 1 : hi]):
             observed[a, b] += 1
     assert np.allclose(expected, observed, atol=0.05)
+
+
+def test_stretches_spread_over_long_sequences():
+    used, begins = stretches(np.array([0, 3, 3, 23]), length=2, most=3)
+    assert np.flatnonzero(used).tolist() == [0, 1, 2, 3, 4, 11, 12, 19, 20]
+    assert np.flatnonzero(used & begins).tolist() == [0, 2, 3, 11, 19]
