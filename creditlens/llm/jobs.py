@@ -126,7 +126,8 @@ def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all pages to web archives and reads them back: which page was stored, and which revisits another?"""
     path = f"{checkpoint_root(spark)}/llm/archives-{uuid.uuid4().hex}"
-    captures = read_captures(spark, path, write_archives(_table(spark, tables_dir, "pages"), path))
+    write_archives(_table(spark, tables_dir, "pages"), path)
+    captures = read_captures(spark, path)
     about = F.col("metadata")
     return captures.select(
         about["capture"].cast("bigint").alias("page_id"),

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import random
+import re
+
+import pytest
 
 from creditlens.llm.url_reputation import host_reputation, url_verdicts
 from creditlens.llm.web_archive import read_captures, write_archives
@@ -18,21 +22,73 @@ def test_archives_come_back_whole(spark, tmp_path):
     path = str(tmp_path / "archives")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        captures = read_captures(spark, path, write_archives(pages.repartition(2), path)).collect()
+        write_archives(pages.repartition(2), path)
+        captures = read_captures(spark, path).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     number = lambda text: None if text is None else int(text)
     found = sorted(
-        (number(c.metadata.get("capture")) or 0, c.response.type, c.response.payload, number(c.metadata.get("refers-to"))) for c in captures
+        (number(c.metadata.get("capture")) or 0, c.response.type, c.response.payload.decode(), number(c.metadata.get("refers-to"))) for c in captures
     )
     revisits = {3: 2, 7: 2}
     assert found == sorted((i or 0, "revisit", "", revisits[i]) if i in revisits else (i or 0, "response", html or "", None) for i, _, html in rows)
-    assert all(int(c.metadata["payload-bytes"]) == len(c.response.payload.encode()) for c in captures if c.response.type == "response")
+    assert all(int(c.metadata["payload-bytes"]) == len(c.response.payload) for c in captures if c.response.type == "response")
 
 
 def test_an_empty_table_makes_an_empty_archive(spark, tmp_path):
     path = str(tmp_path / "archives")
-    assert read_captures(spark, path, write_archives(spark.createDataFrame([], PAGES), path)).count() == 0
+    write_archives(spark.createDataFrame([], PAGES), path)
+    assert read_captures(spark, path).count() == 0
+
+
+def test_records_carry_the_fields_of_the_format(spark, tmp_path):
+    path = str(tmp_path / "archives")
+    write_archives(spark.createDataFrame([(1, "http://a/1", "x" * 100), (2, "http://a/2", "x" * 100)], PAGES), path, compression="none")
+    records = []
+    for file in sorted((tmp_path / "archives").glob("part-*")):
+        rest = file.read_bytes()
+        # A plain reader of the format: a header, a blank line, as many bytes as the header says, two line ends.
+        while rest:
+            head, _, rest = rest.partition(b"\r\n\r\n")
+            version, *lines = head.decode().split("\r\n")
+            fields = dict(line.split(": ", 1) for line in lines)
+            size = int(fields["Content-Length"])
+            records.append((fields, rest[:size]))
+            assert version == "WARC/1.1" and rest[size : size + 4] == b"\r\n\r\n"
+            rest = rest[size + 4 :]
+    assert len(records) == 6 and len({fields["WARC-Record-ID"] for fields, _ in records}) == 6
+    assert all(re.fullmatch(r"<urn:uuid:[0-9a-f-]{36}>", fields["WARC-Record-ID"]) for fields, _ in records)
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", fields["WARC-Date"]) for fields, _ in records)
+    (revisit,) = (fields for fields, _ in records if fields["WARC-Type"] == "revisit")
+    assert revisit["WARC-Profile"].endswith("/revisit/identical-payload-digest") and revisit["WARC-Refers-To-Target-URI"] == "http://a/1"
+    (page,) = (block for fields, block in records if fields["WARC-Type"] == "response")
+    assert page.startswith(b"HTTP/1.1 200 OK\r\n") and page.endswith(b"\r\n\r\n" + b"x" * 100)
+
+
+def _foreign(kind: str, number: int, fields: str, block: bytes) -> bytes:
+    head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nwarc-record-id: <urn:uuid:{number}>\r\n{fields}Content-Length:{len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_tools_are_read(spark, tmp_path):
+    # Made-up records in another order and spelling: each packed by itself, the request naming the response, bytes that are no text.
+    image = b"\x89PNG\xff\x00\r\n\r\nWARC/1.0\r\nWARC-Type: response\r\n\r\n" * 3
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n"
+    records = [
+        _foreign("warcinfo", 1, "", b"software: other\r\n"),
+        _foreign("response", 2, "WARC-Target-URI: http://a/i.png\r\nContent-Type: application/http; msgtype=response\r\n", http + image),
+        _foreign("request", 3, "WARC-Concurrent-To: <urn:uuid:2>\r\n", b"GET /i.png HTTP/1.1\r\n\r\n"),
+        _foreign("response", 4, "WARC-Target-URI: http://a/empty\r\n", b""),
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    found = {c.url: c for c in read_captures(spark, str(tmp_path)).collect()}
+    assert set(found) == {"http://a/i.png", "http://a/empty"}
+    assert bytes(found["http://a/i.png"].response.payload) == image and found["http://a/i.png"].request.id == "<urn:uuid:3>"
+    empty = found["http://a/empty"]
+    assert bytes(empty.response.payload) == b"" and empty.request is None and empty.metadata is None
+    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(b"".join(records)[:-60]))
+    with pytest.raises(Exception, match="cut off|no record"):
+        read_captures(spark, str(tmp_path)).collect()
 
 
 def test_rules_and_reputation(spark):
