@@ -10,10 +10,19 @@ level). A host is blocked only if its rate is high beyond doubt.
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditlens.llm.scratch import saved
+
+# Common public suffixes of two parts, below which everyone can register a domain.
+TWO_PART_SUFFIXES = (
+    "ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "net.au", "org.au", "com.br", "com.cn", "co.il",
+    "co.in", "co.jp", "co.kr", "com.mx", "co.nz", "com.sg", "com.tr", "com.tw", "com.ua", "co.za",
+)
+
 
 def host_of(url: Column) -> Column:
     """What stands after the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z in lower case; else empty."""
@@ -36,6 +45,18 @@ def matching_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
+def domain_of(host: Column, suffixes: Sequence[str] = TWO_PART_SUFFIXES) -> Column:
+    """The registered domain of a host: its suffix and the part before it; a host without such a part is its own."""
+    two = F.substring_index(host, ".", -2)
+    return F.when(two.isin(*suffixes), F.substring_index(host, ".", -3)).otherwise(two)
+
+
+def suffix_of(host: Column, suffixes: Sequence[str] = TWO_PART_SUFFIXES) -> Column:
+    """The last part of a host, or the last two if they are among ``suffixes``."""
+    two = F.substring_index(host, ".", -2)
+    return F.when(two.isin(*suffixes), two).otherwise(F.substring_index(host, ".", -1))
+
+
 def _shrunk(level: DataFrame, parents: DataFrame) -> DataFrame:
     """Adds the posterior beta parameters ``a`` and ``b`` of each member's rate, given its parent's mean.
 
@@ -57,18 +78,20 @@ def _shrunk(level: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = TWO_PART_SUFFIXES) -> DataFrame:
     """``host`` and the parameters ``a`` and ``b`` of the beta distribution of its rate of bad pages.
 
     ``outcomes`` has one row per page: ``host``, and ``bad``, which is 1, 0
     or null for a page without a known outcome. Hosts without any known
     outcome take over what is known of their domain and suffix.
+    ``suffixes`` lists the public suffixes of two parts.
     """
     known = F.count("bad").cast("double").alias("seen"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad")
     hosts = outcomes.groupBy(F.col("host").alias("name")).agg(*known)
-    hosts = hosts.withColumn("parent", F.substring_index("name", ".", -2))
+    # Every level is computed from the hosts' counts, so these are written once instead of read from all pages each time.
+    hosts = saved(hosts.withColumn("parent", domain_of(F.col("name"), suffixes)), "hosts")
     add = F.sum("seen").alias("seen"), F.sum("bad").alias("bad")
-    domains = hosts.groupBy(F.col("parent").alias("name")).agg(*add).withColumn("parent", F.substring_index("name", ".", -1))
+    domains = hosts.groupBy(F.col("parent").alias("name")).agg(*add).withColumn("parent", suffix_of(F.col("name"), suffixes))
     suffixes = domains.groupBy(F.col("parent").alias("name")).agg(*add).withColumn("parent", F.lit("*"))
     # One page of each kind is assumed, so that no rate is 0 or 1.
     everything = suffixes.groupBy(F.col("parent").alias("name")).agg((F.sum("bad") + 1).alias("a"), (F.sum("seen") - F.sum("bad") + 1).alias("b"))
@@ -76,7 +99,14 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def url_verdicts(
-    pages: DataFrame, rules: dict[str, str], key: str = "page_id", url: str = "url", bad: str = "bad", limit: float = 0.5, deviations: float = 2.0
+    pages: DataFrame,
+    rules: dict[str, str],
+    key: str = "page_id",
+    url: str = "url",
+    bad: str = "bad",
+    limit: float = 0.5,
+    deviations: float = 2.0,
+    suffixes: Sequence[str] = TWO_PART_SUFFIXES,
 ) -> DataFrame:
     """``key``, ``host``, ``path``, ``rule`` and ``verdict`` for every row of ``pages``.
 
@@ -84,7 +114,8 @@ def url_verdicts(
     fits its host and all subdomains if the path begins as the rule's does;
     the longest one decides. Other pages are blocked if their host's rate
     of bad pages lies above ``limit`` even ``deviations`` standard
-    deviations below its expected value, and allowed otherwise. A url that
+    deviations below its expected value, and allowed otherwise; ``bad`` is
+    the column of known outcomes (1, 0 or null). A url that
     is null or has no ``://`` has an empty host and path, and is judged
     like the others with an empty host. Other columns are ignored.
     """
@@ -93,7 +124,7 @@ def url_verdicts(
     )
     a, b = F.col("a"), F.col("b")
     lowest = a / (a + b) - deviations * F.sqrt(a * b / ((a + b) ** 2 * (a + b + 1)))
-    hosts = host_reputation(rows).select("host", F.when(lowest > limit, "block").otherwise("allow").alias("reputation"))
+    hosts = host_reputation(rows, suffixes).select("host", F.when(lowest > limit, "block").otherwise("allow").alias("reputation"))
     rule = matching_rule(F.col("host"), F.col("path"), list(rules))
     decided = F.col("reputation")
     for name, verdict in rules.items():

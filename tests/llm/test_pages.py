@@ -124,6 +124,16 @@ def test_rules_and_reputation(spark):
     ]
 
 
+def test_sites_below_a_two_part_suffix_are_domains_of_their_own(spark):
+    rows = [("www.a.co.uk", 1)] * 90 + [("www.b.co.uk", 0)] * 90 + [("new.a.co.uk", None), ("new.b.co.uk", None), ("co.uk", None), ("", None)]
+    outcomes = spark.createDataFrame(rows, "host string, bad int")
+    found = {r.host: r.a / (r.a + r.b) for r in host_reputation(outcomes).collect()}
+    assert found["new.a.co.uk"] > 0.8 > 0.2 > found["new.b.co.uk"] and len(found) == 6
+    # With one-part suffixes only, both sites are one domain.
+    found = {r.host: r.a / (r.a + r.b) for r in host_reputation(outcomes, suffixes=()).collect()}
+    assert found["new.a.co.uk"] == found["new.b.co.uk"]
+
+
 def test_small_hosts_lean_on_their_domain(spark):
     rows = [("a.x.com", 1)] * 90 + [("b.x.com", 1)] * 80 + [("c.y.com", 0)] * 90 + [("d.x.com", None), ("d.y.com", None), ("e.com", 1)]
     found = {r.host: r.a / (r.a + r.b) for r in host_reputation(spark.createDataFrame(rows, "host string, bad int")).collect()}
