@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import os
+import random
 import tempfile
 
 import pytest
 
 from creditlens.operators import cleaning
-from creditlens.sources.csv_files import load_loans, read_loan_csv
+from creditlens.sources.csv_files import _by_header, load_loans, read_loan_csv
 from creditlens.sources.sinks import write_table
 
 # Made-up loan rows for the test, with spaced headers and dirty values.
@@ -83,6 +85,26 @@ def test_loans_load_from_the_first_location_whatever_their_column_order(spark):
         load_loans(spark, [folder + "/missing", folder + "/other"])
 
 
+def test_headers_are_found_without_reading_the_files(spark):
+    # Made-up files: names with spaces and signs, blank lines first, a byte order mark, and no text at all.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    texts = {"a b%20.csv": "\n  \nloan_id,term\nL1,36\n", "ä.csv": "\ufeffterm,loan_id\n60,L2\n", "none.csv": "", "blank.csv": "\n \n"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    # The second half of this file is missing, so reading it to its end would fail.
+    packed = gzip.compress(("loan_id,term\n" + "\n".join(f"{random.random()},12" for _ in range(200_000))).encode())
+    with open(os.path.join(folder, "half.csv.gz"), "wb") as fh:
+        fh.write(packed[: len(packed) // 2])
+    found = _by_header(spark, [folder])
+    names = {header: sorted(os.path.basename(f) for f in files) for header, files in found.items()}
+    assert names == {("loan_id", "term"): ["a b%20.csv", "half.csv.gz"], ("term", "loan_id"): ["ä.csv"]}
+    rows = read_loan_csv(spark, [os.path.join(folder, "ä.csv")]).collect()
+    assert [(r.loan_id, r.term) for r in rows] == [("L2", 60.0)]
+    with pytest.raises(ValueError, match="no header"):
+        read_loan_csv(spark, os.path.join(folder, "blank.csv"))
+
+
 def test_csv_reports_keep_every_value(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = [(" x ", 1.5), ('line\nbreak, "quoted"', None), (None, 2.0), ("", 3.0)]
