@@ -7,26 +7,33 @@ from pyspark.sql import functions as F
 
 from creditlens.functions import default_flag
 from creditlens.operators.refresh import latest_status
+from creditlens.sources.tables import LOAN_BOOK_COLUMNS
 
 
-def loan_master(loans: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per loan id: its last loaded version with its latest status, ``status_time``, ``default_flag`` and ``versions``.
+def trusted_versions(loans: DataFrame) -> DataFrame:
+    """One row per loan id: its last loaded version as stored, and ``versions``, the number of different rows of the id.
 
     Versions loaded at the same time are compared column by column, and
     the greatest row is taken whole: null is lowest, NaN highest, text goes
-    by code point. A loan without updates keeps its stored status and has
-    no ``status_time``. ``versions`` counts the different rows of the id.
-    Exact repeats collapse before anything is sorted or joined, on the
-    map side too, so an id held by very many rows is no hot key.
+    by code point. Exact repeats collapse before anything is sorted or
+    joined, on the map side too, so an id held by very many rows is no hot key.
     """
     cols = loans.columns
     distinct = loans.filter(F.col("loan_id").isNotNull()).groupBy(*cols).agg(F.lit(1).alias("_one"))
     newest = F.max(F.struct(F.col("loaded_at").alias("_loaded"), *[F.col(c) for c in cols])).alias("_row")
-    rows = distinct.groupBy(F.col("loan_id").alias("_id")).agg(newest, F.count("*").alias("versions"))
-    latest = latest_status(updates).select(F.col("loan_id").alias("_id"), F.col("loan_status").alias("_status"), F.col("event_time").alias("status_time"))
-    status = F.coalesce("_status", "_row.loan_status")
-    kept = [status.alias(c) if c == "loan_status" else F.col(f"_row.{c}") for c in cols]
-    return rows.join(latest, "_id", "left").select(*kept, "status_time", default_flag(status).alias("default_flag"), "versions")
+    return distinct.groupBy(F.col("loan_id").alias("_id")).agg(newest, F.count("*").alias("versions")).select("_row.*", "versions").drop("_loaded")
+
+
+def loan_master(loans: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per loan id: its last loaded version with its latest status, ``status_time``, ``default_flag`` and ``versions``.
+
+    The version is that of ``trusted_versions``. A loan without updates
+    keeps its stored status and has no ``status_time``.
+    """
+    latest = latest_status(updates).select("loan_id", F.col("loan_status").alias("_status"), F.col("event_time").alias("status_time"))
+    status = F.coalesce("_status", "loan_status")
+    kept = [status.alias(c) if c == "loan_status" else F.col(c) for c in loans.columns]
+    return trusted_versions(loans).join(latest, "loan_id", "left").select(*kept, "status_time", default_flag(status).alias("default_flag"), "versions")
 
 
 def loans_without_id(loans: DataFrame) -> DataFrame:
@@ -42,14 +49,20 @@ def updates_without_loan(updates: DataFrame, master: DataFrame) -> DataFrame:
 # --- DuckDB statement, over ``loan_book`` and ``status_updates`` views, for tests. ---
 
 
-def _master_sql() -> str:
-    from creditlens.sources.tables import LOAN_BOOK_COLUMNS
-
+def _versions_sql() -> str:
     order = ", ".join(f"{c} DESC NULLS LAST" for c in ("loaded_at", *LOAN_BOOK_COLUMNS))
+    return f"""
+SELECT *, count(*) OVER (PARTITION BY loan_id) AS versions FROM (SELECT DISTINCT * FROM loan_book WHERE loan_id IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY {order}) = 1"""
+
+
+TRUSTED_VERSIONS_SQL = _versions_sql()
+
+
+def _master_sql() -> str:
     cols = ", ".join("coalesce(s.loan_status, r.loan_status) AS loan_status" if c == "loan_status" else f"r.{c}" for c in LOAN_BOOK_COLUMNS)
     return f"""
-WITH book AS (SELECT DISTINCT * FROM loan_book WHERE loan_id IS NOT NULL),
-r AS (SELECT *, count(*) OVER (PARTITION BY loan_id) AS versions FROM book QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY {order}) = 1),
+WITH r AS ({TRUSTED_VERSIONS_SQL}),
 s AS (SELECT * FROM status_updates WHERE loan_status IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY event_time DESC, update_id DESC) = 1),
 m AS (SELECT {cols}, s.event_time AS status_time, r.versions FROM r LEFT JOIN s USING (loan_id))

@@ -1,10 +1,10 @@
-"""Jobs that build the shared loan tables: master, status history and merged purposes; and those that judge the model's inputs."""
+"""Jobs that build the shared loan tables, judge the model's inputs and look ahead from the status feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditlens.operators import history, master, purposes, stats
+from creditlens.operators import borrowers, history, master, outlook, purposes, stats
 from creditlens.plans.backtest import backtest_default_model
 from creditlens.plans.inputs import feature_rows
 from creditlens.plans.stages import new_run_dir, output_path
@@ -28,6 +28,24 @@ def build_status_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(found, output_path(new_run_dir(spark, tables_dir), "status_history"))
 
 
+def build_borrower_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and returns, for every loan, its borrower's earlier loans and defaults as known on the issue date."""
+    loans = master.trusted_versions(read_loan_book(spark, tables_dir))
+    found = borrowers.borrower_history(loans, read_status_updates(spark, tables_dir))
+    return write_table(found, output_path(new_run_dir(spark, tables_dir), "borrower_history"))
+
+
+def build_early_warning_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes and returns, per loan and month end, what was known of it and whether it defaults within a year."""
+    found = outlook.early_warnings(read_status_updates(spark, tables_dir))
+    return write_table(found, output_path(new_run_dir(spark, tables_dir), "early_warnings"))
+
+
+def forecast_portfolio_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many loans will be in each status at the next twelve month ends?"""
+    return outlook.status_forecast(read_status_updates(spark, tables_dir))
+
+
 def harmonize_purposes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the features with one spelling per purpose; returns which spelling stands for which."""
     out = new_run_dir(spark, tables_dir)

@@ -60,7 +60,7 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _canon(value, digits: int):
-    if value is None or value is pd.NaT:
+    if value is None or value is pd.NaT or value is pd.NA:
         return None
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         value = value.item()

@@ -1,4 +1,4 @@
-"""Loan master, status history, purposes and input strength, by hand and against DuckDB."""
+"""Loan master, status and borrower history, outlook, purposes and input strength, by hand and against DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from creditlens.operators import history, master, purposes, stats
+from creditlens.operators import borrowers, history, master, outlook, purposes, stats
 from creditlens.plans import master_jobs as jobs
 from creditlens.plans.backtest import backtest_default_model
 from creditlens.plans.inputs import feature_rows
@@ -17,6 +17,9 @@ from tests.conftest import assert_same_rows, data_dir, duck
 CASES = {
     "loan_master": (jobs.build_loan_master_job, master.LOAN_MASTER_SQL),
     "status_history": (jobs.build_status_history_job, history.STATUS_HISTORY_SQL),
+    "borrower_history": (jobs.build_borrower_history_job, borrowers.BORROWER_HISTORY_SQL),
+    "early_warnings": (jobs.build_early_warning_table_job, outlook.EARLY_WARNINGS_SQL),
+    "status_forecast": (jobs.forecast_portfolio_status_job, outlook.STATUS_FORECAST_SQL),
     "information_value": (jobs.feature_information_value_job, stats.INFORMATION_VALUE_SQL),
 }
 
@@ -103,6 +106,74 @@ def test_loan_master(spark, updates):
     assert str(_rows(repeated)) == str(_rows(found))
 
 
+def test_borrower_history(spark):
+    day = lambda n: dt.date(2024, 1, n)
+    loans = [
+        ("A", "c", day(1), 100.0),
+        ("B", "c", day(5), 99999999.0),
+        ("C", "c", day(5), 50.0),
+        ("D", "c", day(9), None),
+        ("E", None, day(3), 10.0),
+        ("F", "c", None, 10.0),
+        ("G", "d", day(9), 10.0),
+    ]
+    loans = spark.createDataFrame(loans, "loan_id string, customer_id string, issue_date date, current_loan_amount double")
+    updates = [
+        (1, "A", "Late", _at(4), _at(5), None),
+        (2, "A", "Charged Off", _at(2), _at(20), None),
+        (3, "C", "Default", _at(1), _at(2), None),
+        (4, "F", "Default", _at(1), _at(2), None),
+    ]
+    found = borrowers.borrower_history(loans, spark.createDataFrame(updates, STATUS_UPDATES_SCHEMA))
+    assert _rows(found.drop("customer_id", "issue_date")) == [
+        ("A", 0, 0.0, 0, None),
+        ("B", 1, 100.0, 0, 4),
+        ("C", 1, 100.0, 0, 4),
+        ("D", 3, 150.0, 2, 4),
+        ("E", None, None, None, None),
+        ("F", None, None, None, None),
+        ("G", 0, 0.0, 0, None),
+    ]
+
+
+def test_early_warnings(spark):
+    at = lambda year, month, day: dt.datetime(year, month, day)
+    rows = [
+        (1, "A", "Current", at(2023, 1, 5), at(2023, 1, 5), None),
+        (2, "A", "Overdue", at(2023, 1, 3), at(2023, 2, 1), None),
+        (2, "A", "Overdue", at(2023, 1, 3), at(2023, 2, 1), None),
+        (3, "A", "Default", at(2023, 4, 30), at(2023, 5, 1), None),
+        (4, "A", "Current", at(2023, 6, 1), at(2023, 6, 1), None),
+        (5, "B", "Late", at(2024, 4, 1), at(2024, 4, 1), None),
+        (6, "C", None, at(2024, 4, 1), at(2024, 4, 1), None),
+    ]
+    assert _rows(outlook.early_warnings(spark.createDataFrame(rows, STATUS_UPDATES_SCHEMA))) == [
+        ("A", "2023-01", "Current", 1, 1, 0, 26, 1),
+        ("A", "2023-02", "Current", 2, 2, 1, 27, 1),
+        ("A", "2023-03", "Current", 2, 2, 1, 58, 1),
+        ("A", "2023-04", "Current", 2, 1, 1, 88, 1),
+    ]
+
+
+def test_status_forecast(spark):
+    rows = [
+        (1, "A", "Current", dt.datetime(2024, 1, 5), _at(5), None),
+        (2, "A", " late ", dt.datetime(2024, 3, 5), _at(5), None),
+        (3, "B", "current", dt.datetime(2024, 2, 5), _at(5), None),
+        (4, "B", None, dt.datetime(2024, 3, 5), _at(5), None),
+    ]
+    # Of three month ends in "current", one is followed by "late", which has no case of its own.
+    found = outlook.status_forecast(spark.createDataFrame(rows, STATUS_UPDATES_SCHEMA), months=2)
+    assert [(m, s, round(n, 9)) for m, s, n in _rows(found)] == [
+        ("2024-03", "current", 1.0),
+        ("2024-03", "late", 1.0),
+        ("2024-04", "current", round(2 / 3, 9)),
+        ("2024-04", "late", round(4 / 3, 9)),
+        ("2024-05", "current", round(4 / 9, 9)),
+        ("2024-05", "late", round(14 / 9, 9)),
+    ]
+
+
 def test_purposes(spark):
     counts = {"Débt Consolidation ": 2, "debt_consolidation": 3, "DEBT  CONSOLIDATION": 3, "Home Improvement": 1, "Home Improvements": 1, None: 2, "": 1, "--": 1}
     loans = spark.createDataFrame([(text,) for text, n in counts.items() for _ in range(n)], "purpose string")
