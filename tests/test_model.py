@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from creditlens.operators import metrics, model
+from creditlens.operators import logistic, metrics, model
 
 
 def test_class_weights_small(spark):
@@ -159,3 +159,39 @@ def test_calibration_by_group(spark):
     got = {r.branch_id: (r.rows, r.mean_probability, r.default_rate, r.gap) for r in metrics.calibration_by_group(df, "branch_id").collect()}
     assert got["BR001"][0] == 2 and got["BR001"][1] == pytest.approx(0.4) and got["BR001"][3] == pytest.approx(0.1)
     assert got["BR002"] == (1, 0.1, 0.0, -0.1)
+
+
+def _nearly_separable(spark):
+    # Made-up loans whose segment all but gives the label away.
+    rng = np.random.default_rng(3)
+    y = rng.random(3000) < 0.2
+    segment = np.where(y, "High", rng.choice(["Low", "Medium", "High"], len(y), p=[0.6, 0.399, 0.001]))
+    rows = [(float(a), s, int(b)) for a, s, b in zip(rng.normal(size=len(y)) + y, segment, y)]
+    return spark.createDataFrame(rows, "a double, segment string, default_flag int")
+
+
+def test_fit_of_almost_separable_classes_takes_few_passes(spark, monkeypatch):
+    passes = []
+    sums = logistic.task_sums
+    monkeypatch.setattr(logistic, "task_sums", lambda *at: passes.append(at) or sums(*at))
+    model.fit_default_model(_nearly_separable(spark), numeric=["a"], categorical=["segment"])
+    assert 3 < len(passes) < 25
+
+
+def test_both_ways_to_fit_find_the_same_model(spark):
+    df = _nearly_separable(spark)
+    few, many = (dict(model.model_terms(model.fit_default_model(df, ["a"], ["segment"], newton_inputs=n))) for n in (1000, 0))
+    assert list(few) == list(many) and list(few.values()) == pytest.approx(list(many.values()), rel=1e-2, abs=1e-2)
+
+
+def test_rows_that_are_surely_on_one_side_are_not_computed_for_the_boundary(spark):
+    df = spark.range(20000).selectExpr("cast(id as string) loan_id", "cast(id % 5 = 0 as int) default_flag")
+    seen = spark.sparkContext.accumulator(0)
+
+    def costly(text):
+        seen.add(1)
+        return text
+
+    wide = df.withColumn("extra", F.udf(costly, "string")("loan_id"))
+    model.stratified_split(wide)
+    assert seen.value < 1000
