@@ -20,7 +20,8 @@ def early_warnings(updates: DataFrame) -> DataFrame:
     Updates received after a month change only this column of it.
 
     Updates are added up per loan and month before they are sorted, so a
-    loan with very many updates has at most one row per month.
+    loan with very many updates has at most one row per month. The quiet
+    months come last and are never sorted or held in memory.
     """
     last = updates.agg(F.max(F.trunc("event_time", "month"))).first()[0]
     known = updates.filter("loan_status is not null and loan_id is not null").groupBy("update_id", "loan_id", "loan_status", "event_time")
@@ -44,19 +45,21 @@ def early_warnings(updates: DataFrame) -> DataFrame:
         F.to_date("received").alias("received_day"),
         F.min(F.when(F.col("failed") == 1, F.col("month"))).over(by_loan).alias("default_month"),
         F.lead("month").over(upto).alias("next_month"),
+        *[F.lag(c, i).over(upto).alias(f"{c}_{i}") for i in (1, 2) for c in ("month", "new")],
     )
     # Each month with updates also speaks for the quiet months behind it.
     end = F.least(F.add_months("next_month", -1), F.lit(last))
     so_far = so_far.filter((F.col("month") <= F.lit(last)) & (F.col("default_month").isNull() | (F.col("month") < F.col("default_month"))))
     rows = so_far.withColumn("at", F.explode(F.sequence("month", end, F.expr("INTERVAL 1 MONTH"))))
-    quarter = by_loan.orderBy(F.year("at") * 12 + F.month("at")).rangeBetween(-2, 0)
     year_on = F.add_months("at", 12)
+    # Of the months with updates, only the last three can be among the last three of all.
+    recent = [F.when(F.col(month) >= F.add_months("at", -2), F.col(new)).otherwise(0) for month, new in (("month", "new"), ("month_1", "new_1"), ("month_2", "new_2"))]
     return rows.select(
         "loan_id",
         F.date_format("at", "yyyy-MM").alias("month"),
         "loan_status",
         "updates",
-        F.sum(F.when(F.col("at") == F.col("month"), F.col("new")).otherwise(0)).over(quarter).alias("recent_updates"),
+        sum(recent[1:], recent[0]).alias("recent_updates"),
         "overdue_updates",
         F.date_diff(F.last_day("at"), "received_day").alias("days_since_update"),
         F.when(year_on <= F.lit(last), F.coalesce(F.col("default_month") <= year_on, F.lit(False)).cast("int")).alias("defaults_next_year"),
