@@ -6,6 +6,7 @@ import hashlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from creditlens.functions import (
     branch_id,
@@ -92,3 +93,8 @@ def test_normalize_names(spark):
         assert normalize_name(normalize_name(raw)) == want
     df = spark.createDataFrame([(k,) for k in cases], "n string")
     assert [r[0] for r in df.select(normalize_name_column("n")).collect()] == list(cases.values())
+
+
+def test_branch_hashes_each_id_once(spark, capsys):
+    spark.range(3).select(branch_id(F.col("id").cast("string"))).explain("codegen")
+    assert capsys.readouterr().out.count("sha256Hex(") == 1
