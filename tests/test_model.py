@@ -195,3 +195,27 @@ def test_rows_that_are_surely_on_one_side_are_not_computed_for_the_boundary(spar
     wide = df.withColumn("extra", F.udf(costly, "string")("loan_id"))
     model.stratified_split(wide)
     assert seen.value < 1000
+
+
+def test_few_rows_lead_the_fit_close_to_the_optimum_of_all(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x, level = rng.normal(size=40_000), rng.integers(0, 2, 40_000)
+    y = rng.random(len(x)) < 1 / (1 + np.exp(6 - 4 * x - level))
+    rows = [(float(b), 1.0, float(a), float(k)) for a, b, k in zip(x, y, level)]
+    df = spark.createDataFrame(rows, "label double, weight double, x double, level double")
+    passes = []
+    sums, descend = logistic.task_sums, logistic._descend
+    monkeypatch.setattr(logistic, "task_sums", lambda *at: passes.append(1) or sums(*at))
+    monkeypatch.setattr(logistic, "_descend", lambda *at: passes.clear() or descend(*at))
+    near = logistic.newton_fit(df, [2], 1.0, 100, 1e-10, near_start=1)
+    led = len(passes)
+    far = logistic.newton_fit(df, [2], 1.0, 100, 1e-10)
+    assert led < len(passes) and near == pytest.approx(far, rel=1e-6, abs=1e-6)
+
+
+def test_a_start_from_rows_of_one_class_still_finds_the_optimum(spark):
+    # Every 32nd row has label 0.
+    rows = [(float(i % 32 == 5), 1.0, float(i % 7)) for i in range(6400)]
+    df = spark.createDataFrame(rows, "label double, weight double, x double").coalesce(1)
+    near, far = (logistic.newton_fit(df, [], 1.0, 100, 1e-10, near_start=n) for n in (1, 1000))
+    assert near == pytest.approx(far, rel=1e-5, abs=1e-5)
