@@ -82,3 +82,9 @@ def test_a_grown_loan_book_is_scored_whole_and_earlier_tables_still_read(spark):
     assert stages.clean_loan_book_job(spark, tables).count() == stages.score_portfolio_job(spark, tables).count() == 800
     assert stages.current_model(spark, tables) != path
     assert clean.count() == first.count() == 300
+
+
+def test_validation_scores_are_computed_once(spark):
+    scores = stages.validation_scores(spark, data_dir("sf0.001"), ["purpose"])
+    assert scores.columns == ["purpose", "label", "prediction", "probability"]
+    assert scores.inputFiles() and all("/validation-scores-" in f for f in scores.inputFiles())
