@@ -71,6 +71,15 @@ def test_split_tells_apart_rows_that_differ_in_the_place_of_a_null(spark):
     assert held_out(1) == held_out(7) and len(held_out(3)) == 1
 
 
+def test_split_of_a_narrow_table_with_hashes_chooses_the_same_rows(spark):
+    df = spark.createDataFrame(_split_rows(), "loan_id string, customer_id string, loan_status string, current_loan_amount double")
+    df = df.withColumn("default_flag", (F.col("loan_status") == "Charged Off").cast("int"))
+    narrow = model.stratified_split(model.with_split_hashes(df).select("current_loan_amount", "default_flag", "_h1", "_h2"))
+    assert narrow.columns == ["current_loan_amount", "default_flag", "split"]
+    whole = model.stratified_split(df).select(*narrow.columns)
+    assert narrow.exceptAll(whole).count() == 0 and whole.exceptAll(narrow).count() == 0
+
+
 def _newton(x, y, w, c=1.0, iters=50):
     xb = np.hstack([np.ones((len(x), 1)), x])
     beta = np.zeros(xb.shape[1])
