@@ -112,3 +112,10 @@ def test_a_very_long_quoted_field_is_one_field(spark):
     text = 'a,"' + 'x,""' * 25_000 + '",b'
     df = spark.createDataFrame([(text,)], "line string").select(csv_feed.split_csv_line(F.col("line")).alias("f"))
     assert df.first().f == ["a", 'x,"' * 25_000, "b"]
+
+
+def test_header_names_are_matched_per_file_not_per_line(spark):
+    feed = spark.createDataFrame([("a.csv", n, line) for n, line in LINES], HOLDOUT_FEED_SCHEMA)
+    plan = csv_feed.parse_feed(feed)._jdf.queryExecution().optimizedPlan().toString()
+    above_join = plan[: plan.index("Join ")]
+    assert "issue_date" in above_join and "map_from_arrays" not in above_join
