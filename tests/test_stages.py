@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from creditlens.plans import stages
+from creditlens.plans.inputs import feature_rows
 from creditlens.sources.tables import read_loan_book
 from tests.conftest import data_dir
 
@@ -88,3 +89,21 @@ def test_validation_scores_are_computed_once(spark):
     scores = stages.validation_scores(spark, data_dir("sf0.001"), ["purpose"])
     assert scores.columns == ["purpose", "label", "prediction", "probability"]
     assert scores.inputFiles() and all("/validation-scores-" in f for f in scores.inputFiles())
+
+
+def test_scoring_after_training_uses_the_features_just_written(spark, monkeypatch):
+    tables = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_loan_book(spark, data_dir("sf0.001")).limit(300).write.parquet(f"{tables}/loan_book.parquet")
+    built = []
+    monkeypatch.setattr(stages, "feature_rows", lambda *args: built.append(args) or feature_rows(*args))
+    first = stages.score_portfolio_job(spark, tables)
+    assert not built
+    second = stages.score_portfolio_job(spark, tables)
+    assert len(built) == 1 and first.columns == second.columns
+    assert first.count() == 300 and first.exceptAll(second).count() == second.exceptAll(first).count() == 0
+
+
+def test_the_clean_stage_takes_branches_from_the_loans_it_wrote(spark, monkeypatch):
+    monkeypatch.setattr(stages, "with_branch", lambda *args: pytest.fail("customer ids are hashed again"))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert dict(stages.clean_stage(spark, data_dir("sf0.001"), out))["clean_holdout"] > 0
