@@ -68,6 +68,20 @@ def test_imputation_constants_small(spark):
     assert stats.imputation_constants(spark.createDataFrame([(None,)], "a double"), ["a"]) == []
 
 
+def test_exact_medians_of_few_and_many_distinct_values(spark):
+    n = 20_000
+    columns = {
+        "constant": np.zeros(n),
+        "mostly_zero": np.where(np.arange(n) % 10 == 0, 1.0, 0.0),
+        "halves": np.where(np.arange(n) < n // 2, 1.0, 2.0),
+        "many": np.random.default_rng(5).permutation(n) / 7,
+    }
+    rows = [tuple(map(float, row)) for row in zip(*columns.values())]
+    df = spark.createDataFrame([*rows, (None, 0.0, None, None)], ", ".join(f"{c} double" for c in columns))
+    got = stats.exact_medians(df, list(columns))
+    assert got == {c: (n + (c == "mostly_zero"), float(np.median(v))) for c, v in columns.items()}
+
+
 def test_approx_quantiles_within_rank_bound(spark):
     rng = np.random.default_rng(3)
     rows = [("p1" if i % 3 else "p2", float(v)) for i, v in enumerate(rng.normal(1e4, 3e3, 5000).round(2))]
